@@ -104,41 +104,65 @@ def detail_document_scan(raw: DataFrame) -> DataFrame:
         F.when(F.col("__v").isNotNull(), js.is_object(F.col("__v"), "$.viewData")).alias("has_view"))
 
 
-def json_paths(raw: DataFrame, max_depth: int = 32) -> DataFrame:
+def _children(v: Column, kind: Column) -> Column:
+    """(key, value) entries of an object, or (NULL, element) entries of an array."""
+    entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+    elems = F.transform(F.try_variant_get(v, "$", "array<variant>"),
+                        lambda e: F.struct(F.lit(None).cast("string").alias("key"), e.alias("value")))
+    return F.when(kind == "object", entries).when(kind == "array", elems)
+
+
+def nesting_depth(schema_text: str) -> int:
+    """Deepest nesting of OBJECT<...>/ARRAY<...> in a variant schema string."""
+    depth = best = 0
+    for ch in schema_text:
+        if ch == "<":
+            depth += 1
+            best = max(best, depth)
+        elif ch == ">":
+            depth -= 1
+    return best
+
+
+def json_paths(raw: DataFrame) -> DataFrame:
     """(upload key, search_date, path, kind) for every value of every JSON-object body.
 
-    Walks one nesting level per step with ``variant_explode_outer``; the loop runs on
-    the schema of the data, not over rows, and stops at the first level without
-    containers (checked by a cheap existence query).
+    One aggregate (``schema_of_variant_agg``, partial per task) gives the deepest
+    nesting; then each document's levels are built in one projection with array
+    functions and exploded once, so every body is parsed a single time.
     """
     base = (raw.select("doc_name", "uploaded_at", "search_date", js.parse_object(F.col("body")).alias("v"))
             .where(F.col("v").isNotNull())
-            .withColumn("doc_key", F.concat_ws("|", "doc_name", F.col("uploaded_at").cast("string")))
-            .select("doc_key", "search_date", "v"))
-    level = base.select("doc_key", "search_date", F.lit("").alias("path"), F.col("v"),
-                        js.kind_name(F.col("v")).alias("kind"))
-    levels = []
-    for _ in range(max_depth):
-        children = (level.where(F.col("kind").isin("object", "array"))
-                    .select("doc_key", "search_date", "path", "kind",
-                            F.expr("variant_explode_outer(v)").alias("pos", "key", "cv")))
-        nxt = children.where(F.col("cv").isNotNull()).select(
-            "doc_key", "search_date",
-            F.when(F.col("kind") == "object", F.concat(F.col("path"), F.lit("/"), F.col("key")))
-             .otherwise(F.concat(F.col("path"), F.lit("/[]"))).alias("path"),
-            F.col("cv").alias("v"), js.kind_name(F.col("cv")).alias("kind"))
-        levels.append(nxt.drop("v"))
-        if nxt.where(F.col("kind").isin("object", "array")).isEmpty():
-            break
-        level = nxt
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.withColumn("path", F.expr("substring(path, 2)"))
+            .select(F.concat_ws("|", "doc_name", F.col("uploaded_at").cast("string")).alias("doc_key"),
+                    "search_date", "v"))
+    merged = base.agg(F.expr("schema_of_variant_agg(v)").alias("s")).first()
+    depth = nesting_depth(merged["s"] or "") if merged else 0
+
+    def expand(level: Column) -> Column:
+        containers = F.filter(level, lambda e: e["kind"].isin("object", "array"))
+        return F.flatten(F.transform(containers, lambda e: F.transform(
+            _children(e["v"], e["kind"]),
+            lambda c: F.struct(
+                F.when(e["kind"] == "object", F.concat(e["path"], F.lit("/"), c["key"]))
+                 .otherwise(F.concat(e["path"], F.lit("/[]"))).alias("path"),
+                js.kind_name(c["value"]).alias("kind"), c["value"].alias("v")))))
+
+    df = base.withColumn("l0", F.array(F.struct(F.lit("").alias("path"), F.lit("object").alias("kind"),
+                                                F.col("v").alias("v"))))
+    for d in range(1, depth + 1):
+        df = df.withColumn(f"l{d}", expand(F.col(f"l{d - 1}")))
+    levels = [F.transform(f"l{d}", lambda e: F.struct(e["path"].alias("path"), e["kind"].alias("kind")))
+              for d in range(1, depth + 1)]
+    if not levels:
+        return df.select("doc_key", "search_date", F.lit(None).cast("string").alias("path"),
+                         F.lit(None).cast("string").alias("kind")).where(F.lit(False))
+    e = df.select("doc_key", "search_date", F.explode(F.concat(*levels)).alias("e"))
+    return e.select("doc_key", "search_date", F.expr("substring(e.path, 2)").alias("path"), F.col("e.kind").alias("kind"))
 
 
 def schema_drift_report(raw: DataFrame) -> DataFrame:
     """Per (path, kind): uploads showing it and the first and last search_date."""
-    return (json_paths(raw).groupBy("path", "kind")
-            .agg(F.count_distinct("doc_key").alias("n_docs"),
+    seen = json_paths(raw).distinct()
+    return (seen.groupBy("path", "kind")
+            .agg(F.count(F.lit(1)).alias("n_docs"),
                  F.min("search_date").alias("first_date"), F.max("search_date").alias("last_date")))

@@ -19,17 +19,22 @@ from pyspark.sql import types as T
 from propwatch.operators.keys import latest_per_key
 
 KEY = "propertyDetails_id"
-SOURCE_ORDER = (F.col("propertyDetails_searchDate").desc_nulls_last(), F.col("doc_name").desc_nulls_last())
+
+
+def source_order() -> list[Column]:
+    """Order that picks the source row kept per key: latest searchDate, then highest doc_name."""
+    return [F.col("propertyDetails_searchDate").desc_nulls_last(), F.col("doc_name").desc_nulls_last()]
+
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def split_source(source: DataFrame, key: str = KEY,
-                 order: Sequence[Column] = SOURCE_ORDER) -> tuple[DataFrame, DataFrame]:
+                 order: Sequence[Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """(kept, rejected): one source row per non-NULL key, the first in ``order``;
     rows with a NULL key are rejected."""
     rejected = source.where(F.col(key).isNull())
-    kept = latest_per_key(source.where(F.col(key).isNotNull()), [key], order)
+    kept = latest_per_key(source.where(F.col(key).isNotNull()), [key], order or source_order())
     return kept, rejected
 
 
@@ -56,7 +61,7 @@ def _replace_matches(target: DataFrame, kept: DataFrame, key: str) -> DataFrame:
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str = KEY,
-           order: Sequence[Column] = SOURCE_ORDER) -> DataFrame:
+           order: Sequence[Column] | None = None) -> DataFrame:
     """Fixed-schema merge: the output has exactly the target's columns and types.
 
     Source columns the target lacks are ignored; a target column missing from the
@@ -90,7 +95,7 @@ def _aligned(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
 
 
 def upsert_evolving(target: DataFrame, source: DataFrame, key: str = KEY,
-                    order: Sequence[Column] = SOURCE_ORDER) -> DataFrame:
+                    order: Sequence[Column] | None = None) -> DataFrame:
     """Merge that widens the schema: new source columns are appended, mixed number
     types become double, a column one side lacks is NULL in that side's rows."""
     kept, _ = split_source(source, key, order)
