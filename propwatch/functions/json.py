@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Variant types of numbers written without '.', 'e' or 'E'.  A number written with a
+# fraction part becomes DECIMAL even when the fraction is zero ("1000.0" -> DECIMAL(4,0)).
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # The detail document as the property table expects it; field order is the order
@@ -104,7 +106,7 @@ def kind_name(v: Column) -> Column:
             .when(s == "STRING", "string")
             .when(s == "BOOLEAN", "boolean")
             .when(s == "VOID", "null")
-            .when(s.isin(*INTEGER_KINDS) | s.rlike(r"^DECIMAL\([0-9]+,0\)$"), "integer")
+            .when(s.isin(*INTEGER_KINDS), "integer")
             .otherwise("number"))
 
 
@@ -112,8 +114,7 @@ def _leaf(v: Column, path: str, dtype: T.DataType) -> Column:
     node = F.try_variant_get(v, path, "variant") if path != "$" else v
     s = F.schema_of_variant(node)
     if isinstance(dtype, T.LongType):
-        ok = s.isin(*INTEGER_KINDS) | s.rlike(r"^DECIMAL\([0-9]+,0\)$")
-        return F.when(ok, F.try_variant_get(v, path, "bigint"))
+        return F.when(s.isin(*INTEGER_KINDS), F.try_variant_get(v, path, "bigint"))
     if isinstance(dtype, T.DoubleType):
         ok = s.isin(*INTEGER_KINDS) | s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT")
         return F.when(ok, F.try_variant_get(v, path, "double"))
