@@ -348,6 +348,15 @@ SELECT search_date, city, count(DISTINCT id) AS approx_ids FROM ({PAIR_IDS_PRICE
 
 SNAPSHOT_INPUT_NOTE = "snapshots and flattening read JSON; they are checked by round trips in the tests"
 
+STREAMING_PAGE_CHANGES = f"""
+SELECT search_date, id, fingerprint, city, radius, last_normalized_price FROM ({SCRAPED_LISTINGS}) s
+WHERE NOT EXISTS (
+  SELECT 1 FROM property_store p
+  WHERE p.propertyDetails_id IS NOT NULL AND p.propertyDetails_normalizedPrice IS NOT NULL
+    AND CAST(p.propertyDetails_id AS VARCHAR) = s.id
+    AND CAST(p.propertyDetails_normalizedPrice AS VARCHAR) = s.last_normalized_price)
+"""
+
 BY_QUERY = {
     "page_scan": PAGE_SCAN, "page_links": PAGE_LINKS, "web_page_links": WEB_PAGE_LINKS,
     "listing_ids": LISTING_IDS, "listing_prices": LISTING_PRICES, "pair_ids_prices": PAIR_IDS_PRICES,
@@ -367,4 +376,6 @@ BY_QUERY = {
     "price_drop_alerts": PRICE_DROP_ALERTS, "cross_search_overlap": CROSS_SEARCH_OVERLAP,
     "search_inventory_daily": SEARCH_INVENTORY_DAILY, "delisted_listings": DELISTED_LISTINGS,
     "raw_publish_rerun": RAW_PUBLISH_RERUN, "stage_refresh": STAGE_REFRESH,
+    "streaming_page_changes": STREAMING_PAGE_CHANGES, "streaming_response_outcomes": RESPONSE_OUTCOMES,
+    "streaming_raw_latest": RAW_PUBLISH_RERUN,
 }
