@@ -34,10 +34,14 @@ def stored_for_scraped(fingerprints: DataFrame, scraped: DataFrame) -> DataFrame
 
 
 def stored_prices(store: DataFrame) -> DataFrame:
-    """(id text, price text) of stored rows that can match a scraped listing."""
+    """Distinct (id text, price text) of stored rows that can match a scraped listing.
+
+    Deduplicating first (partially, map-side) keeps repeated stored rows of one id
+    from becoming a hot key on the join's build side.
+    """
     return (store.where(F.col(ID).isNotNull() & F.col(PRICE).isNotNull())
             .select(tx.plain_integer_text(F.col(ID)).alias("__sid"),
-                    tx.plain_integer_text(F.col(PRICE)).alias("__sprice")))
+                    tx.plain_integer_text(F.col(PRICE)).alias("__sprice")).distinct())
 
 
 def new_or_changed(scraped: DataFrame, store: DataFrame | None) -> DataFrame:

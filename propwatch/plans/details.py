@@ -64,22 +64,18 @@ def page_vs_detail_price_gap(spark: SparkSession, tables: str, run_date: dt.date
     return rs.page_vs_detail_price_gap(attached(spark, tables, run_date))
 
 
-def run_counts(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Counts of one run stage by stage, all eight stages, failures apart."""
-    pages = scanned_pages(spark, tables, run_date)
-    checked = outcomes_checked(spark, tables).where(F.col("run_date") == F.lit(run_date))
-    changes = change_set(spark, tables, run_date)
-
+def counts_by_stage(pages: DataFrame, rejected: DataFrame, listings: DataFrame, changes: DataFrame,
+                    checked_day: DataFrame, documents: DataFrame) -> DataFrame:
+    """One (stage, n) row per stage, all eight stages, zero when empty."""
     def n(df: DataFrame, stage: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(stage).alias("stage"), "n")
 
     parts = [
-        n(pages, "pages"), n(pg.rejected_pages(pages), "rejected_pages"),
-        n(pg.scraped_from_pages(pages), "listings"), n(changes, "changes"),
-        n(checked.where(F.col("outcome").isin("ok", "ok_after_retry")), "responses_ok"),
-        n(checked.where(F.col("outcome") == "failed"), "responses_failed"),
-        n(checked.where(F.col("reason").isin("unparsable", "no_property_details")), "bodies_rejected"),
-        n(rs.attach_details(changes, outcomes_checked(spark, tables), run_date), "documents"),
+        n(pages, "pages"), n(rejected, "rejected_pages"), n(listings, "listings"), n(changes, "changes"),
+        n(checked_day.where(F.col("outcome").isin("ok", "ok_after_retry")), "responses_ok"),
+        n(checked_day.where(F.col("outcome") == "failed"), "responses_failed"),
+        n(checked_day.where(F.col("reason").isin("unparsable", "no_property_details")), "bodies_rejected"),
+        n(documents, "documents"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -87,6 +83,16 @@ def run_counts(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -
     return out
 
 
+def run_counts(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Counts of one run stage by stage, failures counted apart."""
+    pages = scanned_pages(spark, tables, run_date)
+    checked = outcomes_checked(spark, tables)
+    changes = change_set(spark, tables, run_date)
+    return counts_by_stage(pages, pg.rejected_pages(pages), pg.scraped_from_pages(pages), changes,
+                           checked.where(F.col("run_date") == F.lit(run_date)),
+                           rs.attach_details(changes, checked, run_date))
+
+
 def day_documents(spark: SparkSession, tables: str, run_date: dt.date) -> DataFrame:
     """The run's stamped, named documents (no writes)."""
     return rs.detail_documents(attached(spark, tables, run_date), run_date)

@@ -135,7 +135,11 @@ def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discover
         path = load_source(spark, spark.read.parquet(f"{load}/flattened"),
                            read_table(spark, tables, "property_store"), load)
         spark.createDataFrame([(path,)], "value string").write.mode("overwrite").parquet(f"{load}/done")
-        counts = details.run_counts(spark, tables, run_date)
+        rd = spark.read.parquet
+        counts = details.counts_by_stage(
+            rd(f"{detect}/pages"), rd(f"{detect}/rejected_pages"), rd(f"{detect}/listings"), rd(f"{detect}/changes"),
+            details.outcomes_checked(spark, tables).where(F.col("run_date") == F.lit(run_date)),
+            rd(f"{land}/documents"))
         write_counted(counts, f"{out}/run_counts", "run_counts")
     current = spark.read.parquet(f"{load}/done").first()[0]
     return spark.read.parquet(current)

@@ -357,6 +357,81 @@ WHERE NOT EXISTS (
     AND CAST(p.propertyDetails_normalizedPrice AS VARCHAR) = s.last_normalized_price)
 """
 
+# JSON functions are applied only to ``vb``: the body when it is valid JSON, else NULL.
+_VALID_BODY = "CASE WHEN coalesce(json_valid(body), false) THEN body END AS vb"
+_IS_OBJECT = "coalesce(json_type(vb) = 'OBJECT', false)"
+
+
+def _json_int(doc: str, path: str) -> str:
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract({doc}, '{path}') AS BIGINT) END")
+
+
+ACCEPTED_BODIES = f"""
+SELECT id, run_date, outcome, reason IS NULL AS accepted, reason, body FROM (
+  SELECT *, CASE WHEN outcome = 'failed' THEN 'fetch_failed'
+                 WHEN NOT {_IS_OBJECT} THEN 'unparsable'
+                 WHEN coalesce(json_type(vb, '$.propertyDetails'), 'NULL') <> 'OBJECT' THEN 'no_property_details'
+            END AS reason
+  FROM (SELECT *, {_VALID_BODY} FROM ({RESPONSE_OUTCOMES})))
+"""
+
+ATTACH_DETAILS = f"""
+SELECT c.id, c.city, c.radius, c.last_normalized_price, a.outcome, a.body
+FROM ({DAILY_CHANGE_DETECTION}) c JOIN ({ACCEPTED_BODIES}) a
+  ON a.id = c.id AND a.accepted AND a.run_date = {RUN_DATE}
+"""
+
+RETRY_QUEUE = f"""
+SELECT c.id, c.city, c.radius, c.last_normalized_price, coalesce(a.reason, 'not_requested') AS reason
+FROM ({DAILY_CHANGE_DETECTION}) c LEFT JOIN ({ACCEPTED_BODIES}) a ON a.id = c.id AND a.run_date = {RUN_DATE}
+WHERE c.id NOT IN (SELECT id FROM ({ATTACH_DETAILS}))
+"""
+
+FETCH_FAILURE_SUMMARY = f"""
+SELECT run_date, count(*) AS n_requested, count(*) FILTER (WHERE outcome = 'ok') AS n_ok,
+       count(*) FILTER (WHERE outcome = 'ok_after_retry') AS n_ok_after_retry,
+       count(*) FILTER (WHERE outcome = 'failed') AS n_failed, count(*) FILTER (WHERE status_1 = 404) AS n_not_found,
+       count(*) FILTER (WHERE outcome = 'failed' AND status_1 = 503) AS n_retry_failed,
+       count(*) FILTER (WHERE reason = 'unparsable') AS n_unparsable,
+       count(*) FILTER (WHERE reason = 'no_property_details') AS n_no_property_details
+FROM (SELECT a.*, o.status_1 FROM ({ACCEPTED_BODIES}) a JOIN ({RESPONSE_OUTCOMES}) o USING (id, run_date))
+GROUP BY run_date
+"""
+
+RUN_COUNTS = f"""
+SELECT 'pages' AS stage, count(*) AS n FROM ({PAGE_SCAN}) WHERE search_date = {RUN_DATE}
+UNION ALL SELECT 'rejected_pages', count(*) FROM ({REJECTED_PAGES}) WHERE search_date = {RUN_DATE}
+UNION ALL SELECT 'listings', count(*) FROM ({SCRAPED_ON_RUN_DATE})
+UNION ALL SELECT 'changes', count(*) FROM ({DAILY_CHANGE_DETECTION})
+UNION ALL SELECT 'responses_ok', count(*) FROM ({RESPONSE_OUTCOMES})
+          WHERE run_date = {RUN_DATE} AND outcome IN ('ok', 'ok_after_retry')
+UNION ALL SELECT 'responses_failed', count(*) FROM ({RESPONSE_OUTCOMES}) WHERE run_date = {RUN_DATE} AND outcome = 'failed'
+UNION ALL SELECT 'bodies_rejected', count(*) FROM ({ACCEPTED_BODIES})
+          WHERE run_date = {RUN_DATE} AND reason IN ('unparsable', 'no_property_details')
+UNION ALL SELECT 'documents', count(*) FROM ({ATTACH_DETAILS})
+"""
+
+PAGE_VS_DETAIL_PRICE_GAP = f"""
+SELECT id, city, page_price, api_price, api_price - page_price AS gap FROM (
+  SELECT id, city, CASE WHEN last_normalized_price <> '' THEN TRY_CAST(last_normalized_price AS BIGINT) END AS page_price,
+         {_json_int('vb', '$.propertyDetails.normalizedPrice')} AS api_price
+  FROM (SELECT *, {_VALID_BODY} FROM ({ATTACH_DETAILS})))
+WHERE page_price IS DISTINCT FROM api_price
+"""
+
+DETAIL_DOCUMENT_SCAN = f"""
+SELECT doc_name, uploaded_at, ok AS parsed,
+       CASE WHEN ok THEN {_json_int('vb', '$.propertyDetails.id')} END AS listing_id,
+       CASE WHEN ok AND json_type(vb, '$.propertyDetails.propertyId') = 'VARCHAR'
+            THEN json_extract_string(vb, '$.propertyDetails.propertyId') END AS property_id,
+       CASE WHEN ok THEN {_json_int('vb', '$.propertyDetails.normalizedPrice')} END AS normalized_price,
+       CASE WHEN ok AND json_type(vb, '$.propertyDetails.livingArea') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract(vb, '$.propertyDetails.livingArea') AS DOUBLE) END AS living_area,
+       CASE WHEN ok THEN coalesce(json_type(vb, '$.viewData') = 'OBJECT', false) END AS has_view
+FROM (SELECT *, {_IS_OBJECT} AS ok FROM (SELECT *, {_VALID_BODY} FROM raw_documents))
+"""
+
 BY_QUERY = {
     "page_scan": PAGE_SCAN, "page_links": PAGE_LINKS, "web_page_links": WEB_PAGE_LINKS,
     "listing_ids": LISTING_IDS, "listing_prices": LISTING_PRICES, "pair_ids_prices": PAIR_IDS_PRICES,
@@ -378,4 +453,7 @@ BY_QUERY = {
     "raw_publish_rerun": RAW_PUBLISH_RERUN, "stage_refresh": STAGE_REFRESH,
     "streaming_page_changes": STREAMING_PAGE_CHANGES, "streaming_response_outcomes": RESPONSE_OUTCOMES,
     "streaming_raw_latest": RAW_PUBLISH_RERUN,
+    "accepted_bodies": ACCEPTED_BODIES, "attach_details": ATTACH_DETAILS, "retry_queue": RETRY_QUEUE,
+    "fetch_failure_summary": FETCH_FAILURE_SUMMARY, "run_counts": RUN_COUNTS,
+    "page_vs_detail_price_gap": PAGE_VS_DETAIL_PRICE_GAP, "detail_document_scan": DETAIL_DOCUMENT_SCAN,
 }
