@@ -432,6 +432,65 @@ SELECT doc_name, uploaded_at, ok AS parsed,
 FROM (SELECT *, {_IS_OBJECT} AS ok FROM (SELECT *, {_VALID_BODY} FROM raw_documents))
 """
 
+def _json_text(doc: str, path: str) -> str:
+    return f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN json_extract_string({doc}, '{path}') END"
+
+
+def _json_number(doc: str, path: str) -> str:
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract({doc}, '{path}') AS DOUBLE) END")
+
+
+_TRANSIT_PATH = "$.propertyDetails.commuteTimes.defaultPois.transportations"
+
+RAW_FIELDS = f"""
+SELECT doc_name, search_date, {_json_int('vb', '$.propertyDetails.id')} AS id,
+       {_json_int('vb', '$.propertyDetails.normalizedPrice')} AS normalized_price,
+       {_json_number('vb', '$.propertyDetails.livingArea')} AS living_area,
+       {_json_text('vb', '$.propertyDetails.searchCity')} AS search_city,
+       {_json_text('vb', '$.viewData.viewDataWeb.webView.title')} AS title,
+       CASE WHEN json_type(vb, '{_TRANSIT_PATH}') = 'ARRAY' THEN json_extract(vb, '{_TRANSIT_PATH}') END AS stops
+FROM (SELECT *, {_VALID_BODY} FROM ({RAW_PUBLISH_RERUN}))
+"""
+
+
+def snapshot_sql(as_of: str) -> str:
+    return f"""
+SELECT id AS propertyDetails_id, doc_name, search_date, normalized_price, living_area, search_city, title FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY search_date DESC, doc_name DESC) AS rn
+  FROM ({RAW_FIELDS}) WHERE id IS NOT NULL AND search_date <= {as_of}) WHERE rn = 1
+"""
+
+
+SNAPSHOT_AS_OF = snapshot_sql("DATE '2026-04-08'")
+
+SNAPSHOT_DIFF = f"""
+SELECT a.propertyDetails_id, CASE WHEN b.propertyDetails_id IS NULL THEN 'added' ELSE 'price_changed' END AS kind,
+       b.normalized_price AS price_before, a.normalized_price AS price_after
+FROM ({snapshot_sql("DATE '2026-04-12'")}) a LEFT JOIN ({snapshot_sql("DATE '2026-04-05'")}) b USING (propertyDetails_id)
+WHERE b.propertyDetails_id IS NULL OR a.normalized_price IS DISTINCT FROM b.normalized_price
+"""
+
+TRANSIT_PROXIMITY = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY search_date DESC, doc_name DESC) AS rn
+                 FROM ({RAW_FIELDS}) WHERE id IS NOT NULL) WHERE rn = 1),
+e AS (SELECT id, {_json_int('x', '$.minutes')} AS minutes, {_json_text('x', '$.name')} AS name
+      FROM (SELECT id, unnest(CAST(stops AS JSON[])) AS x FROM latest)),
+m AS (SELECT id, min(minutes) AS min_minutes FROM e GROUP BY id),
+n AS (SELECT e.id, min(e.name) AS nearest_name FROM e JOIN m ON e.id = m.id AND e.minutes = m.min_minutes GROUP BY e.id)
+SELECT l.id AS propertyDetails_id, l.search_city, m.min_minutes, n.nearest_name,
+       CAST(coalesce(json_array_length(l.stops), 0) AS INTEGER) AS n_stops
+FROM latest l LEFT JOIN m ON m.id = l.id LEFT JOIN n ON n.id = l.id
+"""
+
+COMMUTE_BUCKETS = f"""
+SELECT search_city, CASE WHEN min_minutes IS NULL THEN 'none' WHEN min_minutes <= 5 THEN '0-5'
+                         WHEN min_minutes <= 10 THEN '6-10' WHEN min_minutes <= 20 THEN '11-20' ELSE '21+' END AS bucket,
+       count(*) AS n
+FROM ({TRANSIT_PROXIMITY}) GROUP BY ALL
+"""
+
 BY_QUERY = {
     "page_scan": PAGE_SCAN, "page_links": PAGE_LINKS, "web_page_links": WEB_PAGE_LINKS,
     "listing_ids": LISTING_IDS, "listing_prices": LISTING_PRICES, "pair_ids_prices": PAIR_IDS_PRICES,
@@ -456,4 +515,6 @@ BY_QUERY = {
     "accepted_bodies": ACCEPTED_BODIES, "attach_details": ATTACH_DETAILS, "retry_queue": RETRY_QUEUE,
     "fetch_failure_summary": FETCH_FAILURE_SUMMARY, "run_counts": RUN_COUNTS,
     "page_vs_detail_price_gap": PAGE_VS_DETAIL_PRICE_GAP, "detail_document_scan": DETAIL_DOCUMENT_SCAN,
+    "snapshot_as_of": SNAPSHOT_AS_OF, "snapshot_diff": SNAPSHOT_DIFF, "transit_proximity": TRANSIT_PROXIMITY,
+    "commute_buckets": COMMUTE_BUCKETS,
 }
