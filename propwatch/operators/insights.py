@@ -36,23 +36,33 @@ def value_for_money(serving: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("city", "rank", "propertyDetails_id", "price", "living_area", "price_per_m2")
 
 
-def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
+def exact_median(df: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
     """Exact median per group (mean of the two middle values when the count is even).
 
-    Ranks distinct (group, value) counts rather than rows, so a large group is
-    reduced to its distinct values before the ordered window.
+    A quantile sketch (bounded memory, partial aggregation) brackets the median in a
+    narrow band [lo, hi] per group; only the values inside the band are ranked, so
+    no task sorts a whole large group.  Ranks inside the band are offset by the
+    count of values below ``lo``.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
+    eps = 10.0 / accuracy
+    vals = df.where(F.col(value).isNotNull()).select(group, value)
+    bounds = (vals.groupBy(group)
+              .agg(F.count(F.lit(1)).alias("__n"),
+                   F.percentile_approx(value, [0.5 - eps, 0.5 + eps], accuracy).alias("__q"))
+              .select(group, "__n", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi")))
+    marked = vals.join(bounds, group)
+    below = marked.groupBy(group).agg(F.count_if(F.col(value) < F.col("__lo")).alias("__below"))
+    band = (marked.where((F.col(value) >= F.col("__lo")) & (F.col(value) <= F.col("__hi")))
+            .groupBy(group, value).agg(F.count(F.lit(1)).alias("__c")))
     run = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(group)
-    cum = (counts.withColumn("__cum", F.sum("__c").over(run))
-           .withColumn("__n", F.sum("__c").over(whole)))
-    lo_pos = F.floor((F.col("__n") + 1) / 2)
-    hi_pos = F.floor(F.col("__n") / 2) + 1
-    return (cum.groupBy(group)
-            .agg(F.min(F.when(F.col("__cum") >= lo_pos, F.col(value))).alias("__lo"),
-                 F.min(F.when(F.col("__cum") >= hi_pos, F.col(value))).alias("__hi"))
-            .select(group, ((F.col("__lo").cast("double") + F.col("__hi").cast("double")) / 2).alias("median")))
+    ranked = (band.withColumn("__cum", F.sum("__c").over(run))
+              .join(bounds.select(group, "__n"), group).join(below, group))
+    lo_pos = F.floor((F.col("__n") + 1) / 2) - F.col("__below")
+    hi_pos = F.floor(F.col("__n") / 2) + 1 - F.col("__below")
+    return (ranked.groupBy(group)
+            .agg(F.min(F.when(F.col("__cum") >= lo_pos, F.col(value))).alias("__a"),
+                 F.min(F.when(F.col("__cum") >= hi_pos, F.col(value))).alias("__b"))
+            .select(group, ((F.col("__a").cast("double") + F.col("__b").cast("double")) / 2).alias("median")))
 
 
 def location_summary(current: DataFrame) -> DataFrame:

@@ -38,18 +38,21 @@ def page_scan(result_pages: DataFrame) -> DataFrame:
     return latest.select(*PAGE_COLUMNS)
 
 
-def with_extraction(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def with_extraction(pages: DataFrame, html_col: str = "html", price_mode: str = "clean") -> DataFrame:
     """Add the per-page arrays ``hrefs``, ``ids``, ``headings`` and ``prices``.
 
     The HTML is cleaned once; everything else derives from the cleaned text.
+    ``price_mode='legacy'`` reads prices with the original slicing rule instead of
+    the number after the currency.
     """
+    price_of = {"clean": tx.heading_price, "legacy": tx.heading_price_legacy}[price_mode]
     cleaned = pages.withColumn("__clean", tx.clean_html(F.col(html_col)))
     out = (cleaned
            .withColumn("hrefs", tx.anchor_hrefs(F.col("__clean")))
            .withColumn("headings", tx.price_headings(F.col("__clean")))
            .drop("__clean"))
     return (out.withColumn("ids", tx.listing_ids_from_links(F.col("hrefs")))
-               .withColumn("prices", F.transform("headings", tx.heading_price)))
+               .withColumn("prices", F.transform("headings", price_of)))
 
 
 def page_links(pages: DataFrame, key: str = "file_path") -> DataFrame:
@@ -80,15 +83,13 @@ def listing_prices_legacy(pages: DataFrame) -> DataFrame:
             .select("file_path", "pos", "heading", "price_legacy", "price", "agree"))
 
 
-def _counted(pages: DataFrame) -> DataFrame:
-    return (with_extraction(pages)
-            .withColumn("n_ids", F.size("ids"))
-            .withColumn("n_prices", F.size("prices")))
+def _counted(extracted: DataFrame) -> DataFrame:
+    return extracted.withColumn("n_ids", F.size("ids")).withColumn("n_prices", F.size("prices"))
 
 
-def pair_ids_prices(pages: DataFrame) -> DataFrame:
-    """Pair the n-th id with the n-th price on pages where both counts agree."""
-    ok = _counted(pages).where(F.col("n_ids") == F.col("n_prices"))
+def pairs_of(extracted: DataFrame) -> DataFrame:
+    """Pairs of pages already passed through :func:`with_extraction`."""
+    ok = _counted(extracted).where(F.col("n_ids") == F.col("n_prices"))
     zipped = ok.select("file_path", "search_date", "city", "radius", "page_no",
                        F.posexplode(F.arrays_zip(F.col("ids").alias("id"),
                                                  F.col("prices").alias("price"))).alias("pos", "p"))
@@ -96,10 +97,20 @@ def pair_ids_prices(pages: DataFrame) -> DataFrame:
                          F.col("p.id").alias("id"), F.col("p.price").alias("price"))
 
 
+def rejects_of(extracted: DataFrame) -> DataFrame:
+    """Rejected pages of pages already passed through :func:`with_extraction`."""
+    return (_counted(extracted).where(F.col("n_ids") != F.col("n_prices"))
+            .select("file_path", "search_date", "city", "radius", "page_no", "n_ids", "n_prices"))
+
+
+def pair_ids_prices(pages: DataFrame, price_mode: str = "clean") -> DataFrame:
+    """Pair the n-th id with the n-th price on pages where both counts agree."""
+    return pairs_of(with_extraction(pages, price_mode=price_mode))
+
+
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """Pages whose id and price counts differ, with both counts."""
-    return (_counted(pages).where(F.col("n_ids") != F.col("n_prices"))
-            .select("file_path", "search_date", "city", "radius", "page_no", "n_ids", "n_prices"))
+    return rejects_of(with_extraction(pages))
 
 
 def latest_price_per_id(pairs: DataFrame) -> DataFrame:
@@ -120,9 +131,9 @@ def scraped_listings(latest: DataFrame) -> DataFrame:
                          "city", "radius", F.col("price").alias("last_normalized_price"))
 
 
-def scraped_from_pages(pages: DataFrame) -> DataFrame:
+def scraped_from_pages(pages: DataFrame, price_mode: str = "clean") -> DataFrame:
     """Pages -> scraped listings (pairing, latest occurrence, fingerprint)."""
-    return scraped_listings(latest_price_per_id(pair_ids_prices(pages)))
+    return scraped_listings(latest_price_per_id(pair_ids_prices(pages, price_mode)))
 
 
 def last_page_number(pages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propwatch.operators import cdc
 from propwatch.operators import documents as docs_op
 from propwatch.operators import pages as pg
 from propwatch.operators import responses as rs
@@ -84,11 +85,15 @@ def counts_by_stage(pages: DataFrame, rejected: DataFrame, listings: DataFrame,
 
 
 def run_counts(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Counts of one run stage by stage, failures counted apart."""
-    pages = scanned_pages(spark, tables, run_date)
-    checked = outcomes_checked(spark, tables)
-    changes = change_set(spark, tables, run_date)
-    return counts_by_stage(pages, pg.rejected_pages(pages), pg.scraped_from_pages(pages), changes,
+    """Counts of one run stage by stage, failures counted apart.
+
+    The day's pages are extracted once and checkpointed; every stage derives from that.
+    """
+    extracted = pg.with_extraction(scanned_pages(spark, tables, run_date)).drop("html").checkpoint()
+    listings = pg.scraped_listings(pg.latest_price_per_id(pg.pairs_of(extracted)))
+    changes = cdc.new_or_changed(listings, read_table(spark, tables, "property_store")).checkpoint()
+    checked = outcomes_checked(spark, tables).checkpoint()
+    return counts_by_stage(extracted, pg.rejects_of(extracted), listings, changes,
                            checked.where(F.col("run_date") == F.lit(run_date)),
                            rs.attach_details(changes, checked, run_date))
 

@@ -121,15 +121,8 @@ def write_change_detection(spark: SparkSession, tables: str, run_date: dt.date,
     extracted = pg.with_extraction(pages).drop("html").checkpoint()
     paths = {k: f"{out}/{k}" for k in ("pages", "rejected_pages", "listings", "changes", "detail_requests")}
     write_counted(extracted.select("file_path", "search_date", "city", "radius", "page_no"), paths["pages"], "pages")
-    counted = extracted.withColumn("n_ids", F.size("ids")).withColumn("n_prices", F.size("prices"))
-    write_counted(counted.where(F.col("n_ids") != F.col("n_prices"))
-                  .select("file_path", "search_date", "city", "radius", "page_no", "n_ids", "n_prices"),
-                  paths["rejected_pages"], "rejected_pages")
-    ok = counted.where(F.col("n_ids") == F.col("n_prices")).select(
-        "file_path", "search_date", "city", "radius", "page_no",
-        F.posexplode(F.arrays_zip(F.col("ids").alias("id"), F.col("prices").alias("price"))).alias("pos", "p"))
-    pairs = ok.select("file_path", "search_date", "city", "radius", "page_no", "pos",
-                      F.col("p.id").alias("id"), F.col("p.price").alias("price"))
+    write_counted(pg.rejects_of(extracted), paths["rejected_pages"], "rejected_pages")
+    pairs = pg.pairs_of(extracted)
     listings = pg.scraped_listings(pg.latest_price_per_id(pairs))
     write_counted(listings, paths["listings"], "listings")
     listings = spark.read.parquet(paths["listings"])

@@ -15,9 +15,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry whole pages or documents; per-row work on them is CPU-heavy.
+TEXT_TABLES = ("result_pages", "raw_documents", "detail_responses", "pages")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    A file with one large row group is read by one task; text-heavy per-row work
+    then runs serially.  Large inputs already have many partitions and pass through
+    unchanged, so this adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def read_table_or_none(spark: SparkSession, path: str | None) -> DataFrame | None:

@@ -92,3 +92,17 @@ def test_fit_matches_numpy(spark):
     for t, w in zip(terms, want):
         assert got[t][0] == pytest.approx(w, rel=1e-6, abs=1e-8)
         assert got[t][1] == len(rows)
+
+
+def test_exact_median_with_a_hot_group_and_ties(spark):
+    rnd = random.Random(7)
+    rows = [("hot", rnd.randrange(50)) for _ in range(20000)] + [("hot", None)] * 5
+    rows += [(f"g{i}", rnd.randrange(10 ** 6)) for i in range(300) for _ in range(rnd.randrange(1, 6))]
+    rows += [("one", 5), ("two", 1), ("two", 4)]
+    df = spark.createDataFrame(rows, "city string, price bigint")
+    got = {r.city: r.median for r in analysis.ins.exact_median(df, "city", "price").collect()}
+    want = {}
+    for c, p in rows:
+        if p is not None:
+            want.setdefault(c, []).append(p)
+    assert got == {c: float(statistics.median(v)) for c, v in want.items()}

@@ -101,3 +101,10 @@ def test_search_page_urls_count_from_one(spark):
                    ("zug", 1, "https://h/en/buy/zug?pn=1&r=10&map=1"),
                    ("zug", 2, "https://h/en/buy/zug?pn=2&r=10&map=1"),
                    ("zug", 3, "https://h/en/buy/zug?pn=3&r=10&map=1")]
+
+
+def test_legacy_mode_scrapes_with_the_original_rule(spark):
+    html = '<a href="/en/d/a/31"><h3>4.5 rooms, 120 m², EUR 950,000.—</h3></a>'
+    pages = page_rows(spark, [(1, html)])
+    assert pg.scraped_from_pages(pages).first().last_normalized_price == "950000"
+    assert pg.scraped_from_pages(pages, price_mode="legacy").first().last_normalized_price == "120950000"
