@@ -70,6 +70,45 @@ def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
     return df.select(*flatten_plan(df.schema, sep))
 
 
+def flat_key_paths(schema: T.StructType = js.DOCUMENT_SCHEMA, sep: str = "_") -> dict[str, tuple[str, ...]]:
+    """Flattened column name -> JSON key path, for the leaves of ``schema``."""
+    out: dict[str, tuple[str, ...]] = {}
+
+    def walk(st: T.StructType, prefix: str, path: tuple[str, ...]) -> None:
+        for f in st.fields:
+            name = (prefix + sep if prefix else "") + f.name.replace(".", sep)
+            if isinstance(f.dataType, T.StructType):
+                walk(f.dataType, name, path + (f.name,))
+            else:
+                out[name] = path + (f.name,)
+
+    walk(schema, "", ())
+    return out
+
+
+def key_positions(raw: DataFrame, columns: Sequence[str], body_col: str = "body",
+                  schema: T.StructType = js.DOCUMENT_SCHEMA) -> dict[str, float]:
+    """Where the documents list the keys of flattened ``columns``: the mean 0-based
+    position of each key among its parent object's keys (text order is kept).
+
+    One aggregation over key names; the result has one entry per column.
+    """
+    paths = flat_key_paths(schema)
+    wanted = [(c, paths[c]) for c in columns if c in paths]
+    if not wanted:
+        return {}
+    parts = []
+    for col, path in wanted:
+        parent = js.key_path(*path[:-1]) if len(path) > 1 else "$"
+        keys = F.json_object_keys(F.get_json_object(F.col(body_col), parent))
+        parts.append(raw.select(F.lit(col).alias("c"), F.array_position(keys, path[-1]).alias("p")))
+    allp = parts[0]
+    for p in parts[1:]:
+        allp = allp.unionByName(p)
+    rows = allp.where(F.col("p") > 0).groupBy("c").agg(F.avg("p").alias("p")).collect()
+    return {r["c"]: float(r["p"]) - 1 for r in rows}
+
+
 def drop_bulky_columns(df: DataFrame, names: Sequence[str] = BULKY_COLUMNS) -> DataFrame:
     """Drop the bulky flattened columns; absent names are ignored."""
     return df.drop(*names)

@@ -54,6 +54,18 @@ def day_source(spark: SparkSession, tables: str, run_date: dt.date | None) -> Da
     return dc.drop_bulky_columns(flat_raw(spark, tables, run_date, keep=("doc_name",)))
 
 
+def new_column_order(spark: SparkSession, tables: str, target: DataFrame, source: DataFrame,
+                     run_date: dt.date | None) -> dict[str, float]:
+    """Columns the merge adds are ordered as the documents list their keys."""
+    added = mg.new_columns(target, source)
+    if len(added) < 2:
+        return {}
+    raw = read_table(spark, tables, "raw_documents")
+    if run_date is not None:
+        raw = raw.where(F.col("search_date") == F.lit(run_date))
+    return dc.key_positions(raw, added)
+
+
 def upsert(spark: SparkSession, tables: str, run_date: dt.date = LOAD_DATE, out: str | None = None) -> DataFrame:
     """Fixed-schema merge of one day's documents, written to a new table version."""
     out = out_dir(spark, "upsert", out)
@@ -65,20 +77,21 @@ def upsert(spark: SparkSession, tables: str, run_date: dt.date = LOAD_DATE, out:
 def upsert_evolving(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Backfill from the whole raw zone with schema evolution; written and registered."""
     out = out_dir(spark, "upsert_evolving", out)
-    merged = mg.upsert_evolving(read_table(spark, tables, "property_store"), day_source(spark, tables, None))
+    target, source = read_table(spark, tables, "property_store"), day_source(spark, tables, None)
+    merged = mg.upsert_evolving(target, source, new_order=new_column_order(spark, tables, target, source, None))
     path = zones.write_version(merged, f"{out}/table")
     zones.register_table(spark, DATABASE, TABLE, path)
     return spark.read.parquet(path)
 
 
 def load_source(spark: SparkSession, source: DataFrame, target: DataFrame, out: str,
-                evolve: bool = True) -> str:
+                evolve: bool = True, new_order: dict[str, float] | None = None) -> str:
     """Merge a flat batch into ``target``: NULL-id rows written apart, the merged table
     written to a new version folder and registered as the current table.  Returns
     the version folder."""
     _, rejected = mg.split_source(source)
     write_counted(rejected, f"{out}/rejected_source", "rejected_source_rows")
-    merged = mg.upsert_evolving(target, source) if evolve else mg.upsert(target, source)
+    merged = mg.upsert_evolving(target, source, new_order=new_order) if evolve else mg.upsert(target, source)
     path = zones.write_version(merged, f"{out}/table")
     zones.register_table(spark, DATABASE, TABLE, path)
     log.info("merged table at %s", path)
@@ -90,8 +103,9 @@ def load_day_upsert(spark: SparkSession, tables: str, run_date: dt.date = LOAD_D
     out = out_dir(spark, "load_day_upsert", out)
     source = day_source(spark, tables, run_date)
     write_counted(source, f"{out}/flattened", "rows_flattened")
-    path = load_source(spark, spark.read.parquet(f"{out}/flattened"),
-                       read_table(spark, tables, "property_store"), out)
+    source, target = spark.read.parquet(f"{out}/flattened"), read_table(spark, tables, "property_store")
+    path = load_source(spark, source, target, out,
+                       new_order=new_column_order(spark, tables, target, source, run_date))
     return spark.read.parquet(path)
 
 
@@ -99,7 +113,8 @@ def load_day_overwrite(spark: SparkSession, tables: str, run_date: dt.date = LOA
                        out: str | None = None) -> DataFrame:
     """Rebuild the table from one day's documents, keeping the old columns in the schema."""
     out = out_dir(spark, "load_day_overwrite", out)
-    rebuilt = mg.overwrite(read_table(spark, tables, "property_store"), day_source(spark, tables, run_date))
+    target, source = read_table(spark, tables, "property_store"), day_source(spark, tables, run_date)
+    rebuilt = mg.overwrite(target, source, new_order=new_column_order(spark, tables, target, source, run_date))
     path = zones.write_version(rebuilt, f"{out}/table")
     zones.register_table(spark, DATABASE, TABLE, path)
     table = spark.read.parquet(path)
@@ -132,8 +147,11 @@ def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discover
         source = dc.drop_bulky_columns(dc.flatten_structs(dc.parse_documents(staged, body_col="document")))
         write_counted(source, f"{load}/flattened", "rows_flattened")
     if not stage_done(spark, f"{load}/done"):
-        path = load_source(spark, spark.read.parquet(f"{load}/flattened"),
-                           read_table(spark, tables, "property_store"), load)
+        source, target = spark.read.parquet(f"{load}/flattened"), read_table(spark, tables, "property_store")
+        added = mg.new_columns(target, source)
+        order = (dc.key_positions(spark.read.parquet(stage_path), added, body_col="document")
+                 if len(added) > 1 else {})
+        path = load_source(spark, source, target, load, new_order=order)
         spark.createDataFrame([(path,)], "value string").write.mode("overwrite").parquet(f"{load}/done")
         rd = spark.read.parquet
         counts = details.counts_by_stage(

@@ -491,6 +491,104 @@ SELECT search_city, CASE WHEN min_minutes IS NULL THEN 'none' WHEN min_minutes <
 FROM ({TRANSIT_PROXIMITY}) GROUP BY ALL
 """
 
+def _pd(field: str) -> str:
+    return f"$.propertyDetails.{field}"
+
+
+_TAGS = (f"CASE WHEN json_type(vb, '{_pd('tags')}') = 'ARRAY' THEN list_transform("
+         f"CAST(json_extract(vb, '{_pd('tags')}') AS JSON[]), "
+         "lambda x: CASE WHEN json_type(x) = 'VARCHAR' THEN json_extract_string(x, '$') END) END")
+
+TRIMMED_DOCUMENTS = f"""
+SELECT doc_name, search_date,
+  {_json_text('vb', _pd('description'))} AS propertyDetails_description,
+  {_json_text('vb', '$.propertyDetails."energy.label"')} AS propertyDetails_energy_label,
+  {_json_int('vb', _pd('floorLevel'))} AS propertyDetails_floorLevel,
+  {_json_int('vb', _pd('id'))} AS propertyDetails_id,
+  {_json_text('vb', _pd('lastUpdated'))} AS propertyDetails_lastUpdated,
+  {_json_number('vb', _pd('livingArea'))} AS propertyDetails_livingArea,
+  {_json_int('vb', _pd('normalizedPrice'))} AS propertyDetails_normalizedPrice,
+  {_json_number('vb', _pd('numberOfRooms'))} AS propertyDetails_numberOfRooms,
+  {_json_text('vb', _pd('offerType'))} AS propertyDetails_offerType,
+  {_json_text('vb', _pd('propertyId'))} AS propertyDetails_propertyId,
+  {_json_text('vb', _pd('propertyType'))} AS propertyDetails_propertyType,
+  {_json_text('vb', _pd('searchCity'))} AS propertyDetails_searchCity,
+  {_json_text('vb', _pd('searchDate'))} AS propertyDetails_searchDate,
+  {_json_text('vb', _pd('searchRadius'))} AS propertyDetails_searchRadius,
+  {_TAGS} AS propertyDetails_tags,
+  {_json_int('vb', _pd('yearBuilt'))} AS propertyDetails_yearBuilt,
+  {_json_text('vb', _pd('address.locality'))} AS propertyDetails_address_locality,
+  {_json_text('vb', _pd('address.postalCode'))} AS propertyDetails_address_postalCode,
+  {_json_text('vb', _pd('address.street'))} AS propertyDetails_address_street,
+  {_json_number('vb', _pd('geoCoordinates.latitude'))} AS propertyDetails_geoCoordinates_latitude,
+  {_json_number('vb', _pd('geoCoordinates.longitude'))} AS propertyDetails_geoCoordinates_longitude,
+  {_json_text('vb', '$.viewData.viewDataWeb.webView.title')} AS viewData_viewDataWeb_webView_title
+FROM (SELECT *, {_VALID_BODY} FROM ({RAW_PUBLISH_RERUN}))
+"""
+
+DROP_BULKY_COLUMNS = f"SELECT * EXCLUDE (search_date) FROM ({TRIMMED_DOCUMENTS})"
+
+_STORE_COLUMNS = ("propertyDetails_id, propertyDetails_normalizedPrice, propertyDetails_livingArea, "
+                  "propertyDetails_numberOfRooms, propertyDetails_yearBuilt, propertyDetails_propertyType, "
+                  "propertyDetails_offerType, propertyDetails_tags, propertyDetails_description, "
+                  "propertyDetails_lastUpdated, propertyDetails_propertyId, propertyDetails_searchCity, "
+                  "propertyDetails_searchRadius, propertyDetails_searchDate, propertyDetails_address_street, "
+                  "propertyDetails_address_postalCode, propertyDetails_address_locality, "
+                  "propertyDetails_geoCoordinates_latitude, propertyDetails_geoCoordinates_longitude, "
+                  "viewData_viewDataWeb_webView_title")
+
+
+def _kept_source(where: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY propertyDetails_id
+                               ORDER BY propertyDetails_searchDate DESC NULLS LAST, doc_name DESC) AS rn
+  FROM ({TRIMMED_DOCUMENTS}) WHERE propertyDetails_id IS NOT NULL AND {where}) WHERE rn = 1
+"""
+
+
+UPSERT = f"""
+WITH src AS ({_kept_source(f"search_date = {LOAD_DATE}")})
+SELECT {_STORE_COLUMNS} FROM property_store
+WHERE propertyDetails_id IS NULL OR propertyDetails_id NOT IN (SELECT propertyDetails_id FROM src)
+UNION ALL
+SELECT {_STORE_COLUMNS.replace("propertyDetails_livingArea,",
+                               "TRY_CAST(trunc(propertyDetails_livingArea) AS BIGINT) AS propertyDetails_livingArea,")}
+FROM src
+"""
+
+_EVOLVED = _STORE_COLUMNS + ", propertyDetails_floorLevel, propertyDetails_energy_label"
+_TARGET_EVOLVED = _STORE_COLUMNS.replace(
+    "propertyDetails_livingArea,", "CAST(propertyDetails_livingArea AS DOUBLE) AS propertyDetails_livingArea,") + \
+    ", CAST(NULL AS BIGINT) AS propertyDetails_floorLevel, CAST(NULL AS VARCHAR) AS propertyDetails_energy_label"
+
+
+def _evolving(where: str) -> str:
+    return f"""
+WITH src AS ({_kept_source(where)})
+SELECT {_TARGET_EVOLVED} FROM property_store
+WHERE propertyDetails_id IS NULL OR propertyDetails_id NOT IN (SELECT propertyDetails_id FROM src)
+UNION ALL
+SELECT {_EVOLVED} FROM src
+"""
+
+
+UPSERT_EVOLVING = _evolving("true")
+LOAD_DAY_UPSERT = _evolving(f"search_date = {LOAD_DATE}")
+LOAD_DAY_OVERWRITE = f"SELECT {_EVOLVED} FROM ({TRIMMED_DOCUMENTS}) WHERE search_date = {LOAD_DATE}"
+
+RESUME_PAGE_DOWNLOAD = f"""
+WITH conf AS (SELECT city, radius, min(base_url) AS base_url FROM searches GROUP BY city, radius),
+g AS (SELECT DISTINCT p.search_date, p.city, p.radius, conf.base_url FROM ({PAGE_SCAN}) p
+      JOIN conf ON conf.city = p.city AND conf.radius = p.radius),
+e AS (SELECT g.*, unnest(range(1, coalesce(l.last_page, 1) + 1)) AS page_no
+      FROM g LEFT JOIN ({LAST_PAGE_NUMBER}) l USING (search_date, city, radius))
+SELECT search_date, city, radius, CAST(page_no AS INTEGER) AS page_no,
+       base_url || city || '?pn=' || CAST(page_no AS VARCHAR) || '&r=' || radius || '&map=1' AS url
+FROM e WHERE NOT EXISTS (SELECT 1 FROM ({PAGE_SCAN}) p WHERE p.search_date = e.search_date AND p.city = e.city
+                         AND p.radius = e.radius AND p.page_no = e.page_no)
+"""
+
 BY_QUERY = {
     "page_scan": PAGE_SCAN, "page_links": PAGE_LINKS, "web_page_links": WEB_PAGE_LINKS,
     "listing_ids": LISTING_IDS, "listing_prices": LISTING_PRICES, "pair_ids_prices": PAIR_IDS_PRICES,
@@ -516,5 +614,7 @@ BY_QUERY = {
     "fetch_failure_summary": FETCH_FAILURE_SUMMARY, "run_counts": RUN_COUNTS,
     "page_vs_detail_price_gap": PAGE_VS_DETAIL_PRICE_GAP, "detail_document_scan": DETAIL_DOCUMENT_SCAN,
     "snapshot_as_of": SNAPSHOT_AS_OF, "snapshot_diff": SNAPSHOT_DIFF, "transit_proximity": TRANSIT_PROXIMITY,
-    "commute_buckets": COMMUTE_BUCKETS,
+    "commute_buckets": COMMUTE_BUCKETS, "drop_bulky_columns": DROP_BULKY_COLUMNS, "upsert": UPSERT,
+    "upsert_evolving": UPSERT_EVOLVING, "load_day_upsert": LOAD_DAY_UPSERT, "load_day_overwrite": LOAD_DAY_OVERWRITE,
+    "resume_page_download": RESUME_PAGE_DOWNLOAD,
 }
