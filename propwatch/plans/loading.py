@@ -149,8 +149,10 @@ def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discover
     if not stage_done(spark, f"{load}/done"):
         source, target = spark.read.parquet(f"{load}/flattened"), read_table(spark, tables, "property_store")
         added = mg.new_columns(target, source)
-        order = (dc.key_positions(spark.read.parquet(stage_path), added, body_col="document")
-                 if len(added) > 1 else {})
+        # Stamped documents are re-serialized with sorted keys; the API's own key order
+        # is read from the day's response bodies.
+        bodies = read_table(spark, tables, "detail_responses").where(F.col("run_date") == F.lit(run_date))
+        order = dc.key_positions(bodies, added) if len(added) > 1 else {}
         path = load_source(spark, source, target, load, new_order=order)
         spark.createDataFrame([(path,)], "value string").write.mode("overwrite").parquet(f"{load}/done")
         rd = spark.read.parquet

@@ -499,7 +499,13 @@ _TAGS = (f"CASE WHEN json_type(vb, '{_pd('tags')}') = 'ARRAY' THEN list_transfor
          f"CAST(json_extract(vb, '{_pd('tags')}') AS JSON[]), "
          "lambda x: CASE WHEN json_type(x) = 'VARCHAR' THEN json_extract_string(x, '$') END) END")
 
-TRIMMED_DOCUMENTS = f"""
+def _trimmed(source: str, stamped: bool = False) -> str:
+    """Typed, trimmed fields of the JSON ``body`` of each ``source`` row; with ``stamped``,
+    the four search-context fields come from the row (id, city, radius, run date)."""
+    def ctx(field: str, value: str) -> str:
+        return value if stamped else _json_text("vb", _pd(field))
+
+    return f"""
 SELECT doc_name, search_date,
   {_json_text('vb', _pd('description'))} AS propertyDetails_description,
   {_json_text('vb', '$.propertyDetails."energy.label"')} AS propertyDetails_energy_label,
@@ -510,11 +516,11 @@ SELECT doc_name, search_date,
   {_json_int('vb', _pd('normalizedPrice'))} AS propertyDetails_normalizedPrice,
   {_json_number('vb', _pd('numberOfRooms'))} AS propertyDetails_numberOfRooms,
   {_json_text('vb', _pd('offerType'))} AS propertyDetails_offerType,
-  {_json_text('vb', _pd('propertyId'))} AS propertyDetails_propertyId,
+  {ctx('propertyId', 'id')} AS propertyDetails_propertyId,
   {_json_text('vb', _pd('propertyType'))} AS propertyDetails_propertyType,
-  {_json_text('vb', _pd('searchCity'))} AS propertyDetails_searchCity,
-  {_json_text('vb', _pd('searchDate'))} AS propertyDetails_searchDate,
-  {_json_text('vb', _pd('searchRadius'))} AS propertyDetails_searchRadius,
+  {ctx('searchCity', 'city')} AS propertyDetails_searchCity,
+  {ctx('searchDate', "strftime(search_date, '%y%m%d')")} AS propertyDetails_searchDate,
+  {ctx('searchRadius', 'radius')} AS propertyDetails_searchRadius,
   {_TAGS} AS propertyDetails_tags,
   {_json_int('vb', _pd('yearBuilt'))} AS propertyDetails_yearBuilt,
   {_json_text('vb', _pd('address.locality'))} AS propertyDetails_address_locality,
@@ -523,9 +529,16 @@ SELECT doc_name, search_date,
   {_json_number('vb', _pd('geoCoordinates.latitude'))} AS propertyDetails_geoCoordinates_latitude,
   {_json_number('vb', _pd('geoCoordinates.longitude'))} AS propertyDetails_geoCoordinates_longitude,
   {_json_text('vb', '$.viewData.viewDataWeb.webView.title')} AS viewData_viewDataWeb_webView_title
-FROM (SELECT *, {_VALID_BODY} FROM ({RAW_PUBLISH_RERUN}))
+FROM (SELECT *, {_VALID_BODY} FROM ({source}))
 """
 
+
+TRIMMED_DOCUMENTS = _trimmed(RAW_PUBLISH_RERUN)
+DAY_DOCUMENTS = _trimmed(f"""
+SELECT id || '_' || strftime({RUN_DATE}, '%y%m%d') || '_' || city || '_' || radius || 'km.gz' AS doc_name,
+       {RUN_DATE} AS search_date, id, city, radius, body
+FROM ({ATTACH_DETAILS})""", stamped=True)
+
 DROP_BULKY_COLUMNS = f"SELECT * EXCLUDE (search_date) FROM ({TRIMMED_DOCUMENTS})"
 
 _STORE_COLUMNS = ("propertyDetails_id, propertyDetails_normalizedPrice, propertyDetails_livingArea, "
@@ -538,12 +551,12 @@ _STORE_COLUMNS = ("propertyDetails_id, propertyDetails_normalizedPrice, property
                   "viewData_viewDataWeb_webView_title")
 
 
-def _kept_source(where: str) -> str:
+def _kept_source(where: str, docs: str = TRIMMED_DOCUMENTS) -> str:
     return f"""
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY propertyDetails_id
                                ORDER BY propertyDetails_searchDate DESC NULLS LAST, doc_name DESC) AS rn
-  FROM ({TRIMMED_DOCUMENTS}) WHERE propertyDetails_id IS NOT NULL AND {where}) WHERE rn = 1
+  FROM ({docs}) WHERE propertyDetails_id IS NOT NULL AND {where}) WHERE rn = 1
 """
 
 
@@ -563,9 +576,9 @@ _TARGET_EVOLVED = _STORE_COLUMNS.replace(
     ", CAST(NULL AS BIGINT) AS propertyDetails_floorLevel, CAST(NULL AS VARCHAR) AS propertyDetails_energy_label"
 
 
-def _evolving(where: str) -> str:
+def _evolving(where: str, docs: str = TRIMMED_DOCUMENTS) -> str:
     return f"""
-WITH src AS ({_kept_source(where)})
+WITH src AS ({_kept_source(where, docs)})
 SELECT {_TARGET_EVOLVED} FROM property_store
 WHERE propertyDetails_id IS NULL OR propertyDetails_id NOT IN (SELECT propertyDetails_id FROM src)
 UNION ALL
@@ -575,6 +588,7 @@ SELECT {_EVOLVED} FROM src
 
 UPSERT_EVOLVING = _evolving("true")
 LOAD_DAY_UPSERT = _evolving(f"search_date = {LOAD_DATE}")
+DAILY_REFRESH = _evolving("true", DAY_DOCUMENTS)
 LOAD_DAY_OVERWRITE = f"SELECT {_EVOLVED} FROM ({TRIMMED_DOCUMENTS}) WHERE search_date = {LOAD_DATE}"
 
 RESUME_PAGE_DOWNLOAD = f"""
@@ -616,5 +630,5 @@ BY_QUERY = {
     "snapshot_as_of": SNAPSHOT_AS_OF, "snapshot_diff": SNAPSHOT_DIFF, "transit_proximity": TRANSIT_PROXIMITY,
     "commute_buckets": COMMUTE_BUCKETS, "drop_bulky_columns": DROP_BULKY_COLUMNS, "upsert": UPSERT,
     "upsert_evolving": UPSERT_EVOLVING, "load_day_upsert": LOAD_DAY_UPSERT, "load_day_overwrite": LOAD_DAY_OVERWRITE,
-    "resume_page_download": RESUME_PAGE_DOWNLOAD,
+    "resume_page_download": RESUME_PAGE_DOWNLOAD, "daily_refresh": DAILY_REFRESH, "page_ingest": PAGE_SCAN,
 }
