@@ -499,14 +499,14 @@ _TAGS = (f"CASE WHEN json_type(vb, '{_pd('tags')}') = 'ARRAY' THEN list_transfor
          f"CAST(json_extract(vb, '{_pd('tags')}') AS JSON[]), "
          "lambda x: CASE WHEN json_type(x) = 'VARCHAR' THEN json_extract_string(x, '$') END) END")
 
-def _trimmed(source: str, stamped: bool = False) -> str:
+def _trimmed(source: str, stamped: bool = False, extra: str = "") -> str:
     """Typed, trimmed fields of the JSON ``body`` of each ``source`` row; with ``stamped``,
     the four search-context fields come from the row (id, city, radius, run date)."""
     def ctx(field: str, value: str) -> str:
         return value if stamped else _json_text("vb", _pd(field))
 
     return f"""
-SELECT doc_name, search_date,
+SELECT doc_name, search_date, {extra}
   {_json_text('vb', _pd('description'))} AS propertyDetails_description,
   {_json_text('vb', '$.propertyDetails."energy.label"')} AS propertyDetails_energy_label,
   {_json_int('vb', _pd('floorLevel'))} AS propertyDetails_floorLevel,
@@ -603,6 +603,122 @@ FROM e WHERE NOT EXISTS (SELECT 1 FROM ({PAGE_SCAN}) p WHERE p.search_date = e.s
                          AND p.radius = e.radius AND p.page_no = e.page_no)
 """
 
+LISTING_PRICES_LEGACY = f"""
+SELECT file_path, pos, heading,
+       regexp_replace(CASE WHEN e > b THEN substring(heading, b + 1, e - b) ELSE '' END, '[^0-9]', '', 'g') AS price_legacy,
+       price,
+       regexp_replace(CASE WHEN e > b THEN substring(heading, b + 1, e - b) ELSE '' END, '[^0-9]', '', 'g') = price AS agree
+FROM (SELECT *, CASE WHEN strpos(heading, 'CHF') > 0 THEN strpos(heading, 'CHF') + 3 ELSE 3 END AS b,
+             CASE WHEN strpos(heading, '.' || chr(226) || chr(128) || chr(148)) > 0
+                  THEN strpos(heading, '.' || chr(226) || chr(128) || chr(148)) - 1 ELSE length(heading) - 1 END AS e
+      FROM ({LISTING_PRICES}))
+"""
+
+
+def _struct_list(path: str, fields: list[tuple[str, str]]) -> str:
+    """A JSON list of objects as a list of structs with strictly typed fields."""
+    readers = {"int": _json_int, "text": _json_text}
+    members = ", ".join(f"{name} := {readers[kind]('x', '$.' + name)}" for name, kind in fields)
+    return (f"CASE WHEN json_type(vb, '{path}') = 'ARRAY' THEN list_transform("
+            f"CAST(json_extract(vb, '{path}') AS JSON[]), lambda x: struct_pack({members})) END")
+
+
+_IMAGES = _struct_list(_pd("images"), [("height", "int"), ("url", "text"), ("width", "int")])
+_PDFS = _struct_list(_pd("pdfs"), [("url", "text")])
+_STOPS = _struct_list(_TRANSIT_PATH, [("minutes", "int"), ("name", "text"), ("transportType", "text")])
+
+FLATTEN_STRUCTS = f"""
+SELECT doc_name, propertyDetails_description, propertyDetails_energy_label, propertyDetails_floorLevel,
+       propertyDetails_id, images AS propertyDetails_images, propertyDetails_lastUpdated, propertyDetails_livingArea,
+       propertyDetails_normalizedPrice, propertyDetails_numberOfRooms, propertyDetails_offerType,
+       pdfs AS propertyDetails_pdfs, propertyDetails_propertyId, propertyDetails_propertyType,
+       propertyDetails_searchCity, propertyDetails_searchDate, propertyDetails_searchRadius, propertyDetails_tags,
+       propertyDetails_yearBuilt, propertyDetails_address_locality, propertyDetails_address_postalCode,
+       propertyDetails_address_street, propertyDetails_geoCoordinates_latitude,
+       propertyDetails_geoCoordinates_longitude,
+       stops AS propertyDetails_commuteTimes_defaultPois_transportations,
+       structured AS viewData_viewDataWeb_webView_structuredData, viewData_viewDataWeb_webView_title
+FROM ({_trimmed(RAW_PUBLISH_RERUN, extra=(
+    f"{_IMAGES} AS images, {_PDFS} AS pdfs, {_STOPS} AS stops, "
+    f"{_json_text('vb', '$.viewData.viewDataWeb.webView.structuredData')} AS structured,"))})
+"""
+
+FLATTEN_EXPLODE = f"""
+SELECT doc_name, propertyDetails_id, CAST(pos AS INTEGER) AS pos, s.minutes AS transit_minutes,
+       s.name AS transit_name, s.transportType AS transit_type
+FROM (SELECT doc_name, propertyDetails_id, unnest(range(len(l))) AS pos, unnest(l) AS s
+      FROM (SELECT *, propertyDetails_commuteTimes_defaultPois_transportations AS l FROM ({FLATTEN_STRUCTS}))
+      WHERE len(l) > 0)
+UNION ALL
+SELECT doc_name, propertyDetails_id, NULL, NULL, NULL, NULL FROM ({FLATTEN_STRUCTS})
+WHERE coalesce(len(propertyDetails_commuteTimes_defaultPois_transportations), 0) = 0
+"""
+
+RELISTING_GROUPS = f"""
+WITH RECURSIVE m AS (
+  SELECT DISTINCT propertyDetails_id AS id, img.url AS url
+  FROM (SELECT propertyDetails_id, unnest(propertyDetails_images) AS img FROM ({FLATTEN_STRUCTS})
+        WHERE propertyDetails_id IS NOT NULL)
+  WHERE img.url IS NOT NULL),
+e AS (SELECT DISTINCT a.id AS a, b.id AS b FROM m a JOIN m b ON a.url = b.url),
+reach(id, other) AS (SELECT a, b FROM e UNION SELECT reach.id, e.b FROM reach JOIN e ON e.a = reach.other),
+g AS (SELECT id, min(other) AS group_id FROM reach GROUP BY id),
+sz AS (SELECT group_id, count(*) AS group_size FROM g GROUP BY group_id)
+SELECT g.id AS propertyDetails_id, g.group_id, sz.group_size FROM g JOIN sz USING (group_id) WHERE group_size >= 2
+"""
+
+def _stamped(body: str, listing_id: str, city: str, radius: str) -> str:
+    patch = (f"json_object('propertyDetails', json_object('propertyId', {listing_id}, 'searchCity', {city}, "
+             f"'searchRadius', {radius}, 'searchDate', strftime({RUN_DATE}, '%y%m%d')))")
+    return f"CAST(json_merge_patch({body}, {patch}) AS VARCHAR)"
+
+
+STAMP_SEARCH_CONTEXT = f"""
+SELECT id, city AS search_city, radius AS search_radius, strftime({RUN_DATE}, '%y%m%d') AS search_date_text,
+       {_stamped('body', 'id', 'city', 'radius')} AS document
+FROM ({ATTACH_DETAILS})
+"""
+
+LAND_DETAIL_DOCUMENTS = f"""
+SELECT id || '_' || strftime({RUN_DATE}, '%y%m%d') || '_' || city || '_' || radius || 'km.gz' AS doc_name,
+       {RUN_DATE} AS search_date, id, city, radius,
+       {_json_int('vb', _pd('normalizedPrice'))} AS normalized_price,
+       {_stamped('body', 'id', 'city', 'radius')} AS document
+FROM (SELECT *, {_VALID_BODY} FROM ({ATTACH_DETAILS}))
+"""
+
+RAW_PUBLISH = f"""
+WITH new AS (SELECT doc_name, search_date, document FROM ({LAND_DETAIL_DOCUMENTS}))
+SELECT doc_name, search_date, body AS document FROM ({RAW_PUBLISH_RERUN})
+WHERE doc_name NOT IN (SELECT doc_name FROM new)
+UNION ALL SELECT * FROM new
+"""
+
+SCHEMA_DRIFT_REPORT = f"""
+WITH RECURSIVE docs AS (
+  SELECT DISTINCT doc_name || '|' || CAST(uploaded_at AS VARCHAR) AS doc_key, search_date, CAST(vb AS JSON) AS v
+  FROM (SELECT *, {_VALID_BODY} FROM raw_documents) WHERE {_IS_OBJECT}),
+walk(doc_key, search_date, path, v) AS (
+  SELECT doc_key, search_date, '', v FROM docs
+  UNION ALL
+  SELECT doc_key, search_date,
+         CASE WHEN json_type(w.v) = 'OBJECT' THEN w.path || '/' || c.k ELSE w.path || '/[]' END,
+         c.cv
+  FROM walk w, LATERAL (
+    SELECT k, json_extract(w.v, '$."' || k || '"') AS cv FROM (SELECT unnest(json_keys(w.v)) AS k)
+    WHERE json_type(w.v) = 'OBJECT'
+    UNION ALL
+    SELECT NULL, x FROM (SELECT unnest(CAST(w.v AS JSON[])) AS x) WHERE json_type(w.v) = 'ARRAY') c),
+kinds AS (
+  SELECT DISTINCT doc_key, search_date, substring(path, 2) AS path,
+         CASE json_type(v) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+              WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'BIGINT' THEN 'integer'
+              WHEN 'UBIGINT' THEN 'integer' ELSE 'number' END AS kind
+  FROM walk WHERE path <> '')
+SELECT path, kind, count(*) AS n_docs, min(search_date) AS first_date, max(search_date) AS last_date
+FROM kinds GROUP BY path, kind
+"""
+
 BY_QUERY = {
     "page_scan": PAGE_SCAN, "page_links": PAGE_LINKS, "web_page_links": WEB_PAGE_LINKS,
     "listing_ids": LISTING_IDS, "listing_prices": LISTING_PRICES, "pair_ids_prices": PAIR_IDS_PRICES,
@@ -631,4 +747,10 @@ BY_QUERY = {
     "commute_buckets": COMMUTE_BUCKETS, "drop_bulky_columns": DROP_BULKY_COLUMNS, "upsert": UPSERT,
     "upsert_evolving": UPSERT_EVOLVING, "load_day_upsert": LOAD_DAY_UPSERT, "load_day_overwrite": LOAD_DAY_OVERWRITE,
     "resume_page_download": RESUME_PAGE_DOWNLOAD, "daily_refresh": DAILY_REFRESH, "page_ingest": PAGE_SCAN,
+    "listing_prices_legacy": LISTING_PRICES_LEGACY, "flatten_structs": FLATTEN_STRUCTS,
+    "flatten_explode": FLATTEN_EXPLODE, "relisting_groups": RELISTING_GROUPS,
+    "stamp_search_context": STAMP_SEARCH_CONTEXT, "land_detail_documents": LAND_DETAIL_DOCUMENTS,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT,
+    "raw_publish": RAW_PUBLISH, "raw_document_export": f"SELECT doc_name, search_date, body AS document "
+                                                      f"FROM ({RAW_PUBLISH_RERUN})",
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 
@@ -21,6 +22,13 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
+    if isinstance(v, str) and v.startswith("{") and v.endswith("}"):
+        try:
+            return ("json", norm(json.loads(v)))
+        except ValueError:
+            return v
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(recursive=True))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -28,9 +36,7 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return norm(v.asDict(recursive=True))
+        return ("obj",) + tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
