@@ -101,6 +101,8 @@ def load_source(spark: SparkSession, source: DataFrame, target: DataFrame, out:
 def load_day_upsert(spark: SparkSession, tables: str, run_date: dt.date = LOAD_DATE,
                     out: str | None = None) -> DataFrame:
     out = out_dir(spark, "load_day_upsert", out)
+    raw = read_table(spark, tables, "raw_documents").where(F.col("search_date") == F.lit(run_date))
+    log.info("rows read for %s: %d", run_date, raw.count())
     source = day_source(spark, tables, run_date)
     write_counted(source, f"{out}/flattened", "rows_flattened")
     source, target = spark.read.parquet(f"{out}/flattened"), read_table(spark, tables, "property_store")

@@ -7,6 +7,8 @@ production the same functions take the landing folders and run continuously.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +40,17 @@ def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def page_changes_sink(spark: SparkSession, store: DataFrame | None, out: str):
+def page_changes_sink(spark: SparkSession, store: DataFrame | None, out: str,
+                      lateness: dt.timedelta = dt.timedelta(days=2)):
     """foreachBatch sink: merge landed pages into the page table (latest landing per
-    file), then recompute the change set of every search date the batch touched."""
+    file), then recompute the change set of every search date the batch touched.
+
+    A date is complete once pages have landed ``lateness`` past the end of that day;
+    its change set is then (re)written to ``final``.  A page landing even later for
+    a final date rewrites that date's final change set.
+    """
     pages_path, changes_path, touched_path = f"{out}/pages", f"{out}/changes", f"{out}/touched"
+    final_path, progress_path = f"{out}/final", f"{out}/progress"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         landed = pg.page_scan(batch)
@@ -57,6 +66,24 @@ def page_changes_sink(spark: SparkSession, store: DataFrame | None, out: str):
         (spark.createDataFrame([(d,) for d in dates], "search_date date").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(touched_path))
+        seen = batch.agg(F.max("landed_at").alias("m")).withColumn("batch_id", F.lit(batch_id))
+        (seen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(progress_path))
+        landed_up_to = spark.read.parquet(progress_path).agg(F.max("m")).first()[0]
+        if landed_up_to is None:
+            return
+        horizon = (landed_up_to - lateness).date() - dt.timedelta(days=1)
+        current = current_page_changes(spark, out).where(F.col("search_date") <= F.lit(horizon))
+        emitted = (spark.read.parquet(final_path).select("search_date").distinct()
+                   if path_exists(spark, final_path) else None)
+        due = current.select("search_date").distinct()
+        if emitted is not None:
+            due = due.join(emitted, "search_date", "left_anti")
+        due_dates = set(touched_values(due, "search_date")) | {d for d in dates if d <= horizon}
+        if due_dates:
+            (current.where(F.col("search_date").isin(list(due_dates))).checkpoint()
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("search_date")
+             .parquet(final_path))
 
     return sink
 

@@ -1,5 +1,6 @@
 """Streams fed in several micro-batches, with a restart, end where the batch jobs end."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ def test_page_changes_over_batches_and_restart(spark, scratch):
     want = st._changes_with_date(discovery.pg.scraped_from_pages(discovery.pg.page_scan(pages)), store)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(f"{out}/touched").select("batch_id").distinct().count() == 4
+    last = pages.agg(F.max("landed_at")).first()[0]
+    horizon = (last - dt.timedelta(days=2)).date() - dt.timedelta(days=1)
+    final = spark.read.parquet(f"{out}/final").select(*want.columns)
+    done = want.where(F.col("search_date") <= F.lit(horizon))
+    assert done.count() > 0
+    assert final.exceptAll(done).count() == 0 and done.exceptAll(final).count() == 0
 
 
 def test_response_outcomes_over_batches(spark, scratch):
