@@ -53,6 +53,19 @@ def price_change_events(scraped: DataFrame) -> DataFrame:
             .select("id", "search_date", "previous_date", "old_price", F.col("price").alias("new_price")))
 
 
+def listing_price_history(scraped: DataFrame) -> DataFrame:
+    """Per id, the spells of constant page price over its crawl days (gaps between days
+    allowed): spell number, price, first and last day, days seen and the last day's city."""
+    w = Window.partitionBy("id").orderBy("search_date")
+    rows = priced(scraped).select("id", "search_date", "price", "city")
+    starts = rows.withColumn("__new", F.when(F.lag("price").over(w).eqNullSafe(F.col("price")), 0).otherwise(1))
+    spells = starts.withColumn("spell", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return (spells.groupBy("id", "spell")
+            .agg(F.first("price").alias("price"), F.min("search_date").alias("first_date"),
+                 F.max("search_date").alias("last_date"), F.count(F.lit(1)).cast("int").alias("n_days"),
+                 F.max_by("city", "search_date").alias("city")))
+
+
 def price_drop_alerts(scraped: DataFrame, min_drop: float = 0.05) -> DataFrame:
     """Listings whose price fell by at least ``min_drop`` between first and latest crawl day."""
     g = priced(scraped).groupBy("id").agg(

@@ -29,13 +29,18 @@ def source_order() -> list[Column]:
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def split_source(source: DataFrame, key: str = KEY,
-                 order: Sequence[Column] | None = None) -> tuple[DataFrame, DataFrame]:
+def split_source(source: DataFrame, key: str = KEY, order: Sequence[Column] | None = None,
+                 materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(kept, rejected): one source row per non-NULL key, the first in ``order``;
-    rows with a NULL key are rejected."""
+    rows with a NULL key are rejected.
+
+    With ``materialize`` the kept rows are checkpointed (written once to the shared
+    checkpoint folder), so a merge that reads them twice does not recompute the
+    source's lineage.
+    """
     rejected = source.where(F.col(key).isNull())
     kept = latest_per_key(source.where(F.col(key).isNotNull()), [key], order or source_order())
-    return kept, rejected
+    return (kept.checkpoint() if materialize else kept), rejected
 
 
 def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
@@ -61,7 +66,7 @@ def _replace_matches(target: DataFrame, kept: DataFrame, key: str) -> DataFrame:
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str = KEY,
-           order: Sequence[Column] | None = None) -> DataFrame:
+           order: Sequence[Column] | None = None, materialize: bool = True) -> DataFrame:
     """Fixed-schema merge: the output has exactly the target's columns and types.
 
     Source columns the target lacks are ignored; a target column missing from the
@@ -71,7 +76,7 @@ def upsert(target: DataFrame, source: DataFrame, key: str = KEY,
     missing = [f.name for f in target.schema.fields if f.name not in source.columns]
     if missing:
         raise ValueError(f"source lacks target columns {missing}; use upsert_evolving to let them through")
-    kept, _ = split_source(source, key, order)
+    kept, _ = split_source(source, key, order, materialize)
     aligned = kept.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name)
                             for f in target.schema.fields])
     return _replace_matches(target, kept, key).unionByName(aligned)
@@ -107,10 +112,11 @@ def _aligned(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
 
 
 def upsert_evolving(target: DataFrame, source: DataFrame, key: str = KEY,
-                    order: Sequence[Column] | None = None, new_order: dict[str, float] | None = None) -> DataFrame:
+                    order: Sequence[Column] | None = None, new_order: dict[str, float] | None = None,
+                    materialize: bool = True) -> DataFrame:
     """Merge that widens the schema: new source columns are appended, mixed number
     types become double, a column one side lacks is NULL in that side's rows."""
-    kept, _ = split_source(source, key, order)
+    kept, _ = split_source(source, key, order, materialize)
     cols = evolved_columns(target.schema, source.schema, new_order=new_order)
     return _aligned(_replace_matches(target, kept, key), cols).unionByName(_aligned(kept, cols))
 

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from propwatch.functions import json as js
 from propwatch.functions import text as tx
@@ -45,11 +46,12 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
 def accepted_bodies(outcomes: DataFrame) -> DataFrame:
     """Validate bodies: 'fetch_failed', 'unparsable' (not exactly one JSON object) or
     'no_property_details' (absent, NULL or not an object); accepted when no reason."""
-    v = js.parse_object(F.col("body"))
+    v = F.col("__v")
     reason = (F.when(F.col("outcome") == "failed", "fetch_failed")
               .when(v.isNull(), "unparsable")
               .when(~js.is_object(v, "$.propertyDetails"), "no_property_details"))
-    return (outcomes.withColumn("reason", reason)
+    parsed = outcomes.withColumn("__v", F.when(F.col("outcome") != "failed", js.parse_object(F.col("body"))))
+    return (parsed.withColumn("reason", reason)
             .select("id", "run_date", "outcome", F.col("reason").isNull().alias("accepted"),
                     "reason", "body"))
 
@@ -63,9 +65,12 @@ def attach_details(changes: DataFrame, accepted: DataFrame, run_date: dt.date) -
 
 
 def stamp_document(body: Column, listing_id: Column, city: Column, radius: Column,
-                   date_text: Column) -> Column:
-    """The body as JSON text with the four search-context fields set in propertyDetails."""
-    v = F.try_parse_json(body)
+                   date_text: Column, parsed: Column | None = None) -> Column:
+    """The body as JSON text with the four search-context fields set in propertyDetails.
+
+    ``parsed`` may pass the body already parsed as a VARIANT.
+    """
+    v = F.try_parse_json(body) if parsed is None else parsed
     doc = F.try_variant_get(v, "$", "map<string,variant>")
     details = F.try_variant_get(v, "$.propertyDetails", "map<string,variant>")
     stamps = F.create_map(
@@ -91,13 +96,13 @@ def stamp_search_context(attached: DataFrame, run_date: dt.date) -> DataFrame:
 def detail_documents(attached: DataFrame, run_date: dt.date) -> DataFrame:
     """Named raw-zone documents for attached rows: ``{id}_{yyMMdd}_{city}_{radius}km.gz``."""
     d = F.lit(run_date).cast("date")
-    price = js.typed_value(F.try_parse_json(F.col("body")), js.DOCUMENT_SCHEMA["propertyDetails"].dataType
-                           ["normalizedPrice"].dataType, "$.propertyDetails.normalizedPrice")
-    return attached.select(
+    v = F.col("__v")
+    price = js.typed_value(v, T.LongType(), "$.propertyDetails.normalizedPrice")
+    return attached.withColumn("__v", F.try_parse_json(F.col("body"))).select(
         tx.detail_file_name(F.col("id"), d, F.col("city"), F.col("radius")).alias("doc_name"),
         d.alias("search_date"), "id", "city", "radius", price.alias("normalized_price"),
         stamp_document(F.col("body"), F.col("id"), F.col("city"), F.col("radius"),
-                       tx.date_stamp(d)).alias("document"))
+                       tx.date_stamp(d), parsed=v).alias("document"))
 
 
 def fetch_failure_summary(outcomes: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -128,8 +133,7 @@ def retry_queue(changes: DataFrame, attached: DataFrame, accepted: DataFrame,
 def page_vs_detail_price_gap(attached: DataFrame) -> DataFrame:
     """Attached listings whose page price and API price differ (NULLs compare equal)."""
     page = F.when(F.col("last_normalized_price") != "", F.col("last_normalized_price").try_cast("bigint"))
-    api = js.typed_value(F.try_parse_json(F.col("body")), js.DOCUMENT_SCHEMA["propertyDetails"].dataType
-                         ["normalizedPrice"].dataType, "$.propertyDetails.normalizedPrice")
+    api = js.typed_value(F.try_parse_json(F.col("body")), T.LongType(), "$.propertyDetails.normalizedPrice")
     return (attached.select("id", "city", page.alias("page_price"), api.alias("api_price"))
             .where(~F.col("page_price").eqNullSafe(F.col("api_price")))
             .withColumn("gap", F.col("api_price") - F.col("page_price")))

@@ -81,6 +81,10 @@ def price_change_events(spark: SparkSession, tables: str) -> DataFrame:
     return hs.price_change_events(all_scraped(spark, tables))
 
 
+def listing_price_history(spark: SparkSession, tables: str) -> DataFrame:
+    return hs.listing_price_history(all_scraped(spark, tables))
+
+
 def price_drop_alerts(spark: SparkSession, tables: str, min_drop: float = 0.05) -> DataFrame:
     return hs.price_drop_alerts(all_scraped(spark, tables), min_drop)
 

@@ -91,7 +91,9 @@ def load_source(spark: SparkSession, source: DataFrame, target: DataFrame, out:
     the version folder."""
     _, rejected = mg.split_source(source)
     write_counted(rejected, f"{out}/rejected_source", "rejected_source_rows")
-    merged = mg.upsert_evolving(target, source, new_order=new_order) if evolve else mg.upsert(target, source)
+    # The source was written by the caller, so reading it twice is a cheap scan.
+    merged = (mg.upsert_evolving(target, source, new_order=new_order, materialize=False) if evolve
+              else mg.upsert(target, source, materialize=False))
     path = zones.write_version(merged, f"{out}/table")
     zones.register_table(spark, DATABASE, TABLE, path)
     log.info("merged table at %s", path)

@@ -719,6 +719,18 @@ SELECT path, kind, count(*) AS n_docs, min(search_date) AS first_date, max(searc
 FROM kinds GROUP BY path, kind
 """
 
+LISTING_PRICE_HISTORY = f"""
+WITH p AS (SELECT id, search_date, CAST(last_normalized_price AS BIGINT) AS price, city
+           FROM ({SCRAPED_LISTINGS}) WHERE last_normalized_price <> ''),
+f AS (SELECT *, CASE WHEN lag(price) OVER (PARTITION BY id ORDER BY search_date) IS NOT DISTINCT FROM price
+                     THEN 0 ELSE 1 END AS new FROM p),
+s AS (SELECT *, CAST(sum(new) OVER (PARTITION BY id ORDER BY search_date
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS spell FROM f)
+SELECT id, spell, any_value(price) AS price, min(search_date) AS first_date, max(search_date) AS last_date,
+       CAST(count(*) AS INTEGER) AS n_days, arg_max(city, search_date) AS city
+FROM s GROUP BY id, spell
+"""
+
 BY_QUERY = {
     "page_scan": PAGE_SCAN, "page_links": PAGE_LINKS, "web_page_links": WEB_PAGE_LINKS,
     "listing_ids": LISTING_IDS, "listing_prices": LISTING_PRICES, "pair_ids_prices": PAIR_IDS_PRICES,
@@ -750,7 +762,7 @@ BY_QUERY = {
     "listing_prices_legacy": LISTING_PRICES_LEGACY, "flatten_structs": FLATTEN_STRUCTS,
     "flatten_explode": FLATTEN_EXPLODE, "relisting_groups": RELISTING_GROUPS,
     "stamp_search_context": STAMP_SEARCH_CONTEXT, "land_detail_documents": LAND_DETAIL_DOCUMENTS,
-    "schema_drift_report": SCHEMA_DRIFT_REPORT,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT, "listing_price_history": LISTING_PRICE_HISTORY,
     "raw_publish": RAW_PUBLISH, "raw_document_export": f"SELECT doc_name, search_date, body AS document "
                                                       f"FROM ({RAW_PUBLISH_RERUN})",
 }

@@ -106,3 +106,16 @@ def test_exact_median_with_a_hot_group_and_ties(spark):
         if p is not None:
             want.setdefault(c, []).append(p)
     assert got == {c: float(statistics.median(v)) for c, v in want.items()}
+
+
+def test_price_history_spells(spark):
+    import datetime as dt
+    from propwatch.operators import history
+
+    d = [dt.date(2026, 4, 10 + i) for i in range(5)]
+    rows = [("1", d[0], "100", "a"), ("1", d[1], "100", "a"), ("1", d[3], "90", "b"), ("1", d[4], "100", "b"),
+            ("2", d[0], "", "a"), ("2", d[2], "50", "a")]
+    df = spark.createDataFrame(rows, "id string, search_date date, last_normalized_price string, city string")
+    got = sorted(tuple(r) for r in history.listing_price_history(df).collect())
+    assert got == [("1", 1, 100, d[0], d[1], 2, "a"), ("1", 2, 90, d[3], d[3], 1, "b"),
+                   ("1", 3, 100, d[4], d[4], 1, "b"), ("2", 1, 50, d[2], d[2], 1, "a")]
