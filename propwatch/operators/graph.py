@@ -9,7 +9,7 @@ every round to cut the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -22,7 +22,12 @@ def star_edges(memberships: DataFrame, node: str, via: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label the smallest node of its component, for nodes with an edge."""
+    """(node, label) with label the smallest node of its component, for nodes with an edge.
+
+    The edge list is checkpointed first: every round reads it, and its lineage
+    (document parsing) must not be recomputed per round.
+    """
+    edges = edges.checkpoint()
     labels = (edges.groupBy("src").agg(F.min("dst").alias("m"))
               .select(F.col("src").alias("node"), F.least("m", "src").alias("label"))).checkpoint()
     for _ in range(max_rounds):
@@ -32,11 +37,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                   .groupBy("node").agg(F.min("label").alias("label")))
         parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (spread.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        # Count changed labels while the checkpoint job runs, instead of a second job.
+        obs = Observation("changed_labels")
+        compared = (jumped.join(labels.withColumnRenamed("label", "__old"), "node", "left")
+                    .observe(obs, F.count_if(F.col("__old").isNull() | (F.col("label") != F.col("__old")))
+                             .alias("n")))
+        labels = compared.select("node", "label").checkpoint()
+        if int(obs.get.get("n", 0)) == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
