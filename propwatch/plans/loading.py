@@ -141,7 +141,8 @@ def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discover
     raw_path, stage_path = f"{out}/raw", f"{out}/staging"
     if not stage_done(spark, f"{land}/rejected_responses"):
         changes = spark.read.parquet(f"{detect}/changes")
-        checked = details.outcomes_checked(spark, tables)
+        write_counted(details.outcomes_checked(spark, tables), f"{land}/checked", "checked_responses")
+        checked = spark.read.parquet(f"{land}/checked")
         attached = details.rs.attach_details(changes, checked, run_date)
         details.land_documents(spark, details.rs.detail_documents(attached, run_date), checked, run_date,
                                raw_path, stage_path, land)
@@ -162,7 +163,7 @@ def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discover
         rd = spark.read.parquet
         counts = details.counts_by_stage(
             rd(f"{detect}/pages"), rd(f"{detect}/rejected_pages"), rd(f"{detect}/listings"), rd(f"{detect}/changes"),
-            details.outcomes_checked(spark, tables).where(F.col("run_date") == F.lit(run_date)),
+            rd(f"{land}/checked").where(F.col("run_date") == F.lit(run_date)),
             rd(f"{land}/documents"))
         write_counted(counts, f"{out}/run_counts", "run_counts")
     current = spark.read.parquet(f"{load}/done").first()[0]
