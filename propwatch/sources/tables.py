@@ -19,15 +19,26 @@ def table_path(folder: str, name: str) -> str:
 TEXT_TABLES = ("result_pages", "raw_documents", "detail_responses", "pages")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's parallelism.
-
-    A file with one large row group is read by one task; text-heavy per-row work
-    then runs serially.  Large inputs already have many partitions and pass through
-    unchanged, so this adds no shuffle at scale.
+def input_bytes(df: DataFrame) -> int:
+    """Total length of the files a scan reads (call only when they are few)."""
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = sc._jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def spread(df: DataFrame, max_bytes: int = 4 << 30) -> DataFrame:
+    """Spread a small scan that yields fewer partitions than the session's parallelism.
+
+    A file with one large row group is read by one task, and text-heavy per-row work
+    then runs serially.  Only inputs of at most ``max_bytes`` are redistributed (a
+    cheap shuffle); large inputs pass through unchanged, so no big shuffle is added.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < target and input_bytes(df) <= max_bytes:
         return df.repartition(target)
     return df
 
