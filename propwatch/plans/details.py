@@ -124,12 +124,19 @@ def land_documents(spark: SparkSession, docs: DataFrame, checked: DataFrame, run
     return written
 
 
+def checked_once(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """The checked fetch outcomes, written once under ``out`` and read back, so that
+    attaching, quarantining and counting do not parse the bodies again."""
+    write_counted(outcomes_checked(spark, tables), f"{out}/checked", "checked_responses")
+    return spark.read.parquet(f"{out}/checked")
+
+
 def land_detail_documents(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE,
                           out: str | None = None) -> DataFrame:
     out = out_dir(spark, "land_detail_documents", out)
-    docs = day_documents(spark, tables, run_date)
-    return land_documents(spark, docs, outcomes_checked(spark, tables), run_date,
-                          f"{out}/raw", f"{out}/staging", out)
+    checked = checked_once(spark, tables, out)
+    docs = rs.detail_documents(rs.attach_details(change_set(spark, tables, run_date), checked, run_date), run_date)
+    return land_documents(spark, docs, checked, run_date, f"{out}/raw", f"{out}/staging", out)
 
 
 def zone_from_uploads(raw: DataFrame) -> DataFrame:
@@ -153,8 +160,9 @@ def raw_publish(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE,
     out = out_dir(spark, "raw_publish", out)
     raw_path = f"{out}/raw"
     zones.write_zone(zone_from_uploads(read_table(spark, tables, "raw_documents")), raw_path)
-    land_documents(spark, day_documents(spark, tables, run_date), outcomes_checked(spark, tables), run_date,
-                   raw_path, f"{out}/staging", out)
+    checked = checked_once(spark, tables, out)
+    docs = rs.detail_documents(rs.attach_details(change_set(spark, tables, run_date), checked, run_date), run_date)
+    land_documents(spark, docs, checked, run_date, raw_path, f"{out}/staging", out)
     return spark.read.parquet(raw_path).select("doc_name", "search_date", "document")
 
 

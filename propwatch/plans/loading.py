@@ -141,8 +141,7 @@ def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discover
     raw_path, stage_path = f"{out}/raw", f"{out}/staging"
     if not stage_done(spark, f"{land}/rejected_responses"):
         changes = spark.read.parquet(f"{detect}/changes")
-        write_counted(details.outcomes_checked(spark, tables), f"{land}/checked", "checked_responses")
-        checked = spark.read.parquet(f"{land}/checked")
+        checked = details.checked_once(spark, tables, land)
         attached = details.rs.attach_details(changes, checked, run_date)
         details.land_documents(spark, details.rs.detail_documents(attached, run_date), checked, run_date,
                                raw_path, stage_path, land)

@@ -88,6 +88,7 @@ def test_flatten_structs_matches_plain_python(spark, folder):
 
 
 def test_strict_kinds(spark):
+    # A made-up document with values of the wrong JSON kind.
     body = json.dumps({"propertyDetails": {"id": 1.5, "livingArea": "120", "numberOfRooms": 4,
                                            "normalizedPrice": True, "propertyId": 77, "tags": ["a", 3, None],
                                            "energy.label": "B"}})
@@ -112,6 +113,7 @@ def test_explode_keeps_documents_without_stops(spark):
 
 def test_schema_drift_kinds(spark):
     import datetime as dt
+    # Made-up uploads, one of them not JSON.
     rows = [("a", dt.date(2026, 4, 1), json.dumps({"p": {"n": 1, "f": 1.5, "e": 1e3, "s": "x", "b": True,
                                                          "z": None, "l": [{"k": 1}], "energy.label": "A"}}),
              dt.datetime(2026, 4, 1)),

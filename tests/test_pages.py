@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from propwatch.functions import text as tx
 from propwatch.operators import pages as pg
 
+# A made-up result page for the test.
 SAMPLE = """<html><body>
 <a href="/en/about">About</a><h3>Search results</h3>
 <a href="/en/d/flat-buy-zug/7000001?s=2"><h3><span>4.5 rooms, 120 m²</span>, CHF 1,250,000.—</h3></a>
@@ -31,6 +32,7 @@ def test_sample_page(spark):
 
 
 def test_irregular_links(spark):
+    # Made-up irregular markup for the test.
     html = ("<!-- <a href='/en/d/x/1'> --><script>var a='<a href=\"/en/d/y/2\">'</script>"
             "<A\nHREF = '/en/d/4-rooms/7000003'>x</A><a href=/en/download>d</a><a name=x>no href</a>"
             "<a data-href='/en/d/z/5' href=\"/en/d/q/7000004\">y</a><style>a{}</style>")

@@ -3,12 +3,12 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from propwatch.operators import responses as rs
 
 D = dt.date(2026, 4, 14)
 T0 = dt.datetime(2026, 4, 14, 8)
+# A made-up detail body for the test.
 GOOD = json.dumps({"propertyDetails": {"id": 1, "normalizedPrice": 5, "searchCity": "old", "x": None,
                                        "description": "Zürich – 4½ Zimmer"}, "viewData": None})
 
@@ -32,6 +32,7 @@ def test_outcome_rules(spark):
 
 
 def test_body_reasons(spark):
+    # Deliberately broken bodies, made up for the test.
     bodies = [("ok", GOOD), ("trunc", GOOD[:40]), ("html", "<html>503</html>"), ("null", None),
               ("nopd", '{"viewData": {}}'), ("pdnull", '{"propertyDetails": null}'),
               ("pdstr", '{"propertyDetails": "{\\"id\\": 1}"}'), ("array", "[1, 2]"), ("tail", GOOD + " x")]
