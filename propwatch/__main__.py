@@ -30,6 +30,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     p = argparse.ArgumentParser(prog="propwatch", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
     p.add_argument("job", nargs="?")
     p.add_argument("--tables", help="folder holding the crawl's Parquet tables")

@@ -59,11 +59,13 @@ def fingerprint(listing_id: Column, price_text: Column) -> Column:
 
 
 def page_file_name(search_date: Column, city: Column, radius: Column, page_no: Column) -> Column:
+    """The landed page file name for a search date, city, radius and page number."""
     return F.format_string("%s_real_estate_data_%s_%s_km_part_%d.html",
                            date_stamp(search_date), city, radius, page_no)
 
 
 def detail_file_name(listing_id: Column, search_date: Column, city: Column, radius: Column) -> Column:
+    """The raw-zone document name for a listing id, search date, city and radius."""
     return F.format_string("%s_%s_%s_%skm.gz", listing_id, date_stamp(search_date), city, radius)
 
 

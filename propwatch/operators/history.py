@@ -39,6 +39,7 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def priced(scraped: DataFrame) -> DataFrame:
+    """Scraped rows with a non-empty price, with the price as an integer."""
     return (scraped.where(F.col("last_normalized_price") != "")
             .withColumn("price", F.col("last_normalized_price").try_cast("bigint")))
 

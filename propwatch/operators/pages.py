@@ -147,6 +147,7 @@ def last_page_number(pages: DataFrame) -> DataFrame:
 
 
 def page_url(base_url, city, radius, page_no):
+    """The result-page address of one page of a search."""
     return F.concat(base_url, city, F.lit("?pn="), page_no.cast("string"), F.lit("&r="), radius,
                     F.lit("&map=1"))
 

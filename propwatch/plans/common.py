@@ -13,6 +13,7 @@ log = logging.getLogger("propwatch")
 
 
 def out_dir(spark: SparkSession, job: str, out: str | None) -> str:
+    """``out`` when given, else a fresh run folder for ``job`` under the shared folder."""
     return out.rstrip("/") if out else run_dir(spark, job)
 
 

@@ -21,10 +21,12 @@ STAGE_DATE = dt.date(2026, 4, 12)
 
 
 def response_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per requested listing and run: ok, ok after the one retry a 503 earns, or failed."""
     return rs.response_outcomes(read_table(spark, tables, "detail_responses"))
 
 
 def outcomes_checked(spark: SparkSession, tables: str) -> DataFrame:
+    """Fetch outcomes with the body check (not written)."""
     return rs.accepted_bodies(response_outcomes(spark, tables))
 
 
@@ -39,29 +41,35 @@ def accepted_bodies(spark: SparkSession, tables: str, out: str | None = None) ->
 
 
 def attached(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The run's changed listings joined to their accepted bodies."""
     return rs.attach_details(change_set(spark, tables, run_date), outcomes_checked(spark, tables), run_date)
 
 
 def attach_details(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Each changed listing of the run with its accepted detail body; failures drop out."""
     return attached(spark, tables, run_date)
 
 
 def stamp_search_context(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Accepted documents with the listing id, search city, radius and date written in."""
     return rs.stamp_search_context(attached(spark, tables, run_date), run_date)
 
 
 def fetch_failure_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run: requests, successes, retries, failures by cause and unusable bodies."""
     outcomes = response_outcomes(spark, tables)
     return rs.fetch_failure_summary(outcomes, rs.accepted_bodies(outcomes))
 
 
 def retry_queue(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Changed listings of the run still without a usable document, with the reason."""
     changes = change_set(spark, tables, run_date)
     checked = outcomes_checked(spark, tables)
     return rs.retry_queue(changes, rs.attach_details(changes, checked, run_date), checked, run_date)
 
 
 def page_vs_detail_price_gap(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Listings whose page price differs from the API's normalized price."""
     return rs.page_vs_detail_price_gap(attached(spark, tables, run_date))
 
 
@@ -133,6 +141,7 @@ def checked_once(spark: SparkSession, tables: str, out: str) -> DataFrame:
 
 def land_detail_documents(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE,
                           out: str | None = None) -> DataFrame:
+    """The run's stamped, named documents, published to the raw zone and staged."""
     out = out_dir(spark, "land_detail_documents", out)
     checked = checked_once(spark, tables, out)
     docs = rs.detail_documents(rs.attach_details(change_set(spark, tables, run_date), checked, run_date), run_date)

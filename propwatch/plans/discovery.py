@@ -31,10 +31,12 @@ def scanned_pages(spark: SparkSession, tables: str, run_date: dt.date | None = N
 
 
 def page_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed page files with the search context read from their names, latest landing per file."""
     return scanned_pages(spark, tables)
 
 
 def page_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Link targets of every landed result page in document order."""
     return pg.page_links(scanned_pages(spark, tables))
 
 
@@ -44,61 +46,75 @@ def web_page_links(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def listing_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing ids of each page's detail links."""
     return pg.listing_ids(scanned_pages(spark, tables))
 
 
 def listing_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Asking prices of each page's price headings."""
     return pg.listing_prices(scanned_pages(spark, tables))
 
 
 def listing_prices_legacy(spark: SparkSession, tables: str) -> DataFrame:
+    """Price headings read with the original slicing rule beside the current one."""
     return pg.listing_prices_legacy(scanned_pages(spark, tables))
 
 
 def pair_ids_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Each page's n-th id paired with its n-th price, where the counts agree."""
     return pg.pair_ids_prices(scanned_pages(spark, tables))
 
 
 def rejected_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Pages whose id and price counts differ."""
     return pg.rejected_pages(scanned_pages(spark, tables))
 
 
 def latest_price_per_id(spark: SparkSession, tables: str) -> DataFrame:
+    """One price per listing and crawl day: the latest occurrence."""
     return pg.latest_price_per_id(pg.pair_ids_prices(scanned_pages(spark, tables)))
 
 
 def scraped_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five-field listing rows with fingerprints, for every crawl day."""
     return pg.scraped_from_pages(scanned_pages(spark, tables))
 
 
 def last_page_number(spark: SparkSession, tables: str) -> DataFrame:
+    """Each search's last result page per crawl day."""
     return pg.last_page_number(scanned_pages(spark, tables))
 
 
 def search_page_urls(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The result-page addresses to download for each configured search."""
     last = pg.last_page_number(scanned_pages(spark, tables, run_date))
     return pg.search_page_urls(read_table(spark, tables, "searches"), last, run_date)
 
 
 def resume_page_download(spark: SparkSession, tables: str) -> DataFrame:
+    """Pages each searched day still lacks, to restart an interrupted crawl."""
     pages = scanned_pages(spark, tables)
     return pg.resume_page_download(pages, read_table(spark, tables, "searches"), pg.last_page_number(pages))
 
 
 def stored_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct (id, fingerprint) pairs of the stored table."""
     return cdc.stored_fingerprints(read_table(spark, tables, "property_store"))
 
 
 def scraped_on(spark: SparkSession, tables: str, run_date: dt.date) -> DataFrame:
+    """Scraped listings of one crawl day."""
     return pg.scraped_from_pages(scanned_pages(spark, tables, run_date))
 
 
 def stored_for_scraped(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stored fingerprints of the listings scraped on the run date."""
     fps = cdc.stored_fingerprints(read_table(spark, tables, "property_store"))
     return cdc.stored_for_scraped(fps, scraped_on(spark, tables, run_date))
 
 
 def new_or_changed_by_id(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The id-joined change comparison, kept to compare with the fingerprint anti join."""
     fps = cdc.stored_fingerprints(read_table(spark, tables, "property_store"))
     return cdc.new_or_changed_by_id(scraped_on(spark, tables, run_date), fps)
 
@@ -142,11 +158,13 @@ def daily_change_detection(spark: SparkSession, tables: str, run_date: dt.date =
 
 
 def changed_id_list(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Per search, the number of changed listings and their ids."""
     return cdc.changed_id_list(change_set(spark, tables, run_date))
 
 
 def detail_requests(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE,
                     endpoint: str = ENDPOINT) -> DataFrame:
+    """One detail request per changed listing of the run."""
     return cdc.detail_requests(change_set(spark, tables, run_date), endpoint, run_date)
 
 

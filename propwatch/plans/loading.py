@@ -30,22 +30,27 @@ def flat_raw(spark: SparkSession, tables: str, search_date: dt.date | None = Non
 
 
 def flatten_structs(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest raw documents, typed and flattened into parent_child columns."""
     return flat_raw(spark, tables, keep=("doc_name",))
 
 
 def drop_bulky_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """Flattened documents without the four bulky columns."""
     return dc.drop_bulky_columns(flat_raw(spark, tables, keep=("doc_name",)))
 
 
 def flatten_explode(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per public-transport stop of each document, documents without stops kept."""
     return dc.flatten_explode(flat_raw(spark, tables, keep=("doc_name",)))
 
 
 def detail_document_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Every raw upload as a typed row, unreadable ones kept visible."""
     return dc.detail_document_scan(read_table(spark, tables, "raw_documents"))
 
 
 def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every JSON path of the raw documents with the kinds it takes and when."""
     return dc.schema_drift_report(read_table(spark, tables, "raw_documents"))
 
 
@@ -102,6 +107,7 @@ def load_source(spark: SparkSession, source: DataFrame, target: DataFrame, out:
 
 def load_day_upsert(spark: SparkSession, tables: str, run_date: dt.date = LOAD_DATE,
                     out: str | None = None) -> DataFrame:
+    """One day's staged documents merged into the stored table with schema evolution."""
     out = out_dir(spark, "load_day_upsert", out)
     raw = read_table(spark, tables, "raw_documents").where(F.col("search_date") == F.lit(run_date))
     log.info("rows read for %s: %d", run_date, raw.count())
@@ -170,22 +176,27 @@ def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discover
 
 
 def snapshot_as_of(spark: SparkSession, tables: str, as_of: dt.date = dt.date(2026, 4, 8)) -> DataFrame:
+    """The listings as they stood on an earlier date, rebuilt from the raw zone."""
     return hs.snapshot_as_of(flat_raw(spark, tables), as_of)
 
 
 def snapshot_diff(spark: SparkSession, tables: str, before: dt.date = dt.date(2026, 4, 5),
                   after: dt.date = dt.date(2026, 4, 12)) -> DataFrame:
+    """Listings added or re-priced between two past dates."""
     flat = flat_raw(spark, tables)
     return hs.snapshot_diff(hs.snapshot_as_of(flat, before), hs.snapshot_as_of(flat, after))
 
 
 def store_current_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """One current row per listing of the stored table."""
     return mg.store_current_rows(read_table(spark, tables, "property_store"))
 
 
 def store_key_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """NULL and repeated merge keys of the stored table and how their rows differ."""
     return mg.store_key_audit(read_table(spark, tables, "property_store"))
 
 
 def event_latest_state(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest event per user, the same keep-latest rule as the table merge."""
     return mg.event_latest_state(read_table(spark, tables, "events"))

@@ -455,6 +455,7 @@ FROM (SELECT *, {_VALID_BODY} FROM ({RAW_PUBLISH_RERUN}))
 
 
 def snapshot_sql(as_of: str) -> str:
+    """Reference SQL of the snapshot on ``as_of``."""
     return f"""
 SELECT id AS propertyDetails_id, doc_name, search_date, normalized_price, living_area, search_city, title FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY search_date DESC, doc_name DESC) AS rn

@@ -12,6 +12,7 @@ TABLES = ("searches", "result_pages", "detail_responses", "raw_documents", "prop
 
 
 def table_path(folder: str, name: str) -> str:
+    """The Parquet path of a table in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

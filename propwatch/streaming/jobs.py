@@ -106,6 +106,7 @@ def current_page_changes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def streaming_page_changes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """New and re-priced listings per search date, detected as page files land."""
     out = out_dir(spark, "streaming_page_changes", out)
     store = read_table(spark, tables, "property_store")
     run_to_end(table_stream(spark, tables, "result_pages"), page_changes_sink(spark, store, out),
@@ -134,6 +135,7 @@ def response_outcomes_sink(spark: SparkSession, out: str):
 
 
 def streaming_response_outcomes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Fetch outcomes decided as attempts arrive."""
     out = out_dir(spark, "streaming_response_outcomes", out)
     run_to_end(table_stream(spark, tables, "detail_responses"), response_outcomes_sink(spark, out),
                f"{out}/checkpoint")
@@ -156,6 +158,7 @@ def raw_latest_sink(spark: SparkSession, out: str):
 
 
 def streaming_raw_latest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The raw zone's latest document per name, kept up to date as uploads arrive."""
     out = out_dir(spark, "streaming_raw_latest", out)
     run_to_end(table_stream(spark, tables, "raw_documents"), raw_latest_sink(spark, out), f"{out}/checkpoint")
     if not path_exists(spark, f"{out}/raw"):
