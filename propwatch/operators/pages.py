@@ -19,7 +19,7 @@ from propwatch.operators.keys import latest_per_key
 PAGE_COLUMNS = ["file_path", "search_date", "city", "radius", "page_no", "html", "landed_at"]
 
 
-def page_scan(result_pages: DataFrame) -> DataFrame:
+def page_scan(result_pages: DataFrame, keep_page_id: bool = False) -> DataFrame:
     """Landed page files with the search context read from their names.
 
     Keeps names matching the page-name pattern and, per ``file_path``, the latest
@@ -35,7 +35,7 @@ def page_scan(result_pages: DataFrame) -> DataFrame:
               .withColumn("page_no", F.regexp_extract("__name", tx.PAGE_FILE_NAME, 4).try_cast("int"))
               .where(F.col("search_date").isNotNull() & F.col("page_no").isNotNull()))
     latest = latest_per_key(parsed, ["file_path"], [F.col("landed_at").desc(), F.col("page_id").desc()])
-    return latest.select(*PAGE_COLUMNS)
+    return latest.select(*PAGE_COLUMNS, *(["page_id"] if keep_page_id else []))
 
 
 def with_extraction(pages: DataFrame, html_col: str = "html", price_mode: str = "clean") -> DataFrame:

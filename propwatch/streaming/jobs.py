@@ -42,24 +42,37 @@ def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:
 
 def page_changes_sink(spark: SparkSession, store: DataFrame | None, out: str,
                       lateness: dt.timedelta = dt.timedelta(days=2)):
-    """foreachBatch sink: merge landed pages into the page table (latest landing per
-    file), then recompute the change set of every search date the batch touched.
+    """foreachBatch sink for landed result pages.
+
+    Each batch extracts only its own pages: their (id, price) pairs are written as
+    state partitioned by search date and batch (a replayed batch overwrites its own
+    partitions), and the current landing per file is merged into a small landings
+    table.  The change set of every date the batch touched is then recomputed from
+    the pairs of the current landings, never from HTML again.
 
     A date is complete once pages have landed ``lateness`` past the end of that day;
     its change set is then (re)written to ``final``.  A page landing even later for
     a final date rewrites that date's final change set.
     """
-    pages_path, changes_path, touched_path = f"{out}/pages", f"{out}/changes", f"{out}/touched"
+    landings_path, pairs_path = f"{out}/landings", f"{out}/pairs"
+    changes_path, touched_path = f"{out}/changes", f"{out}/touched"
     final_path, progress_path = f"{out}/final", f"{out}/progress"
+    landing_key = ["file_path", "landed_at", "page_id"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        landed = pg.page_scan(batch)
-        dates = merge_into_partitions(spark, landed, pages_path, "search_date", ["file_path"],
-                                      [F.col("landed_at").desc()])
+        landed = pg.page_scan(batch, keep_page_id=True).checkpoint()
+        dates = merge_into_partitions(spark, landed.select(*landing_key, "search_date"), landings_path,
+                                      "search_date", ["file_path"],
+                                      [F.col("landed_at").desc(), F.col("page_id").desc()])
         if not dates:
             return
-        pages = spark.read.parquet(pages_path).where(F.col("search_date").isin(dates))
-        scraped = pg.scraped_from_pages(pages)
+        pairs = pg.pairs_of(pg.with_extraction(landed)).join(landed.select(*landing_key), "file_path")
+        (pairs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("search_date", "batch_id").parquet(pairs_path))
+        current = spark.read.parquet(landings_path).where(F.col("search_date").isin(dates)).select(*landing_key)
+        day_pairs = (spark.read.parquet(pairs_path).where(F.col("search_date").isin(dates))
+                     .join(current, landing_key, "left_semi"))
+        scraped = pg.scraped_listings(pg.latest_price_per_id(day_pairs))
         changes = _changes_with_date(scraped, store).withColumn("batch_id", F.lit(batch_id))
         (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(changes_path))
@@ -73,15 +86,15 @@ def page_changes_sink(spark: SparkSession, store: DataFrame | None, out: str,
         if landed_up_to is None:
             return
         horizon = (landed_up_to - lateness).date() - dt.timedelta(days=1)
-        current = current_page_changes(spark, out).where(F.col("search_date") <= F.lit(horizon))
+        current_changes = current_page_changes(spark, out).where(F.col("search_date") <= F.lit(horizon))
         emitted = (spark.read.parquet(final_path).select("search_date").distinct()
                    if path_exists(spark, final_path) else None)
-        due = current.select("search_date").distinct()
+        due = current_changes.select("search_date").distinct()
         if emitted is not None:
             due = due.join(emitted, "search_date", "left_anti")
         due_dates = set(touched_values(due, "search_date")) | {d for d in dates if d <= horizon}
         if due_dates:
-            (current.where(F.col("search_date").isin(list(due_dates))).checkpoint()
+            (current_changes.where(F.col("search_date").isin(list(due_dates))).checkpoint()
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("search_date")
              .parquet(final_path))
 
