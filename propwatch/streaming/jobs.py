@@ -17,6 +17,7 @@ from propwatch.operators import pages as pg
 from propwatch.operators import responses as rs
 from propwatch.plans.common import out_dir, path_exists
 from propwatch.sources.tables import read_table, table_path
+from propwatch.operators.keys import latest_per_key
 from propwatch.streaming.state import merge_into_partitions, touched_values
 
 
@@ -131,32 +132,47 @@ def streaming_page_changes(spark: SparkSession, tables: str, out: str | None = N
 
 
 def response_outcomes_sink(spark: SparkSession, out: str):
-    """foreachBatch sink: keep the deciding row per (id, run_date, attempt), then
-    re-decide the outcome of every run the batch touched."""
+    """foreachBatch sink for fetch attempts.
+
+    Attempts are appended per batch (a replayed batch overwrites its own partitions);
+    the outcomes of the (id, run_date) keys the batch touched are recomputed from all
+    their attempts and written under the batch, so nothing older is rewritten.
+    """
     attempts_path, outcomes_path = f"{out}/attempts", f"{out}/outcomes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        order = [F.col("fetched_at").desc(), F.col("response_id").desc()]
-        dates = merge_into_partitions(spark, batch, attempts_path, "run_date", ["id", "run_date", "attempt"], order)
+        dates = touched_values(batch, "run_date")
         if not dates:
             return
-        attempts = spark.read.parquet(attempts_path).where(F.col("run_date").isin(dates))
-        (rs.response_outcomes(attempts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date").parquet(outcomes_path))
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "batch_id").parquet(attempts_path))
+        keys = batch.select("id", "run_date").distinct()
+        attempts = (spark.read.parquet(attempts_path).where(F.col("run_date").isin(dates)).drop("batch_id")
+                    .join(keys, ["id", "run_date"], "left_semi"))
+        (rs.response_outcomes(attempts).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(outcomes_path))
 
     return sink
 
 
+OUTCOME_COLUMNS = ["id", "run_date", "outcome", "status_1", "status_2", "body"]
+
+
+def current_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """Per (id, run_date), the outcome written by the latest batch that touched it."""
+    written = spark.read.parquet(f"{out}/outcomes")
+    return latest_per_key(written, ["id", "run_date"], [F.col("batch_id").desc()]).select(*OUTCOME_COLUMNS)
+
+
 def streaming_response_outcomes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Fetch outcomes decided as attempts arrive."""
     out = out_dir(spark, "streaming_response_outcomes", out)
     run_to_end(table_stream(spark, tables, "detail_responses"), response_outcomes_sink(spark, out),
                f"{out}/checkpoint")
-    cols = ["id", "run_date", "outcome", "status_1", "status_2", "body"]
     if not path_exists(spark, f"{out}/outcomes"):
         return spark.createDataFrame([], "id string, run_date date, outcome string, status_1 int, status_2 int, "
                                          "body string")
-    return spark.read.parquet(f"{out}/outcomes").select(*cols)
+    return current_outcomes(spark, out)
 
 
 def raw_latest_sink(spark: SparkSession, out: str):

@@ -63,7 +63,7 @@ def test_response_outcomes_over_batches(spark, scratch):
         os.link(os.path.join(p, f), os.path.join(landing, f"part-{i}.parquet"))
     st.run_to_end(st.folder_stream(spark, landing, responses.schema), st.response_outcomes_sink(spark, out),
                   f"{out}/checkpoint")
-    got = spark.read.parquet(f"{out}/outcomes").select("id", "run_date", "outcome", "status_1", "status_2", "body")
+    got = st.current_outcomes(spark, out)
     want = rs.response_outcomes(responses)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
