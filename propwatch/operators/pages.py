@@ -164,6 +164,15 @@ def search_page_urls(searches: DataFrame, last_pages: DataFrame, run_date: dt.da
                       F.concat("base_url", "city", F.lit("?r="), "radius", F.lit("&map=1")).alias("first_look_url"))
 
 
+def truncated_pages(pages: DataFrame) -> DataFrame:
+    """Pages whose (latest) landing is cut off: the HTML does not end with a closing
+    html tag, ignoring trailing white space and case.  Their listings may be missing."""
+    complete = F.lower(F.col("html")).rlike(r"</html\s*>\s*$")
+    return (pages.where(~complete)
+            .select("file_path", "search_date", "city", "radius", "page_no", "landed_at",
+                    F.length("html").alias("n_chars")))
+
+
 def resume_page_download(pages: DataFrame, searches: DataFrame, last_pages: DataFrame) -> DataFrame:
     """Pages each searched day still lacks, from 1 to the last page, with their URL."""
     conf = searches.groupBy("city", "radius").agg(F.min("base_url").alias("base_url"))

@@ -97,6 +97,11 @@ def resume_page_download(spark: SparkSession, tables: str) -> DataFrame:
     return pg.resume_page_download(pages, read_table(spark, tables, "searches"), pg.last_page_number(pages))
 
 
+def truncated_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest page landings that are cut off, to download again."""
+    return pg.truncated_pages(scanned_pages(spark, tables))
+
+
 def stored_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct (id, fingerprint) pairs of the stored table."""
     return cdc.stored_fingerprints(read_table(spark, tables, "property_store"))

@@ -732,6 +732,11 @@ SELECT id, spell, any_value(price) AS price, min(search_date) AS first_date, max
 FROM s GROUP BY id, spell
 """
 
+TRUNCATED_PAGES = f"""
+SELECT file_path, search_date, city, radius, page_no, landed_at, length(html) AS n_chars FROM ({PAGE_SCAN})
+WHERE NOT regexp_matches(lower(html), '</html\\s*>\\s*$')
+"""
+
 BY_QUERY = {
     "page_scan": PAGE_SCAN, "page_links": PAGE_LINKS, "web_page_links": WEB_PAGE_LINKS,
     "listing_ids": LISTING_IDS, "listing_prices": LISTING_PRICES, "pair_ids_prices": PAIR_IDS_PRICES,
@@ -764,6 +769,7 @@ BY_QUERY = {
     "flatten_explode": FLATTEN_EXPLODE, "relisting_groups": RELISTING_GROUPS,
     "stamp_search_context": STAMP_SEARCH_CONTEXT, "land_detail_documents": LAND_DETAIL_DOCUMENTS,
     "schema_drift_report": SCHEMA_DRIFT_REPORT, "listing_price_history": LISTING_PRICE_HISTORY,
+    "truncated_pages": TRUNCATED_PAGES,
     "raw_publish": RAW_PUBLISH, "raw_document_export": f"SELECT doc_name, search_date, body AS document "
                                                       f"FROM ({RAW_PUBLISH_RERUN})",
 }

@@ -110,3 +110,9 @@ def test_legacy_mode_scrapes_with_the_original_rule(spark):
     pages = page_rows(spark, [(1, html)])
     assert pg.scraped_from_pages(pages).first().last_normalized_price == "950000"
     assert pg.scraped_from_pages(pages, price_mode="legacy").first().last_normalized_price == "120950000"
+
+
+def test_truncated_pages(spark):
+    # Made-up pages for the test: one complete, one cut off mid-card.
+    pages = page_rows(spark, [(1, SAMPLE + "\n  "), (2, SAMPLE[:120])])
+    assert [r.page_no for r in pg.truncated_pages(pages).collect()] == [2]
