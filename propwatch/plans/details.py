@@ -159,7 +159,7 @@ def raw_publish_rerun(spark: SparkSession, tables: str, out: str | None = None)
     by doc_name, so later runs keep the day's other documents."""
     out = out_dir(spark, "raw_publish_rerun", out)
     zones.write_zone(zone_from_uploads(read_table(spark, tables, "raw_documents")), f"{out}/raw")
-    z = spark.read.parquet(f"{out}/raw")
+    z = zones.read_zone(spark, f"{out}/raw")
     return z.select("doc_name", "search_date", "uploaded_at", F.col("document").alias("body"))
 
 
@@ -172,7 +172,7 @@ def raw_publish(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE,
     checked = checked_once(spark, tables, out)
     docs = rs.detail_documents(rs.attach_details(change_set(spark, tables, run_date), checked, run_date), run_date)
     land_documents(spark, docs, checked, run_date, raw_path, f"{out}/staging", out)
-    return spark.read.parquet(raw_path).select("doc_name", "search_date", "document")
+    return zones.read_zone(spark, raw_path).select("doc_name", "search_date", "document")
 
 
 def stage_refresh(spark: SparkSession, tables: str, run_date: dt.date = STAGE_DATE,
@@ -182,7 +182,7 @@ def stage_refresh(spark: SparkSession, tables: str, run_date: dt.date = STAGE_DA
     raw_path, stage_path = f"{out}/raw", f"{out}/staging"
     zones.write_zone(zone_from_uploads(read_table(spark, tables, "raw_documents")), raw_path)
     zones.refresh_stage(spark, raw_path, stage_path, run_date)
-    return spark.read.parquet(stage_path).select("doc_name", "uploaded_at", F.col("document").alias("body"))
+    return zones.read_zone(spark, stage_path).select("doc_name", "uploaded_at", F.col("document").alias("body"))
 
 
 def raw_document_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

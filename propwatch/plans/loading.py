@@ -153,7 +153,7 @@ def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discover
                                raw_path, stage_path, land)
     load = f"{out}/load"
     if not stage_done(spark, f"{load}/flattened"):
-        staged = spark.read.parquet(stage_path)
+        staged = zones.read_zone(spark, stage_path)
         source = dc.drop_bulky_columns(dc.flatten_structs(dc.parse_documents(staged, body_col="document")))
         write_counted(source, f"{load}/flattened", "rows_flattened")
     if not stage_done(spark, f"{load}/done"):

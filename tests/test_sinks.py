@@ -72,3 +72,14 @@ def test_load_day_upsert_second_run_is_identical(spark, scratch):
     b = loading.load_day_upsert(spark, folder, out=os.path.join(scratch, "b"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert spark.table("propwatch.property").count() == b.count()
+
+
+def test_a_day_without_pages_changes_nothing(spark, scratch):
+    folder = tables("sf0.001")
+    quiet = dt.date(2026, 4, 1)
+    table = loading.daily_refresh(spark, folder, run_date=quiet, out=scratch)
+    store = spark.read.parquet(f"{folder}/property_store.parquet")
+    assert spark.read.parquet(f"{scratch}/detect/changes").count() == 0
+    assert table.count() == store.count()
+    counts = {r.stage: r.n for r in spark.read.parquet(f"{scratch}/run_counts").collect()}
+    assert len(counts) == 8 and counts["pages"] == 0 and counts["documents"] == 0
