@@ -13,12 +13,17 @@ from propwatch.operators import cdc
 from propwatch.operators import pages as pg
 from propwatch.operators.keys import latest_per_key
 from propwatch.plans.common import out_dir, path_exists, write_counted
-from propwatch.sources.tables import read_table
+from propwatch.sources.tables import read_table, read_table_or_none, table_path
 
 RUN_DATE = dt.date(2026, 4, 14)
 ENDPOINT = "https://api.homefinder.example/v1/properties/"
 
 
+def stored_table(spark: SparkSession, tables: str) -> DataFrame | None:
+    """The stored property table, or None before the first load."""
+    return read_table_or_none(spark, table_path(tables, "property_store"))
+
+
 def scanned_pages(spark: SparkSession, tables: str, run_date: dt.date | None = None) -> DataFrame:
     """page_scan of the result_pages table, optionally only one search date."""
     raw = read_table(spark, tables, "result_pages")
@@ -126,8 +131,9 @@ def new_or_changed_by_id(spark: SparkSession, tables: str, run_date: dt.date = R
 
 def change_set(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE,
                store: DataFrame | None = None) -> DataFrame:
-    """The day's new or re-priced listings (no writes)."""
-    store = read_table(spark, tables, "property_store") if store is None else store
+    """The day's new or re-priced listings (no writes); with no stored table yet, every
+    scraped listing is new."""
+    store = stored_table(spark, tables) if store is None else store
     return cdc.new_or_changed(scraped_on(spark, tables, run_date), store)
 
 
@@ -147,7 +153,7 @@ def write_change_detection(spark: SparkSession, tables: str, run_date: dt.date,
     listings = pg.scraped_listings(pg.latest_price_per_id(pairs))
     write_counted(listings, paths["listings"], "listings")
     listings = spark.read.parquet(paths["listings"])
-    store = read_table(spark, tables, "property_store") if store is None else store
+    store = stored_table(spark, tables) if store is None else store
     write_counted(cdc.new_or_changed(listings, store), paths["changes"], "changes")
     changes = spark.read.parquet(paths["changes"])
     write_counted(cdc.detail_requests(changes, endpoint, run_date), paths["detail_requests"], "detail_requests")

@@ -44,3 +44,19 @@ def test_changed_id_list_sorts_as_text(spark):
     s = scraped(spark, [("9", "1"), ("10", "1"), ("100", "1")])
     r = cdc.changed_id_list(s).first()
     assert (r.n_changed, r.id_list) == (3, "10, 100, 9")
+
+
+def test_first_run_without_a_stored_table(spark, scratch):
+    import datetime as dt
+    import os
+    import shutil
+
+    from propwatch.plans import discovery
+    from tests.conftest import tables
+
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    shutil.copy(f"{tables('sf0.001')}/result_pages.parquet", folder)
+    changes = discovery.change_set(spark, folder, dt.date(2026, 4, 14))
+    scraped = discovery.scraped_on(spark, folder, dt.date(2026, 4, 14))
+    assert changes.count() == scraped.count() > 0
