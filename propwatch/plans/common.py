@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,35 @@ def stage_done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern on its file system, sorted."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(str(st.getPath().toString()) for st in (found or []))
+
+
+def stage_folder(spark: SparkSession, base: str, name: str) -> tuple[str, bool]:
+    """(folder, done) of a resumable stage under ``base``.
+
+    A completed stage is named by a marker written after its outputs; otherwise a
+    fresh attempt folder is returned, so a restart never writes over (or deletes)
+    the outputs of an interrupted attempt.
+    """
+    markers = matching_paths(spark, f"{base}/{name}.done-*/_SUCCESS")
+    if markers:
+        return spark.read.text(markers[0].rsplit("/", 1)[0]).first()[0], True
+    return f"{base}/{name}/attempt-{uuid.uuid4().hex}", False
+
+
+def mark_stage(spark: SparkSession, base: str, name: str, folder: str) -> None:
+    """Record ``folder`` as the completed attempt of stage ``name``."""
+    (spark.createDataFrame([(folder,)], "value string").coalesce(1).write.mode("errorifexists")
+     .text(f"{base}/{name}.done-{uuid.uuid4().hex}"))
+
+
 def write_counted(df: DataFrame, path: str, label: str, partition_by: str | None = None,
-                  mode: str = "overwrite") -> int:
+                  mode: str = "errorifexists") -> int:
     """Write ``df`` as Parquet and log its row count, observed during the write itself."""
     obs = Observation(label)
     w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)

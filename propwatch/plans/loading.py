@@ -12,7 +12,7 @@ from propwatch.operators import documents as dc
 from propwatch.operators import history as hs
 from propwatch.operators import merge as mg
 from propwatch.plans import details, discovery
-from propwatch.plans.common import log, out_dir, stage_done, write_counted
+from propwatch.plans.common import log, mark_stage, out_dir, stage_folder, write_counted
 from propwatch.sources import zones
 from propwatch.sources.tables import read_table
 
@@ -136,27 +136,29 @@ def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discover
                   out: str | None = None) -> DataFrame:
     """The whole day: change set and requests, documents into raw and staging, merge.
 
-    Each stage writes under ``out`` and is skipped on a rerun once its output is
-    complete, so a restart resumes from the last completed stage.
+    Each stage writes into its own attempt folder under ``out`` and is marked done
+    afterwards; a rerun skips completed stages and starts an interrupted one afresh
+    in a new folder, so a restart resumes without duplicating or deleting anything.
     """
     out = out_dir(spark, "daily_refresh", out)
-    detect = f"{out}/detect"
-    if not stage_done(spark, f"{detect}/detail_requests"):
+    raw_path = f"{out}/raw"
+    detect, done = stage_folder(spark, out, "detect")
+    if not done:
         discovery.write_change_detection(spark, tables, run_date, detect)
-    land = f"{out}/land"
-    raw_path, stage_path = f"{out}/raw", f"{out}/staging"
-    if not stage_done(spark, f"{land}/rejected_responses"):
+        mark_stage(spark, out, "detect", detect)
+    land, done = stage_folder(spark, out, "land")
+    if not done:
         changes = spark.read.parquet(f"{detect}/changes")
         checked = details.checked_once(spark, tables, land)
         attached = details.rs.attach_details(changes, checked, run_date)
         details.land_documents(spark, details.rs.detail_documents(attached, run_date), checked, run_date,
-                               raw_path, stage_path, land)
-    load = f"{out}/load"
-    if not stage_done(spark, f"{load}/flattened"):
-        staged = zones.read_zone(spark, stage_path)
+                               raw_path, f"{land}/staging", land)
+        mark_stage(spark, out, "land", land)
+    load, done = stage_folder(spark, out, "load")
+    if not done:
+        staged = zones.read_zone(spark, f"{land}/staging")
         source = dc.drop_bulky_columns(dc.flatten_structs(dc.parse_documents(staged, body_col="document")))
         write_counted(source, f"{load}/flattened", "rows_flattened")
-    if not stage_done(spark, f"{load}/done"):
         source, target = spark.read.parquet(f"{load}/flattened"), read_table(spark, tables, "property_store")
         added = mg.new_columns(target, source)
         # Stamped documents are re-serialized with sorted keys; the API's own key order
@@ -164,15 +166,15 @@ def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discover
         bodies = read_table(spark, tables, "detail_responses").where(F.col("run_date") == F.lit(run_date))
         order = dc.key_positions(bodies, added) if len(added) > 1 else {}
         path = load_source(spark, source, target, load, new_order=order)
-        spark.createDataFrame([(path,)], "value string").write.mode("overwrite").parquet(f"{load}/done")
+        spark.createDataFrame([(path,)], "value string").coalesce(1).write.text(f"{load}/table_path")
         rd = spark.read.parquet
         counts = details.counts_by_stage(
             rd(f"{detect}/pages"), rd(f"{detect}/rejected_pages"), rd(f"{detect}/listings"), rd(f"{detect}/changes"),
             rd(f"{land}/checked").where(F.col("run_date") == F.lit(run_date)),
             rd(f"{land}/documents"))
-        write_counted(counts, f"{out}/run_counts", "run_counts")
-    current = spark.read.parquet(f"{load}/done").first()[0]
-    return spark.read.parquet(current)
+        write_counted(counts, f"{load}/run_counts", "run_counts")
+        mark_stage(spark, out, "load", load)
+    return spark.read.parquet(spark.read.text(f"{load}/table_path").first()[0])
 
 
 def snapshot_as_of(spark: SparkSession, tables: str, as_of: dt.date = dt.date(2026, 4, 8)) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from propwatch.plans import details, discovery, loading
-from propwatch.plans.common import stage_done
+from propwatch.plans.common import stage_folder
 from propwatch.sources import zones
 from tests.conftest import tables
 
@@ -54,10 +54,14 @@ def test_page_ingest_is_restartable(spark, scratch):
 def test_daily_refresh_resumes_without_duplicates(spark, scratch):
     folder = tables("sf0.001")
     once = loading.daily_refresh(spark, folder, out=scratch)
-    assert stage_done(spark, f"{scratch}/detect/detail_requests")
+    assert all(stage_folder(spark, scratch, s)[1] for s in ("detect", "land", "load"))
+    # A stage interrupted before its marker is redone in a fresh attempt folder.
+    interrupted = f"{scratch}/load/attempt-interrupted/flattened"
+    spark.createDataFrame([(1,)], "x int").write.parquet(interrupted)
     twice = loading.daily_refresh(spark, folder, out=scratch)
     assert once.count() == twice.count()
-    changed = spark.read.parquet(f"{scratch}/land/documents").select("id").distinct()
+    land, _ = stage_folder(spark, scratch, "land")
+    changed = spark.read.parquet(f"{land}/documents").select("id").distinct()
     stamped = twice.where(F.col("propertyDetails_searchDate") == "260414").select(
         F.col("propertyDetails_id").cast("string").alias("id"))
     assert changed.join(stamped, "id", "left_anti").count() == 0
@@ -79,7 +83,9 @@ def test_a_day_without_pages_changes_nothing(spark, scratch):
     quiet = dt.date(2026, 4, 1)
     table = loading.daily_refresh(spark, folder, run_date=quiet, out=scratch)
     store = spark.read.parquet(f"{folder}/property_store.parquet")
-    assert spark.read.parquet(f"{scratch}/detect/changes").count() == 0
+    detect, _ = stage_folder(spark, scratch, "detect")
+    load, _ = stage_folder(spark, scratch, "load")
+    assert spark.read.parquet(f"{detect}/changes").count() == 0
     assert table.count() == store.count()
-    counts = {r.stage: r.n for r in spark.read.parquet(f"{scratch}/run_counts").collect()}
+    counts = {r.stage: r.n for r in spark.read.parquet(f"{load}/run_counts").collect()}
     assert len(counts) == 8 and counts["pages"] == 0 and counts["documents"] == 0
