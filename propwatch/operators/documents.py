@@ -101,7 +101,9 @@ def key_positions(raw: DataFrame, columns: Sequence[str], body_col: str = "body"
     for col, path in wanted:
         parent = js.key_path(*path[:-1]) if len(path) > 1 else "$"
         keys = F.json_object_keys(F.get_json_object(F.col(body_col), parent))
-        parts.append(raw.select(F.lit(col).alias("c"), F.array_position(keys, path[-1]).alias("p")))
+        # Only documents whose text holds the key need parsing.
+        holding = raw.where(F.col(body_col).contains(f'"{path[-1]}"'))
+        parts.append(holding.select(F.lit(col).alias("c"), F.array_position(keys, path[-1]).alias("p")))
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
