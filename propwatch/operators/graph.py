@@ -1,10 +1,8 @@
-"""Connected components of listings that share photo addresses.
+"""Connected components, and listings grouped by shared photo addresses.
 
 Ids are linked through a shared image URL.  Instead of emitting all pairs of ids
 per URL, each id is linked to the smallest id of the URL (a star), which keeps the
-edge count linear.  Components are found by min-label propagation with pointer
-jumping; each round is a join and an aggregation, and the labels are checkpointed
-every round to cut the lineage.
+edge count linear.
 """
 
 from __future__ import annotations
@@ -12,41 +10,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from propwatch.session import shared_dir
+
 
 def star_edges(memberships: DataFrame, node: str, via: str) -> DataFrame:
     """Edges (src, dst) linking each node to the smallest node sharing ``via`` with it."""
     m = memberships.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
     hub = m.groupBy("v").agg(F.min("n").alias("h"))
-    e = m.join(hub, "v").where(F.col("n") != F.col("h")).select(F.col("n").alias("src"), F.col("h").alias("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return m.join(hub, "v").where(F.col("n") != F.col("h")).select(F.col("n").alias("src"), F.col("h").alias("dst"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label the smallest node of its component, for nodes with an edge.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) with label the smallest node of its component, for nodes of an edge (src, dst)
+    between two different nodes.
 
-    The edge list is checkpointed first: every round reads it, and its lineage
-    (document parsing) must not be recomputed per round.
+    Each round replaces the links of every node to larger nodes, then those to smaller ones, by
+    links to the smallest node it knows.  The number of links never grows, distances shrink
+    by a constant factor, and the rounds end when every node hangs on the smallest of its component.
+    Links are checkpointed every round, so that no round recomputes an earlier one.
     """
-    edges = edges.checkpoint()
-    labels = (edges.groupBy("src").agg(F.min("dst").alias("m"))
-              .select(F.col("src").alias("node"), F.least("m", "src").alias("label"))).checkpoint()
-    for _ in range(max_rounds):
-        spread = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label")
-                  .unionByName(labels)
-                  .groupBy("node").agg(F.min("label").alias("label")))
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (spread.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        # Count changed labels while the checkpoint job runs, instead of a second job.
-        obs = Observation("changed_labels")
-        compared = (jumped.join(labels.withColumnRenamed("label", "__old"), "node", "left")
-                    .observe(obs, F.count_if(F.col("__old").isNull() | (F.col("label") != F.col("__old")))
-                             .alias("n")))
-        labels = compared.select("node", "label").checkpoint()
-        if int(obs.get.get("n", 0)) == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    shared_dir(edges.sparkSession)
+    links = (edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label"))
+             .where((F.col("src") != F.col("dst"))).distinct().checkpoint())
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
+        least = both.groupBy("node").agg(F.min("label").alias("low"))
+        larger = (both.join(least, "node").where(F.col("label") > F.col("node"))
+                  .select(F.col("label").alias("node"), F.least("low", "node").alias("label")).distinct())
+        least = larger.groupBy("node").agg(F.min("label").alias("low"))
+        smaller = (larger.join(least, "node").where(F.col("label") != F.col("low"))
+                   .select(F.col("label").alias("node"), F.col("low").alias("label"))
+                   .unionByName(least.withColumnRenamed("low", "label")).distinct())
+        seen = Observation()
+        links = smaller.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "label")).alias("sum")).checkpoint()
+        if seen.get == before:
+            return links.unionByName(links.select(F.col("label").alias("node"), "label").distinct())
+        before = seen.get
 
 
 def relisting_groups(flat: DataFrame) -> DataFrame:
