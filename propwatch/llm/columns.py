@@ -27,25 +27,38 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{WHITE}]+"), "")
 
 
-def running_totals(values: Column, block: int = 256) -> Column:
-    """Inclusive prefix sums of an array of longs.
-
-    Each sum is appended to a growing array, which copies it; totals are therefore built per
-    block and shifted by the blocks before, so that an array of a million values stays cheap."""
-    def prefix(array: Column, start: Column) -> Column:
-        empty = F.array().cast("array<bigint>")
-        return F.aggregate(
-            array, F.struct(start.alias("total"), empty.alias("sums")),
-            lambda a, v: F.struct((a["total"] + v).alias("total"),
-                                  F.concat(a["sums"], F.array(a["total"] + v)).alias("sums")),
-            lambda a: a["sums"])
+def running(values: Column, combine, block: int = 256) -> Column:
+    """All prefixes of an array of longs (none below 0), combined by an associative function.
+
+    Each result is appended to a growing array, which copies it; the array is therefore cut into blocks
+    that start from what the blocks before come to, so that a million values stay cheap."""
+    zero, none = F.lit(0).cast("bigint"), F.array().cast("array<bigint>")
+
+    def prefixes(array: Column, start: Column) -> Column:
+        return F.aggregate(array, F.struct(start.alias("last"), none.alias("all")), lambda a, v: let(
+            combine(a["last"], v), lambda n: F.struct(n.alias("last"), F.concat(a["all"], F.array(n)).alias("all"))),
+            lambda a: a["all"])
 
     def from_blocks(blocks: Column) -> Column:
-        zero = F.lit(0).cast("bigint")
-        sizes = F.transform(blocks, lambda b: F.aggregate(b, zero, lambda a, v: a + v))
-        return let(prefix(sizes, zero), lambda ends: F.flatten(F.transform(
-            blocks, lambda b, i: prefix(b, F.coalesce(F.get(ends, i - 1), zero)))))
+        whole = F.transform(blocks, lambda b: F.aggregate(b, zero, combine))
+        return let(prefixes(whole, zero), lambda ends: F.flatten(F.transform(
+            blocks, lambda b, i: prefixes(b, F.coalesce(F.get(ends, i - 1), zero)))))
 
     cut = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int")),
                       lambda i: F.slice(values, i * block + 1, block))
-    return F.when(F.size(values) > 0, let(cut, from_blocks)).otherwise(F.array().cast("array<bigint>"))
+    return F.when(F.size(values) > 0, let(cut, from_blocks)).otherwise(none)
+
+
+def between(text: Column, ranges: Column, use, block: int = 2048) -> Column:
+    """``use(piece, range)`` for the piece of ``text`` in each range {from, to} of characters.
+
+    Finding a place in a text means stepping through all before it; with the text cut into blocks
+    once, a piece costs its own length and no more."""
+    def piece(blocks: Column, r: Column) -> Column:
+        first = F.floor(r["from"] / block)
+        count = F.floor(r["to"] / block) - first + 1
+        joined = F.array_join(F.slice(blocks, (first + 1).cast("int"), count.cast("int")), "")
+        return F.substring(joined, (r["from"] - first * block + 1).cast("int"), (r["to"] - r["from"]).cast("int"))
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block}}}"), 0),
+               lambda blocks: F.transform(ranges, lambda r: use(piece(blocks, r), r)))

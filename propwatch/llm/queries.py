@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from propwatch.llm import quality
+from propwatch.llm import pii, quality, simhash
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -14,3 +15,18 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality.quality_report(documents(spark, tables))
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data per document: counts, a digest of the spans of the four common kinds, and all spans."""
+    common = ("email", "ip", "card", "phone")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    found = documents(spark, tables).select("doc_id", pii.spans_by_kind(F.col("text"), common).alias("s"))
+    return found.select("doc_id", *[F.col("s.counts")[k].alias(f"n_{k}") for k in common],
+                        F.sha2(listed("s.chosen"), 256).alias("base_sha256"), listed("s.all").alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    return simhash.near_duplicates(documents(spark, tables)).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
