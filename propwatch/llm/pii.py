@@ -94,9 +94,12 @@ def find(text: Column) -> Column:
 
 def spans_by_kind(text: Column, kinds: tuple[str, ...]) -> Column:
     """{all: every span, chosen: those of ``kinds``, counts: {kind: number of spans} of each of them}."""
+    def count(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("bigint").alias(kind)
+
     return let(find(text), lambda s: F.struct(
-        s.alias("all"), F.filter(s, lambda x: x["kind"].isin(list(kinds))).alias("chosen"), F.struct(*[
-            F.size(F.filter(s, lambda x, k=k: x["kind"] == k)).cast("bigint").alias(k) for k in kinds]).alias("counts")))
+        s.alias("all"), F.filter(s, lambda x: x["kind"].isin(list(kinds))).alias("chosen"),
+        F.struct(*[count(s, k) for k in kinds]).alias("counts")))
 
 
 def mask(text: Column, spans: Column) -> Column:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwatch.llm import pii, quality, simhash
+from propwatch.llm import decontaminate, packing, pii, quality, simhash, token_matrix
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def word_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality.quality_report(documents(spark, tables))
@@ -30,3 +36,20 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(documents(spark, tables)).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    found = decontaminate.contamination(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def packed_pieces(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """The sequence and place of every document's token pieces."""
+    return packing.pack(packing.token_pieces(documents(spark, tables), tokenizer or word_tokenizer()))
+
+
+def token_sequences(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents as rows of a token matrix, with segment lengths and positions."""
+    return token_matrix.sequences(documents(spark, tables), tokenizer or word_tokenizer())
