@@ -62,3 +62,17 @@ def between(text: Column, ranges: Column, use, block: int = 2048) -> Column:
 
     return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block}}}"), 0),
                lambda blocks: F.transform(ranges, lambda r: use(piece(blocks, r), r)))
+
+
+def matches(text: Column, pattern: str, context: int = 40) -> Column:
+    """All matches of ``pattern``: [{start, end, value, before, after}], in characters, the end exclusive, with
+    the text between them and their neighbours on either side, up to ``context`` characters."""
+    def located(x: Column) -> Column:
+        lengths = F.transform(x["found"], lambda m, i: (F.length(m) + F.length(F.get(x["gaps"], i))).cast("bigint"))
+        return let(running(lengths, lambda a, b: a + b), lambda ends: F.transform(x["found"], lambda m, i: F.struct(
+            (F.get(ends, i) - F.length(m)).alias("start"), F.get(ends, i).alias("end"), m.alias("value"),
+            F.right(F.get(x["gaps"], i), F.lit(context)).alias("before"),
+            F.left(F.get(x["gaps"], i + 1), F.lit(context)).alias("after"))))
+
+    return let(F.struct(F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"),
+                        F.split(text, pattern).alias("gaps")), located)

@@ -224,3 +224,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
         F.array_sort(F.collect_set("item_id")).alias("items")).select(
             "doc_id", "n_words", "n_hit", "items",
             ((F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))).alias("contaminated"))
+
+
+def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without contaminated ones. Rows that share an id go if one of them is contaminated."""
+    bad = contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("bad")).distinct()
+    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad"]), "left_anti")

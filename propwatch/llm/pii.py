@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propwatch.llm.columns import between, let, running
+from propwatch.llm.columns import between, let, matches, running
 
 SPAN = "array<struct<start:bigint,end:bigint,rank:int,kind:string,value:string,score:double>>"
 
@@ -66,22 +66,16 @@ KINDS = (
          lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), 0.3, "social|security|ssn"),
 )
 MIN_SCORE = 0.5
-NEAR_CHARS, NEAR_SCORE = 40, 0.3
+NEAR_SCORE = 0.3
 
 
 def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
-    """All confirmed spans of one kind. The pieces between the matches give their places."""
-    def located(x: Column) -> Column:
-        lengths = F.transform(x["found"], lambda m, i: (F.length(m) + F.length(F.get(x["gaps"], i))).cast("bigint"))
-        return let(running(lengths, lambda a, b: a + b), lambda ends: F.transform(x["found"], lambda m, i: F.struct(
-            (F.get(ends, i) - F.length(m)).alias("start"), F.get(ends, i).alias("end"), F.lit(rank).alias("rank"),
-            F.lit(kind.name).alias("kind"), m.alias("value"), F.least(F.lit(1.0), kind.score + F.when(F.lower(F.concat_ws(
-                " ", F.right(F.get(x["gaps"], i), F.lit(NEAR_CHARS)), F.left(F.get(x["gaps"], i + 1), F.lit(NEAR_CHARS))
-            )).rlike(kind.near), NEAR_SCORE).otherwise(0.0)).alias("score"))))
-
-    parts = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), 0).alias("found"),
-                     F.split(text, kind.pattern).alias("gaps"))
-    return F.when(text.rlike(kind.hint), F.filter(let(parts, located), lambda s: (
+    """All confirmed spans of one kind."""
+    scored = lambda m: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
+        m["value"].alias("value"), F.least(F.lit(1.0), kind.score + F.when(F.lower(F.concat_ws(
+            " ", m["before"], m["after"])).rlike(kind.near), NEAR_SCORE).otherwise(0.0)).alias("score"))
+    return F.when(text.rlike(kind.hint), F.filter(F.transform(matches(text, kind.pattern), scored), lambda s: (
         s["score"] >= MIN_SCORE) & kind.check(s["value"]))).otherwise(F.array().cast(SPAN))
 
 

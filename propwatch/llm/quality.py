@@ -201,3 +201,9 @@ def quality_report(docs: DataFrame, references: dict[str, Reference] | None = No
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & normal).alias("kept"),
                          "class_distance", "common_distance")
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that fail. Rows that share an id stay if one of them passes."""
+    good = quality_report(docs).where("kept").select(F.col("doc_id").alias("good")).distinct()
+    return docs.join(good, docs["doc_id"].eqNullSafe(good["good"]), "left_semi")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwatch.llm import decontaminate, packing, pii, quality, simhash, token_matrix
+from propwatch.llm import decontaminate, language, licenses, packing, pii, quality, simhash, token_matrix
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,3 +53,16 @@ def packed_pieces(spark: SparkSession, tables: str, tokenizer: str | None = None
 def token_sequences(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
     """All documents as rows of a token matrix, with segment lengths and positions."""
     return token_matrix.sequences(documents(spark, tables), tokenizer or word_tokenizer())
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that every document names, and where."""
+    return licenses.scan(documents(spark, tables))
+
+
+def languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those that are marked with one."""
+    docs = documents(spark, tables)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    found = language.predict(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous")

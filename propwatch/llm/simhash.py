@@ -170,6 +170,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col:
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` without near duplicates: of each component the document with the smallest id stays."""
+    """``docs`` without near duplicates: of each component the document with the smallest id stays, and of
+    repeated ids one row. Rows without id can't be told apart and all stay."""
     stay = near_duplicates(docs, shingle, radius).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(stay.distinct(), "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return docs.join(stay.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
