@@ -36,7 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables", help="folder holding the crawl's Parquet tables")
     p.add_argument("--out", help="folder to write the result (and the job's own outputs) to")
     p.add_argument("--run-date", type=dt.date.fromisoformat)
-    p.add_argument("--master", default=None, help="Spark master when no cluster session is configured")
+    p.add_argument("--store", help="stored property table to start from: a Parquet folder, or database.table")
+    p.add_argument("--master", default=None, help="Spark master; by default that of the launcher")
     p.add_argument("--list", action="store_true")
     a = p.parse_args(argv)
     table = jobs()
@@ -44,11 +45,13 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(sorted(table)))
         return 0
     fn = table[a.job]
-    spark = build_session(a.master) if a.master else build_session()
+    spark = build_session(a.master)
     kwargs = {}
     params = inspect.signature(fn).parameters
     if a.run_date and "run_date" in params:
         kwargs["run_date"] = a.run_date
+    if a.store and "store" in params:
+        kwargs["store"] = a.store
     if a.out and "out" in params:
         kwargs["out"] = f"{a.out.rstrip('/')}/work"
     result = fn(spark, a.tables, **kwargs)

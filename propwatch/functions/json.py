@@ -75,13 +75,14 @@ DOCUMENT_SCHEMA = T.StructType([
 def parse_object(body: Column) -> Column:
     """Parse text as a VARIANT holding exactly one JSON object; NULL otherwise.
 
-    ``try_parse_json`` tolerates text after the first value, so the body must also
-    end with the object's closing brace.
+    ``try_parse_json`` ignores text after the first value. Inside a list and inside an object such text
+    is an error, except for a further list element in the one and a further field in the other.
     """
     v = F.try_parse_json(body)
     is_obj = F.substring_index(F.schema_of_variant(v), "<", 1) == "OBJECT"
-    ends = F.regexp_replace(body, r"\s+$", "").endswith("}")
-    return F.when(v.isNotNull() & is_obj & ends, v)
+    alone = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
+    return F.when(v.isNotNull() & is_obj & alone, v)
 
 
 def key_path(*keys: str) -> str:
@@ -107,6 +108,8 @@ def kind_name(v: Column) -> Column:
             .when(s == "BOOLEAN", "boolean")
             .when(s == "VOID", "null")
             .when(s.isin(*INTEGER_KINDS), "integer")
+            # Longer integers are decimals; only their text tells them from fractions.
+            .when(s.startswith("DECIMAL") & F.to_json(v).rlike("^-?[0-9]{19,}$"), "integer")
             .otherwise("number"))
 
 

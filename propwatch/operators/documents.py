@@ -70,47 +70,6 @@ def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
     return df.select(*flatten_plan(df.schema, sep))
 
 
-def flat_key_paths(schema: T.StructType = js.DOCUMENT_SCHEMA, sep: str = "_") -> dict[str, tuple[str, ...]]:
-    """Flattened column name -> JSON key path, for the leaves of ``schema``."""
-    out: dict[str, tuple[str, ...]] = {}
-
-    def walk(st: T.StructType, prefix: str, path: tuple[str, ...]) -> None:
-        for f in st.fields:
-            name = (prefix + sep if prefix else "") + f.name.replace(".", sep)
-            if isinstance(f.dataType, T.StructType):
-                walk(f.dataType, name, path + (f.name,))
-            else:
-                out[name] = path + (f.name,)
-
-    walk(schema, "", ())
-    return out
-
-
-def key_positions(raw: DataFrame, columns: Sequence[str], body_col: str = "body",
-                  schema: T.StructType = js.DOCUMENT_SCHEMA) -> dict[str, float]:
-    """Where the documents list the keys of flattened ``columns``: the mean 0-based
-    position of each key among its parent object's keys (text order is kept).
-
-    One aggregation over key names; the result has one entry per column.
-    """
-    paths = flat_key_paths(schema)
-    wanted = [(c, paths[c]) for c in columns if c in paths]
-    if not wanted:
-        return {}
-    parts = []
-    for col, path in wanted:
-        parent = js.key_path(*path[:-1]) if len(path) > 1 else "$"
-        keys = F.json_object_keys(F.get_json_object(F.col(body_col), parent))
-        # Only documents whose text holds the key need parsing.
-        holding = raw.where(F.col(body_col).contains(f'"{path[-1]}"'))
-        parts.append(holding.select(F.lit(col).alias("c"), F.array_position(keys, path[-1]).alias("p")))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    rows = allp.where(F.col("p") > 0).groupBy("c").agg(F.avg("p").alias("p")).collect()
-    return {r["c"]: float(r["p"]) - 1 for r in rows}
-
-
 def drop_bulky_columns(df: DataFrame, names: Sequence[str] = BULKY_COLUMNS) -> DataFrame:
     """Drop the bulky flattened columns; absent names are ignored."""
     return df.drop(*names)
@@ -153,31 +112,28 @@ def _children(v: Column, kind: Column) -> Column:
     return F.when(kind == "object", entries).when(kind == "array", elems)
 
 
-def nesting_depth(schema_text: str) -> int:
-    """Deepest nesting of OBJECT<...>/ARRAY<...> in a variant schema string."""
-    depth = best = 0
-    for ch in schema_text:
-        if ch == "<":
-            depth += 1
-            best = max(best, depth)
-        elif ch == ">":
-            depth -= 1
-    return best
+def nesting_depth(body: Column) -> Column:
+    """How deep the objects and lists of a JSON text are nested."""
+    marks = F.regexp_replace(F.regexp_replace(body, r'"(?:[^"\\]|\\.)*+"', ""), r"[^\[\]{}]+", "")
+    return F.aggregate(
+        F.array_remove(F.split(marks, ""), ""), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        lambda a, c: F.struct((a["now"] + F.when(c.isin("[", "{"), 1).otherwise(-1)).alias("now"),
+                              F.when(c.isin("[", "{"), F.greatest(a["most"], a["now"] + 1)).otherwise(a["most"]).alias("most")),
+        lambda a: a["most"])
 
 
 def json_paths(raw: DataFrame) -> DataFrame:
     """(upload key, search_date, path, kind) for every value of every JSON-object body.
 
-    One aggregate (``schema_of_variant_agg``, partial per task) gives the deepest
-    nesting; then each document's levels are built in one projection with array
-    functions and exploded once, so every body is parsed a single time.
+    One aggregate gives the deepest nesting of any document, whatever kinds a path takes in the
+    others; then each document's levels are built in one projection with array functions and
+    exploded once.
     """
     base = (raw.select("doc_name", "uploaded_at", "search_date", js.parse_object(F.col("body")).alias("v"))
             .where(F.col("v").isNotNull())
             .select(F.concat_ws("|", "doc_name", F.col("uploaded_at").cast("string")).alias("doc_key"),
                     "search_date", "v"))
-    merged = base.agg(F.expr("schema_of_variant_agg(v)").alias("s")).first()
-    depth = nesting_depth(merged["s"] or "") if merged else 0
+    depth = raw.where(js.parse_object(F.col("body")).isNotNull()).agg(F.max(nesting_depth(F.col("body")))).first()[0] or 0
 
     def expand(level: Column) -> Column:
         containers = F.filter(level, lambda e: e["kind"].isin("object", "array"))

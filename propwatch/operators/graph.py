@@ -7,7 +7,7 @@ edge count linear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from propwatch.session import shared_dir
@@ -58,3 +58,18 @@ def relisting_groups(flat: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label").where(F.col("group_size") >= 2)
             .select(F.col("node").alias("propertyDetails_id"), F.col("label").alias("group_id"), "group_size"))
+
+
+def relisting_price_change(groups: DataFrame, flat: DataFrame) -> DataFrame:
+    """Asking prices of neighbouring ids of a relisting group: the last of the earlier and the first of the later.
+
+    They are compared only if both documents state the same offer type."""
+    when = F.struct("search_date", "doc_name")
+    offer = F.struct(F.col("propertyDetails_normalizedPrice").alias("price"), F.col("propertyDetails_offerType").alias("offer"))
+    ends = flat.groupBy("propertyDetails_id").agg(F.min_by(offer, when).alias("first"), F.max_by(offer, when).alias("last"))
+    order = Window.partitionBy("group_id").orderBy("propertyDetails_id")
+    pairs = groups.join(ends, "propertyDetails_id").select(
+        "group_id", F.lag("propertyDetails_id").over(order).alias("earlier_id"), F.col("propertyDetails_id").alias("later_id"),
+        F.lag("last").over(order).alias("e"), F.col("first").alias("l")).where(F.col("earlier_id").isNotNull())
+    return pairs.select("group_id", "earlier_id", "later_id", F.col("e.price").alias("earlier_price"), F.col("l.price").alias(
+        "later_price"), F.when(F.col("e.offer") == F.col("l.offer"), F.col("l.price") - F.col("e.price")).alias("price_change"))

@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from propwatch.operators.keys import latest_per_key
 
 KEY = "propertyDetails_id"
+# Fields that the detail API added over time, in the order in which the table took them up.
+ADDED_COLUMNS = ("propertyDetails_floorLevel", "propertyDetails_energy_label")
 
 
 def source_order() -> list[Column]:
@@ -82,27 +84,18 @@ def upsert(target: DataFrame, source: DataFrame, key: str = KEY,
     return _replace_matches(target, kept, key).unionByName(aligned)
 
 
-def evolved_columns(target: T.StructType, source: T.StructType, exclude: Sequence[str] = ("doc_name",),
-                    new_order: dict[str, float] | None = None) -> list[tuple[str, T.DataType]]:
-    """Target columns in order, then source columns the target lacks, with widened types.
-
-    New columns follow ``new_order`` (name -> rank, e.g. where the documents list
-    their keys) when given, else the source's column order.
+def evolved_columns(target: T.StructType, source: T.StructType,
+                    exclude: Sequence[str] = ("doc_name",)) -> list[tuple[str, T.DataType]]:
+    """Target columns in order, then source columns the target lacks, with widened types: first those of
+    ``ADDED_COLUMNS``, then the others as the source has them.
     """
     src = {f.name: f.dataType for f in source.fields if f.name not in exclude}
     out = [(f.name, wider_type(f.dataType, src[f.name]) if f.name in src else f.dataType)
            for f in target.fields]
     names = {f.name for f in target.fields}
     added = [(n, t) for n, t in src.items() if n not in names]
-    if new_order:
-        position = {n: i for i, (n, _) in enumerate(added)}
-        added.sort(key=lambda c: (new_order.get(c[0], float("inf")), position[c[0]]))
-    return out + added
-
-
-def new_columns(target: DataFrame, source: DataFrame, exclude: Sequence[str] = ("doc_name",)) -> list[str]:
-    """Source columns the target lacks."""
-    return [c for c in source.columns if c not in target.columns and c not in exclude]
+    rank = {n: i for i, n in enumerate(ADDED_COLUMNS)}
+    return out + sorted(added, key=lambda c: rank.get(c[0], len(rank)))
 
 
 def _aligned(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
@@ -112,18 +105,18 @@ def _aligned(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
 
 
 def upsert_evolving(target: DataFrame, source: DataFrame, key: str = KEY,
-                    order: Sequence[Column] | None = None, new_order: dict[str, float] | None = None,
+                    order: Sequence[Column] | None = None,
                     materialize: bool = True) -> DataFrame:
     """Merge that widens the schema: new source columns are appended, mixed number
     types become double, a column one side lacks is NULL in that side's rows."""
     kept, _ = split_source(source, key, order, materialize)
-    cols = evolved_columns(target.schema, source.schema, new_order=new_order)
+    cols = evolved_columns(target.schema, source.schema)
     return _aligned(_replace_matches(target, kept, key), cols).unionByName(_aligned(kept, cols))
 
 
-def overwrite(target: DataFrame, source: DataFrame, new_order: dict[str, float] | None = None) -> DataFrame:
+def overwrite(target: DataFrame, source: DataFrame) -> DataFrame:
     """Rows of ``source`` only, in the union of both schemas (old columns first)."""
-    return _aligned(source, evolved_columns(target.schema, source.schema, new_order=new_order))
+    return _aligned(source, evolved_columns(target.schema, source.schema))
 
 
 STORE_RENAMES = [

@@ -137,10 +137,13 @@ def scraped_from_pages(pages: DataFrame, price_mode: str = "clean") -> DataFrame
 
 
 def last_page_number(pages: DataFrame) -> DataFrame:
-    """Per (search_date, city, radius), the numeric maximum of the 'pn=' page numbers; 1 if none."""
+    """Per (search_date, city, radius), the numeric maximum of the 'pn=' page numbers; 1 if none.
+
+    Numbers beyond an integer are no page numbers and are skipped.
+    """
     hrefs = tx.anchor_hrefs(tx.clean_html(F.col("html")))
     nums = F.transform(F.filter(hrefs, lambda h: h.rlike(tx.PAGINATION_NUMBER)),
-                       lambda h: F.regexp_extract(h, tx.PAGINATION_NUMBER, 1).try_cast("bigint"))
+                       lambda h: F.regexp_extract(h, tx.PAGINATION_NUMBER, 1).try_cast("int"))
     per_page = pages.select("search_date", "city", "radius", F.array_max(nums).alias("m"))
     return (per_page.groupBy("search_date", "city", "radius")
             .agg(F.coalesce(F.max("m"), F.lit(1)).cast("int").alias("last_page")))

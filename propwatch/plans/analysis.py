@@ -132,3 +132,8 @@ def cross_search_overlap(spark: SparkSession, tables: str) -> DataFrame:
 def relisting_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of listing ids linked, directly or in a chain, by shared photo addresses."""
     return graph.relisting_groups(flat_raw(spark, tables, keep=("doc_name",)))
+
+
+def relisting_price_change(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether relisted properties come back cheaper: prices of neighbouring ids of each relisting group."""
+    return graph.relisting_price_change(relisting_groups(spark, tables), flat_raw(spark, tables))

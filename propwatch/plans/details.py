@@ -4,6 +4,7 @@ the day's documents in the raw zone and staging."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,10 @@ def response_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return rs.response_outcomes(read_table(spark, tables, "detail_responses"))
 
 
-def outcomes_checked(spark: SparkSession, tables: str) -> DataFrame:
-    """Fetch outcomes with the body check (not written)."""
-    return rs.accepted_bodies(response_outcomes(spark, tables))
+def outcomes_checked(spark: SparkSession, tables: str, run_date: dt.date | None = None) -> DataFrame:
+    """Fetch outcomes with the body check (not written), of all runs or of one."""
+    one = None if run_date is None else F.col("run_date") == F.lit(run_date)
+    return rs.accepted_bodies(rs.response_outcomes(read_table(spark, tables, "detail_responses", one)))
 
 
 def accepted_bodies(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -42,7 +44,7 @@ def accepted_bodies(spark: SparkSession, tables: str, out: str | None = None) ->
 
 def attached(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The run's changed listings joined to their accepted bodies."""
-    return rs.attach_details(change_set(spark, tables, run_date), outcomes_checked(spark, tables), run_date)
+    return rs.attach_details(change_set(spark, tables, run_date), outcomes_checked(spark, tables, run_date), run_date)
 
 
 def attach_details(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
@@ -64,7 +66,7 @@ def fetch_failure_summary(spark: SparkSession, tables: str) -> DataFrame:
 def retry_queue(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Changed listings of the run still without a usable document, with the reason."""
     changes = change_set(spark, tables, run_date)
-    checked = outcomes_checked(spark, tables)
+    checked = outcomes_checked(spark, tables, run_date)
     return rs.retry_queue(changes, rs.attach_details(changes, checked, run_date), checked, run_date)
 
 
@@ -100,7 +102,7 @@ def run_counts(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -
     extracted = pg.with_extraction(scanned_pages(spark, tables, run_date)).drop("html").checkpoint()
     listings = pg.scraped_listings(pg.latest_price_per_id(pg.pairs_of(extracted)))
     changes = cdc.new_or_changed(listings, read_table(spark, tables, "property_store")).checkpoint()
-    checked = outcomes_checked(spark, tables).checkpoint()
+    checked = outcomes_checked(spark, tables, run_date).checkpoint()
     return counts_by_stage(extracted, pg.rejects_of(extracted), listings, changes,
                            checked.where(F.col("run_date") == F.lit(run_date)),
                            rs.attach_details(changes, checked, run_date))
@@ -118,9 +120,8 @@ def land_documents(spark: SparkSession, docs: DataFrame, checked: DataFrame, run
     responses.  Returns the written documents."""
     write_counted(docs, f"{out}/documents", "documents")
     written = spark.read.parquet(f"{out}/documents")
-    zone_rows = written.select("doc_name", "search_date", F.lit(None).cast("timestamp_ntz").alias("uploaded_at"),
-                               "document")
-    zones.publish_raw(spark, zone_rows, raw_path, run_date, exists=path_exists(spark, raw_path))
+    zone_rows = written.select("doc_name", "search_date", F.localtimestamp().alias("uploaded_at"), "document")
+    zones.publish_raw(spark, zone_rows, raw_path, exists=path_exists(spark, raw_path))
     zones.refresh_stage(spark, raw_path, stage_path, run_date)
     day = checked.where(F.col("run_date") == F.lit(run_date))
     write_counted(day.where(~F.col("accepted")).select("id", "run_date", "outcome", "reason"),
@@ -132,20 +133,24 @@ def land_documents(spark: SparkSession, docs: DataFrame, checked: DataFrame, run
     return written
 
 
-def checked_once(spark: SparkSession, tables: str, out: str) -> DataFrame:
-    """The checked fetch outcomes, written once under ``out`` and read back, so that
+def checked_once(spark: SparkSession, tables: str, run_date: dt.date, out: str) -> DataFrame:
+    """The run's checked fetch outcomes, written once under ``out`` and read back, so that
     attaching, quarantining and counting do not parse the bodies again."""
-    write_counted(outcomes_checked(spark, tables), f"{out}/checked", "checked_responses")
+    write_counted(outcomes_checked(spark, tables, run_date), f"{out}/checked", "checked_responses")
     return spark.read.parquet(f"{out}/checked")
 
 
 def land_detail_documents(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE,
                           out: str | None = None) -> DataFrame:
-    """The run's stamped, named documents, published to the raw zone and staged."""
+    """The run's stamped, named documents, published to the raw zone and staged.
+
+    The zone in ``out`` lasts: a rerun replaces documents of the same name and keeps all others. Each run's
+    own tables go to a new folder."""
     out = out_dir(spark, "land_detail_documents", out)
-    checked = checked_once(spark, tables, out)
+    run = f"{out}/runs/{uuid.uuid4().hex}"
+    checked = checked_once(spark, tables, run_date, run)
     docs = rs.detail_documents(rs.attach_details(change_set(spark, tables, run_date), checked, run_date), run_date)
-    return land_documents(spark, docs, checked, run_date, f"{out}/raw", f"{out}/staging", out)
+    return land_documents(spark, docs, checked, run_date, f"{out}/raw", f"{out}/staging", run)
 
 
 def zone_from_uploads(raw: DataFrame) -> DataFrame:
@@ -154,11 +159,16 @@ def zone_from_uploads(raw: DataFrame) -> DataFrame:
                                               F.col("body").alias("document"))
 
 
+def publish_uploads(spark: SparkSession, raw: DataFrame, raw_path: str) -> None:
+    """Merge raw uploads into the zone at ``raw_path``, which may hold documents already."""
+    zones.publish_raw(spark, zone_from_uploads(raw), raw_path, exists=path_exists(spark, raw_path))
+
+
 def raw_publish_rerun(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Publish every upload day by day: each partition is replaced only after merging
     by doc_name, so later runs keep the day's other documents."""
     out = out_dir(spark, "raw_publish_rerun", out)
-    zones.write_zone(zone_from_uploads(read_table(spark, tables, "raw_documents")), f"{out}/raw")
+    publish_uploads(spark, read_table(spark, tables, "raw_documents"), f"{out}/raw")
     z = zones.read_zone(spark, f"{out}/raw")
     return z.select("doc_name", "search_date", "uploaded_at", F.col("document").alias("body"))
 
@@ -167,11 +177,11 @@ def raw_publish(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE,
                 out: str | None = None) -> DataFrame:
     """The raw zone after publishing the run's documents over the existing zone."""
     out = out_dir(spark, "raw_publish", out)
-    raw_path = f"{out}/raw"
-    zones.write_zone(zone_from_uploads(read_table(spark, tables, "raw_documents")), raw_path)
-    checked = checked_once(spark, tables, out)
+    raw_path, run = f"{out}/raw", f"{out}/runs/{uuid.uuid4().hex}"
+    publish_uploads(spark, read_table(spark, tables, "raw_documents"), raw_path)
+    checked = checked_once(spark, tables, run_date, run)
     docs = rs.detail_documents(rs.attach_details(change_set(spark, tables, run_date), checked, run_date), run_date)
-    land_documents(spark, docs, checked, run_date, raw_path, f"{out}/staging", out)
+    land_documents(spark, docs, checked, run_date, raw_path, f"{out}/staging", run)
     return zones.read_zone(spark, raw_path).select("doc_name", "search_date", "document")
 
 
@@ -180,7 +190,8 @@ def stage_refresh(spark: SparkSession, tables: str, run_date: dt.date = STAGE_DA
     """Staging after refreshing it from the raw zone for ``run_date``; raw is unchanged."""
     out = out_dir(spark, "stage_refresh", out)
     raw_path, stage_path = f"{out}/raw", f"{out}/staging"
-    zones.write_zone(zone_from_uploads(read_table(spark, tables, "raw_documents")), raw_path)
+    day = read_table(spark, tables, "raw_documents", F.col("search_date") == F.lit(run_date))
+    publish_uploads(spark, day, raw_path)
     zones.refresh_stage(spark, raw_path, stage_path, run_date)
     return zones.read_zone(spark, stage_path).select("doc_name", "uploaded_at", F.col("document").alias("body"))
 

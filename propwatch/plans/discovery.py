@@ -13,6 +13,7 @@ from propwatch.operators import cdc
 from propwatch.operators import pages as pg
 from propwatch.operators.keys import latest_per_key
 from propwatch.plans.common import matching_paths, out_dir, write_counted
+from propwatch.sources.partitions import merge_into_partitions
 from propwatch.sources.tables import read_table, read_table_or_none, table_path
 
 RUN_DATE = dt.date(2026, 4, 14)
@@ -180,33 +181,16 @@ def detail_requests(spark: SparkSession, tables: str, run_date: dt.date = RUN_DA
 
 
 def page_ingest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Load landed page files into a page table partitioned by search_date.
+    """Load landed page files into a page table partitioned by search_date, each with its latest landing
+    (of equally late ones that with the highest page_id).
 
-    Each run is a commit: names that do not match the page-name pattern are listed
-    apart, the committed rows plus landings newer than them are written to a new
-    version folder, and only then is a commit marker added.  A rerun into the same
-    ``out`` starts from the latest commit, so it loads only files not yet committed,
-    and a stop mid-write loses nothing and deletes nothing.
-    """
+    A rerun into the same ``out`` rewrites only the dates that the files touch. Names that don't match the
+    page-name pattern are listed apart."""
     out = out_dir(spark, "page_ingest", out)
     raw = read_table(spark, tables, "result_pages")
-    commit = uuid.uuid4().hex
-    commits = matching_paths(spark, f"{out}/commits/*/_SUCCESS")
     name = F.substring_index("file_path", "/", -1)
     write_counted(raw.where(~name.rlike(tx.PAGE_FILE_NAME)).select("page_id", "file_path", "landed_at"),
-                  f"{out}/skipped/{commit}", "skipped_files")
-    if commits:
-        latest = spark.read.text(commits[-1].rsplit("/", 1)[0]).first()[0]
-        committed = spark.read.parquet(latest).select(*pg.PAGE_COLUMNS)
-        seen = committed.select("file_path", F.col("landed_at").alias("__seen"))
-        fresh = (raw.join(seen, "file_path", "left")
-                 .where(F.col("__seen").isNull() | (F.col("landed_at") > F.col("__seen"))).drop("__seen"))
-        merged = pg.page_scan(fresh).unionByName(committed)
-        table = latest_per_key(merged, ["file_path"], [F.col("landed_at").desc()])
-    else:
-        table = pg.page_scan(raw)
-    version = f"{out}/versions/{commit}"
-    write_counted(table.select(*pg.PAGE_COLUMNS), version, "page_table", partition_by="search_date")
-    (spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("errorifexists")
-     .text(f"{out}/commits/{len(commits):08d}-{commit}"))
-    return spark.read.parquet(version).select(*pg.PAGE_COLUMNS)
+                  f"{out}/skipped/{uuid.uuid4().hex}", "skipped_files")
+    merge_into_partitions(spark, pg.page_scan(raw, keep_page_id=True), f"{out}/pages", "search_date", ["file_path"],
+                          [F.col("landed_at").desc(), F.col("page_id").desc()])
+    return spark.read.parquet(f"{out}/pages").select(*pg.PAGE_COLUMNS)

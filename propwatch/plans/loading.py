@@ -14,18 +14,18 @@ from propwatch.operators import merge as mg
 from propwatch.plans import details, discovery
 from propwatch.plans.common import log, mark_stage, out_dir, stage_folder, write_counted
 from propwatch.sources import zones
-from propwatch.sources.tables import read_table
+from propwatch.sources.tables import read_table, read_table_or_none, table_path
 
 LOAD_DATE = dt.date(2026, 4, 12)
 DATABASE, TABLE = "propwatch", "property"
 
 
 def flat_raw(spark: SparkSession, tables: str, search_date: dt.date | None = None,
-             keep: tuple[str, ...] = ("doc_name", "search_date")) -> DataFrame:
-    """Latest upload per doc_name, typed and flattened; optionally one search date."""
-    raw = read_table(spark, tables, "raw_documents")
-    if search_date is not None:
-        raw = raw.where(F.col("search_date") == F.lit(search_date))
+             keep: tuple[str, ...] = ("doc_name", "search_date"), up_to: dt.date | None = None) -> DataFrame:
+    """Latest upload per doc_name, typed and flattened; optionally of one search date, or of those ``up_to`` one."""
+    dates = (F.col("search_date") == F.lit(search_date) if search_date is not None
+             else F.col("search_date") <= F.lit(up_to) if up_to is not None else None)
+    raw = read_table(spark, tables, "raw_documents", dates)
     return dc.flatten_structs(dc.parse_documents(dc.latest_uploads(raw), keep=keep))
 
 
@@ -59,18 +59,6 @@ def day_source(spark: SparkSession, tables: str, run_date: dt.date | None) -> Da
     return dc.drop_bulky_columns(flat_raw(spark, tables, run_date, keep=("doc_name",)))
 
 
-def new_column_order(spark: SparkSession, tables: str, target: DataFrame, source: DataFrame,
-                     run_date: dt.date | None) -> dict[str, float]:
-    """Columns the merge adds are ordered as the documents list their keys."""
-    added = mg.new_columns(target, source)
-    if len(added) < 2:
-        return {}
-    raw = read_table(spark, tables, "raw_documents")
-    if run_date is not None:
-        raw = raw.where(F.col("search_date") == F.lit(run_date))
-    return dc.key_positions(raw, added)
-
-
 def upsert(spark: SparkSession, tables: str, run_date: dt.date = LOAD_DATE, out: str | None = None) -> DataFrame:
     """Fixed-schema merge of one day's documents, written to a new table version."""
     out = out_dir(spark, "upsert", out)
@@ -83,21 +71,21 @@ def upsert_evolving(spark: SparkSession, tables: str, out: str | None = None) ->
     """Backfill from the whole raw zone with schema evolution; written and registered."""
     out = out_dir(spark, "upsert_evolving", out)
     target, source = read_table(spark, tables, "property_store"), day_source(spark, tables, None)
-    merged = mg.upsert_evolving(target, source, new_order=new_column_order(spark, tables, target, source, None))
+    merged = mg.upsert_evolving(target, source)
     path = zones.write_version(merged, f"{out}/table")
     zones.register_table(spark, DATABASE, TABLE, path)
     return spark.read.parquet(path)
 
 
 def load_source(spark: SparkSession, source: DataFrame, target: DataFrame, out: str,
-                evolve: bool = True, new_order: dict[str, float] | None = None) -> str:
+                evolve: bool = True) -> str:
     """Merge a flat batch into ``target``: NULL-id rows written apart, the merged table
     written to a new version folder and registered as the current table.  Returns
     the version folder."""
     _, rejected = mg.split_source(source)
     write_counted(rejected, f"{out}/rejected_source", "rejected_source_rows")
     # The source was written by the caller, so reading it twice is a cheap scan.
-    merged = (mg.upsert_evolving(target, source, new_order=new_order, materialize=False) if evolve
+    merged = (mg.upsert_evolving(target, source, materialize=False) if evolve
               else mg.upsert(target, source, materialize=False))
     path = zones.write_version(merged, f"{out}/table")
     zones.register_table(spark, DATABASE, TABLE, path)
@@ -114,8 +102,7 @@ def load_day_upsert(spark: SparkSession, tables: str, run_date: dt.date = LOAD_D
     source = day_source(spark, tables, run_date)
     write_counted(source, f"{out}/flattened", "rows_flattened")
     source, target = spark.read.parquet(f"{out}/flattened"), read_table(spark, tables, "property_store")
-    path = load_source(spark, source, target, out,
-                       new_order=new_column_order(spark, tables, target, source, run_date))
+    path = load_source(spark, source, target, out)
     return spark.read.parquet(path)
 
 
@@ -124,7 +111,7 @@ def load_day_overwrite(spark: SparkSession, tables: str, run_date: dt.date = LOA
     """Rebuild the table from one day's documents, keeping the old columns in the schema."""
     out = out_dir(spark, "load_day_overwrite", out)
     target, source = read_table(spark, tables, "property_store"), day_source(spark, tables, run_date)
-    rebuilt = mg.overwrite(target, source, new_order=new_column_order(spark, tables, target, source, run_date))
+    rebuilt = mg.overwrite(target, source)
     path = zones.write_version(rebuilt, f"{out}/table")
     zones.register_table(spark, DATABASE, TABLE, path)
     table = spark.read.parquet(path)
@@ -132,24 +119,35 @@ def load_day_overwrite(spark: SparkSession, tables: str, run_date: dt.date = LOA
     return table
 
 
+def stored_before(spark: SparkSession, tables: str, store: str | None) -> DataFrame | None:
+    """The stored table that a day starts from; None before the first load."""
+    if store and "/" not in store:
+        return spark.table(store) if spark.catalog.tableExists(store) else None
+    return read_table_or_none(spark, store or table_path(tables, "property_store"))
+
+
 def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discovery.RUN_DATE,
-                  out: str | None = None) -> DataFrame:
+                  out: str | None = None, store: str | None = None) -> DataFrame:
     """The whole day: change set and requests, documents into raw and staging, merge.
 
+    ``store`` is the table that the day before left behind, as a Parquet folder or a catalog table
+    (``database.table``); by default it is the ``property_store`` among ``tables``. Without a stored table
+    every listing is new, and the day's documents make the first one.
+
     Each stage writes into its own attempt folder under ``out`` and is marked done
     afterwards; a rerun skips completed stages and starts an interrupted one afresh
     in a new folder, so a restart resumes without duplicating or deleting anything.
     """
     out = out_dir(spark, "daily_refresh", out)
-    raw_path = f"{out}/raw"
+    raw_path, stored = f"{out}/raw", stored_before(spark, tables, store)
     detect, done = stage_folder(spark, out, "detect")
     if not done:
-        discovery.write_change_detection(spark, tables, run_date, detect)
+        discovery.write_change_detection(spark, tables, run_date, detect, stored)
         mark_stage(spark, out, "detect", detect)
     land, done = stage_folder(spark, out, "land")
     if not done:
         changes = spark.read.parquet(f"{detect}/changes")
-        checked = details.checked_once(spark, tables, land)
+        checked = details.checked_once(spark, tables, run_date, land)
         attached = details.rs.attach_details(changes, checked, run_date)
         details.land_documents(spark, details.rs.detail_documents(attached, run_date), checked, run_date,
                                raw_path, f"{land}/staging", land)
@@ -159,33 +157,40 @@ def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discover
         staged = zones.read_zone(spark, f"{land}/staging")
         source = dc.drop_bulky_columns(dc.flatten_structs(dc.parse_documents(staged, body_col="document")))
         write_counted(source, f"{load}/flattened", "rows_flattened")
-        source, target = spark.read.parquet(f"{load}/flattened"), read_table(spark, tables, "property_store")
-        added = mg.new_columns(target, source)
-        # Stamped documents are re-serialized with sorted keys; the API's own key order
-        # is read from the day's response bodies.
-        bodies = read_table(spark, tables, "detail_responses").where(F.col("run_date") == F.lit(run_date))
-        order = dc.key_positions(bodies, added) if len(added) > 1 else {}
-        path = load_source(spark, source, target, load, new_order=order)
+        source = spark.read.parquet(f"{load}/flattened")
+        path = load_source(spark, source, source.drop("doc_name").limit(0) if stored is None else stored, load)
         spark.createDataFrame([(path,)], "value string").coalesce(1).write.text(f"{load}/table_path")
         rd = spark.read.parquet
         counts = details.counts_by_stage(
             rd(f"{detect}/pages"), rd(f"{detect}/rejected_pages"), rd(f"{detect}/listings"), rd(f"{detect}/changes"),
-            rd(f"{land}/checked").where(F.col("run_date") == F.lit(run_date)),
-            rd(f"{land}/documents"))
+            rd(f"{land}/checked"), rd(f"{land}/documents"))
         write_counted(counts, f"{load}/run_counts", "run_counts")
         mark_stage(spark, out, "load", load)
     return spark.read.parquet(spark.read.text(f"{load}/table_path").first()[0])
 
 
+def catch_up_refresh(spark: SparkSession, tables: str,
+                     run_dates: tuple[dt.date, ...] = (dt.date(2026, 4, 13), dt.date(2026, 4, 14)),
+                     out: str | None = None, store: str | None = None) -> DataFrame:
+    """The daily refresh for several missed days in order, each on the table the day before left behind.
+
+    A rerun into the same ``out`` goes on with the first day that is not complete."""
+    out, table = out_dir(spark, "catch_up_refresh", out), None
+    for day in sorted(run_dates):
+        table = daily_refresh(spark, tables, day, f"{out}/{day:%Y-%m-%d}", store)
+        store = table.inputFiles()[0].rsplit("/", 1)[0]
+    return table
+
+
 def snapshot_as_of(spark: SparkSession, tables: str, as_of: dt.date = dt.date(2026, 4, 8)) -> DataFrame:
     """The listings as they stood on an earlier date, rebuilt from the raw zone."""
-    return hs.snapshot_as_of(flat_raw(spark, tables), as_of)
+    return hs.snapshot_as_of(flat_raw(spark, tables, up_to=as_of), as_of)
 
 
 def snapshot_diff(spark: SparkSession, tables: str, before: dt.date = dt.date(2026, 4, 5),
                   after: dt.date = dt.date(2026, 4, 12)) -> DataFrame:
     """Listings added or re-priced between two past dates."""
-    flat = flat_raw(spark, tables)
+    flat = flat_raw(spark, tables, up_to=max(before, after))
     return hs.snapshot_diff(hs.snapshot_as_of(flat, before), hs.snapshot_as_of(flat, after))
 
 

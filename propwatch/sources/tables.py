@@ -6,7 +6,7 @@ the scan through whatever the job selects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 TABLES = ("searches", "result_pages", "detail_responses", "raw_documents", "property_store", "file_manifest")
 
@@ -20,34 +20,24 @@ def table_path(folder: str, name: str) -> str:
 TEXT_TABLES = ("result_pages", "raw_documents", "detail_responses", "pages")
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total length of the files a scan reads (call only when they are few)."""
-    sc = df.sparkSession.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = sc._jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out over the session's cores when the scan yields fewer partitions than that.
 
-
-def spread(df: DataFrame, max_bytes: int = 4 << 30) -> DataFrame:
-    """Spread a small scan that yields fewer partitions than the session's parallelism.
-
-    A file with one large row group is read by one task, and text-heavy per-row work
-    then runs serially.  Only inputs of at most ``max_bytes`` are redistributed (a
-    cheap shuffle); large inputs pass through unchanged, so no big shuffle is added.
-    """
+    A file with one large row group is read by one task, and heavy work on its rows would run
+    serially, the more so the larger the file."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target and input_bytes(df) <= max_bytes:
-        return df.repartition(target)
-    return df
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
 
+def read_table(spark: SparkSession, folder: str, name: str, where: Column | None = None,
+               spread_text: bool = True) -> DataFrame:
+    """The table ``name`` stored as ``{folder}/{name}.parquet``, only the rows that pass ``where``.
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``{folder}/{name}.parquet``."""
+    With ``spread_text``, tables of whole pages or documents are dealt out over all cores (see
+    :func:`spread`) if their files don't already do that."""
     df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if name in TEXT_TABLES else df
+    df = df if where is None else df.where(where)
+    return spread(df) if spread_text and name in TEXT_TABLES else df
 
 
 def read_table_or_none(spark: SparkSession, path: str | None) -> DataFrame | None:

@@ -1,7 +1,6 @@
 """Streaming jobs: page changes, fetch outcomes and the raw zone's latest documents.
 
-The registered jobs read the crawl's tables as file streams (the table folder with
-a file-name filter) and run them to completion with ``availableNow``; in
+The registered jobs read the crawl's tables as file streams and run them to completion with ``availableNow``; in
 production the same functions take the landing folders and run continuously.
 """
 
@@ -18,14 +17,13 @@ from propwatch.operators import responses as rs
 from propwatch.plans.common import out_dir, path_exists
 from propwatch.sources.tables import read_table, table_path
 from propwatch.operators.keys import latest_per_key
-from propwatch.streaming.state import merge_into_partitions, touched_values
+from propwatch.sources.partitions import merge_into_partitions, touched_values
 
 
 def table_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A table of the folder read as a file stream (new files are new micro-batches)."""
-    schema = spark.read.parquet(table_path(tables, name)).schema
-    return (spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1).load(tables))
+    """A table read as a file stream, be it one file or a folder of part files (new files are new micro-batches)."""
+    path = table_path(tables, name)
+    return folder_stream(spark, path, spark.read.parquet(path).schema)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -41,6 +39,10 @@ def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+CHANGES_SCHEMA = ("search_date date, id string, fingerprint string, city string, radius string, "
+                  "last_normalized_price string, batch_id bigint")
+
+
 def page_changes_sink(spark: SparkSession, store: DataFrame | None, out: str,
                       lateness: dt.timedelta = dt.timedelta(days=2)):
     """foreachBatch sink for landed result pages.
@@ -88,16 +90,18 @@ def page_changes_sink(spark: SparkSession, store: DataFrame | None, out: str,
             return
         horizon = (landed_up_to - lateness).date() - dt.timedelta(days=1)
         current_changes = current_page_changes(spark, out).where(F.col("search_date") <= F.lit(horizon))
-        emitted = (spark.read.parquet(final_path).select("search_date").distinct()
-                   if path_exists(spark, final_path) else None)
+        emitted = (spark.read.parquet(f"{final_path}/dates").select("search_date").distinct()
+                   if path_exists(spark, f"{final_path}/dates") else None)
         due = current_changes.select("search_date").distinct()
         if emitted is not None:
             due = due.join(emitted, "search_date", "left_anti")
         due_dates = set(touched_values(due, "search_date")) | {d for d in dates if d <= horizon}
         if due_dates:
-            (current_changes.where(F.col("search_date").isin(list(due_dates))).checkpoint()
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("search_date")
-             .parquet(final_path))
+            # Written under the batch with the dates it covers, so that a date left without changes loses its old ones.
+            for part, rows in (("changes", current_changes.where(F.col("search_date").isin(list(due_dates)))),
+                               ("dates", spark.createDataFrame([(d,) for d in sorted(due_dates)], "search_date date"))):
+                (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{final_path}/{part}"))
 
     return sink
 
@@ -112,11 +116,21 @@ def _changes_with_date(scraped: DataFrame, store: DataFrame | None) -> DataFrame
     return scraped.join(s, cond, "left_anti").select("search_date", *cdc.CHANGE_COLUMNS)
 
 
+def _latest_changes(spark: SparkSession, dates: str, changes: str) -> DataFrame:
+    """Per search date, the changes of the latest batch that lists it; a batch may have found none."""
+    last = spark.read.parquet(dates).groupBy("search_date").agg(F.max("batch_id").alias("batch_id"))
+    rows = spark.read.schema(CHANGES_SCHEMA).parquet(changes)
+    return rows.join(last, ["search_date", "batch_id"]).select("search_date", *cdc.CHANGE_COLUMNS)
+
+
 def current_page_changes(spark: SparkSession, out: str) -> DataFrame:
     """Per search date, the change set written by the latest batch that touched it."""
-    touched = spark.read.parquet(f"{out}/touched").groupBy("search_date").agg(F.max("batch_id").alias("batch_id"))
-    changes = spark.read.parquet(f"{out}/changes")
-    return changes.join(touched, ["search_date", "batch_id"]).select("search_date", *cdc.CHANGE_COLUMNS)
+    return _latest_changes(spark, f"{out}/touched", f"{out}/changes")
+
+
+def final_page_changes(spark: SparkSession, out: str) -> DataFrame:
+    """The change sets of complete search dates."""
+    return _latest_changes(spark, f"{out}/final/dates", f"{out}/final/changes")
 
 
 def streaming_page_changes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -126,8 +140,7 @@ def streaming_page_changes(spark: SparkSession, tables: str, out: str | None = N
     run_to_end(table_stream(spark, tables, "result_pages"), page_changes_sink(spark, store, out),
                f"{out}/checkpoint")
     if not path_exists(spark, f"{out}/touched"):
-        return spark.createDataFrame([], "search_date date, id string, fingerprint string, city string, "
-                                         "radius string, last_normalized_price string")
+        return spark.createDataFrame([], CHANGES_SCHEMA).drop("batch_id")
     return current_page_changes(spark, out)
 
 

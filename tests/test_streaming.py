@@ -46,7 +46,7 @@ def test_page_changes_over_batches_and_restart(spark, scratch):
     assert spark.read.parquet(f"{out}/touched").select("batch_id").distinct().count() == 4
     last = pages.agg(F.max("landed_at")).first()[0]
     horizon = (last - dt.timedelta(days=2)).date() - dt.timedelta(days=1)
-    final = spark.read.parquet(f"{out}/final").select(*want.columns)
+    final = st.final_page_changes(spark, out).select(*want.columns)
     done = want.where(F.col("search_date") <= F.lit(horizon))
     assert done.count() > 0
     assert final.exceptAll(done).count() == 0 and done.exceptAll(final).count() == 0
