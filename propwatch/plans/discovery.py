@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from propwatch.functions import text as tx
 from propwatch.operators import cdc
 from propwatch.operators import pages as pg
-from propwatch.operators.keys import latest_per_key
-from propwatch.plans.common import matching_paths, out_dir, write_counted
+from propwatch.plans.common import out_dir, path_exists, write_counted
 from propwatch.sources.partitions import merge_into_partitions
 from propwatch.sources.tables import read_table, read_table_or_none, table_path
 
@@ -184,13 +183,17 @@ def page_ingest(spark: SparkSession, tables: str, out: str | None = None) -> Dat
     """Load landed page files into a page table partitioned by search_date, each with its latest landing
     (of equally late ones that with the highest page_id).
 
-    A rerun into the same ``out`` rewrites only the dates that the files touch. Names that don't match the
+    A rerun into the same ``out`` rewrites only the dates that have new landings. Names that don't match the
     page-name pattern are listed apart."""
     out = out_dir(spark, "page_ingest", out)
     raw = read_table(spark, tables, "result_pages")
     name = F.substring_index("file_path", "/", -1)
     write_counted(raw.where(~name.rlike(tx.PAGE_FILE_NAME)).select("page_id", "file_path", "landed_at"),
                   f"{out}/skipped/{uuid.uuid4().hex}", "skipped_files")
-    merge_into_partitions(spark, pg.page_scan(raw, keep_page_id=True), f"{out}/pages", "search_date", ["file_path"],
+    pages = pg.page_scan(raw, keep_page_id=True)
+    if path_exists(spark, f"{out}/pages"):
+        landing = ["file_path", "page_id", "landed_at"]
+        pages = pages.join(spark.read.parquet(f"{out}/pages").select(*landing), landing, "left_anti")
+    merge_into_partitions(spark, pages, f"{out}/pages", "search_date", ["file_path"],
                           [F.col("landed_at").desc(), F.col("page_id").desc()])
     return spark.read.parquet(f"{out}/pages").select(*pg.PAGE_COLUMNS)
