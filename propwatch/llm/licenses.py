@@ -50,17 +50,28 @@ class Matcher:
     2 min(a, b) / (a + b), which leaves only templates of about the same size to compare with."""
 
     def __init__(self, templates: dict[str, list[str]], min_dice: float):
-        self.min_dice, self.by_size, self.pairs = min_dice, {}, set()
+        self.min_dice, self.by_size, marks = min_dice, {}, set()
         for name, texts in sorted(templates.items()):
             for t in texts:
                 own = bigrams(t)
                 self.by_size.setdefault(own.total(), []).append((name, own))
-                self.pairs |= own.keys()
+                marks |= self.marks(own)
         bounds = lambda n: (min_dice * n / (2 - min_dice), (2 - min_dice) * n / min_dice)
         sizes = range(int(bounds(max(self.by_size, default=0))[1]) + 1)
         self.near = {n: own for n in sizes if n and (own := [
             x for size, all_of in self.by_size.items() if bounds(n)[0] <= size <= bounds(n)[1] for x in all_of])}
         self.longest = max(self.near, default=0)
+        self.marked = re.compile(r"(?i)(?<![^\W_])(?:" + "|".join(map(re.escape, sorted(marks))) + r")(?![^\W_])" if marks else r"(?!)")
+
+    def marks(self, own: Counter) -> set[str]:
+        """Words of a template, longest first, of which every text that is close enough has one: such a text
+        lacks at most a share (2 - 2d) / (2 - d) of the template's pairs, and these words stand in more."""
+        chosen, spare = set(), own.total() * (2 - 2 * self.min_dice) / (2 - self.min_dice)
+        for word in sorted({w for pair in own for w in pair if w}, key=lambda w: (-len(w), w)):
+            if sum(n for pair, n in own.items() if chosen & set(pair)) > spare + 1e-9:
+                break
+            chosen.add(word)
+        return chosen
 
     def best(self, line: str) -> tuple[str, float] | None:
         """The closest template's licence and its Dice coefficient; of equals the first by name."""
@@ -69,31 +80,61 @@ class Matcher:
         dice, name = min(found, key=lambda x: (-x[0], x[1]), default=(0, ""))
         return (name, dice) if dice >= self.min_dice and found else None
 
+    def size(self, line: str) -> int:
+        """The number of words, exact for lines that are short enough for a template."""
+        return len(_WORD.findall(line[:40 * self.longest]))
+
+    def runs(self, lines: list[str], i: int, taken: set[int]) -> Iterator[range]:
+        """Runs of several lines that are short enough for a template and have line i as their first marked one.
+        They end at lines without words and at those that are taken."""
+        size = lambda j: self.size(lines[j]) if 0 <= j < len(lines) and j not in taken else 0
+        first, before = i, size(i)
+        while before < self.longest and size(first):
+            last, n = i, before
+            while n < self.longest and size(last):
+                if last > first:
+                    yield range(first, last + 1)
+                last += 1
+                n += size(last)
+            first -= 1
+            if first >= 0 and self.marked.search(lines[first]):
+                break
+            before += size(first)
+
+    def notices(self, text: str) -> list[dict]:
+        """Licence notices by line: whole lines and their sentences, then notices wrapped over several lines."""
+        lines = text.split("\n") if self.marked.search(text) else []
+        marked, found = [i for i, line in enumerate(lines) if self.marked.search(line)], {}
+        for i in marked:
+            parts = [lines[i]] if self.size(lines[i]) < self.longest else []
+            parts += re.split(r"(?<=[.:;])\s+(?=[A-Z])", lines[i])
+            for name, dice in sorted(filter(None, map(self.best, dict.fromkeys(parts)))):
+                found[i, name] = dice
+        taken = {i for i, _ in found}
+        for i in marked:
+            wrapped = [(-hit[1], run.start, run.stop, hit[0]) for run in self.runs(lines, i, taken)
+                       if (hit := self.best("\n".join(lines[run.start:run.stop])))] if i not in taken else []
+            if wrapped:
+                dice, first, end, name = min(wrapped)
+                found[first, name] = -dice
+                taken |= set(range(first, end))
+        return [{"line": i, "license": name, "dice": dice} for (i, name), dice in sorted(found.items())]
+
 
 def scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE, id_col: str = "doc_id",
          text: str = "text") -> DataFrame:
     """(doc_id, licenses, notices) for every row: the licences named in it, sorted, and each notice with its
-    line from 0, licence and Dice coefficient.
+    line from 0 (the first, if it is wrapped), licence and Dice coefficient.
+
+    Every line of a text is compared, every sentence of a line, and lines joined with their neighbours. Null
+    texts have no notices; repeated rows are scanned one by one."""
+    notice = pa.list_(pa.struct([("line", pa.int32()), ("license", pa.string()), ("dice", pa.float64())]))
 
-    Every line of a text is compared, and every sentence of a longer line. Null texts have no
-    notices; repeated rows are scanned one by one."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(templates, min_dice)
-        # A line within the bounds shares a word pair with a template; most share none of its rarer words.
-        words = {w for p in matcher.pairs for w in p if len(w) > 2}
-        hint = re.compile(r"(?i)\b(?:" + "|".join(sorted(map(re.escape, words), key=len, reverse=True)) + r")\b") if words else None
-        kind = pa.list_(pa.struct([("line", pa.int32()), ("license", pa.string()), ("dice", pa.float64())]))
         for b in batches:
-            found = []
-            for t in b.column(1).to_pylist():
-                own = []
-                for i, line in enumerate((t or "").split("\n")):
-                    parts = [line] if len(_WORD.findall(line[:40 * matcher.longest])) < matcher.longest else []
-                    parts += re.split(r"(?<=[.:;])\s+(?=[A-Z])", line)
-                    hits = [m for p in dict.fromkeys(parts) if hint and hint.search(p) and (m := matcher.best(p))]
-                    own += [{"line": i, "license": name, "dice": dice} for name, dice in dict(sorted(hits, key=lambda x: x[1])).items()]
-                found.append(own)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, kind)], ["doc_id", "notices"])
+            found = [matcher.notices(t or "") for t in b.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, notice)], ["doc_id", "notices"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text).mapInArrow(find, f"doc_id {kind}, notices array<struct<line:int,license:string,dice:double>>").select(

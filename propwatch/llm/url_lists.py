@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LABELS = 8     # host names are compared by their last labels, up to so many
+MAX_HOST = 253     # characters of the longest host name that DNS allows
 
 
 def host(url: Column) -> Column:
-    """The host of a URL in lower case, without user, port and final dot; null if it has none."""
+    """The host of a URL in lower case, without user, port and final dot; null if it has none or one that is
+    too long for a host."""
     name = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:@\s]+)", 1)
-    return F.nullif(F.rtrim(name, F.lit(".")), F.lit(""))
+    name = F.rtrim(name, F.lit("."))
+    return F.when(F.length(name).between(1, MAX_HOST), name)
 
 
 def intervals(entries: DataFrame) -> DataFrame:
@@ -37,14 +39,11 @@ def judge(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url:
     own = captures.select(F.col(id_col), host(F.col(url)).alias("host"), F.col(fetched).cast("date").alias("fetched_on"))
     days = own.where("host is not null and fetched_on is not null").select("host", "fetched_on").distinct()
     labels = F.split("host", r"\.")
-    above = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(MAX_LABELS))),
-                        lambda n: F.array_join(F.slice(labels, F.size(labels) - n + 1, n), "."))
-    asked = days.select("host", "fetched_on", F.explode(F.array_distinct(F.array_append(above, F.col("host")))).alias("domain"),
-                        F.trunc("fetched_on", "month").alias("month"))
-    last = captures.agg(F.max(F.col(fetched).cast("date")).alias("last"))
-    held = intervals(entries)
-    end = F.least(F.coalesce(F.date_sub("valid_to", 1), F.lit(last.first()["last"]).cast("date")), F.lit(last.first()["last"]).cast("date"))
-    by_month = held.withColumn("end", end).where("valid_from <= end").withColumn("month", F.explode(F.sequence(
+    above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
+    asked = days.select("host", "fetched_on", F.explode(above).alias("domain"), F.trunc("fetched_on", "month").alias("month"))
+    last = F.lit(captures.agg(F.max(F.col(fetched).cast("date"))).first()[0]).cast("date")
+    end = F.least(F.coalesce(F.date_sub("valid_to", 1), last), last)     # an open interval lasts to the last capture
+    by_month = intervals(entries).withColumn("end", end).where("valid_from <= end").withColumn("month", F.explode(F.sequence(
         F.trunc("valid_from", "month"), F.trunc("end", "month"), F.expr("interval 1 month"))))
     hits = (asked.join(by_month, ["domain", "month"]).where("fetched_on between valid_from and end")
             .groupBy("host", "fetched_on").agg(F.array_sort(F.collect_set("list")).alias("lists")))

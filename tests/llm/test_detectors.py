@@ -45,6 +45,15 @@ def test_license_lines(spark):
     assert got[:5] == [[], [], ["Apache-2.0"], ["CC-BY-NC-4.0", "MIT"], ["MIT"]] and got[6:] == [["MIT"], ["GPL-3.0"]]
 
 
+def test_wrapped_license_notices():
+    matcher = licenses.Matcher(licenses.TEMPLATES, licenses.MIN_DICE)
+    mit, apache = licenses.TEMPLATES["MIT"][1].split(), licenses.TEMPLATES["Apache-2.0"][0]
+    wrapped = [" ".join(["#", *mit[i:i + 9]]) for i in range(0, len(mit), 9)]
+    got = matcher.notices("\n".join(["# Tools for maps", "#", *wrapped, "#", "# " + apache, "import os"]))
+    assert [(n["line"], n["license"]) for n in got] == [(2, "MIT"), (3 + len(wrapped), "Apache-2.0")] and got[0]["dice"] == 1
+    assert matcher.notices("\n\n".join(wrapped)) == [] and matcher.notices("license\n" * 3000) == []
+
+
 def test_size_bounds_lose_no_template():
     rng, matcher = random.Random(8), licenses.Matcher(licenses.TEMPLATES, 0.6)
     for texts in licenses.TEMPLATES.values():
@@ -57,6 +66,7 @@ def test_size_bounds_lose_no_template():
                        for all_of in licenses.TEMPLATES.values() for t in all_of)
             best = matcher.best(" ".join(own))
             assert (best is not None) == (dice >= 0.6) and (best is None or best[1] == dice)
+            assert best is None or matcher.marked.search(" ".join(own))
 
 
 def test_forest_removes_false_secrets(spark):
@@ -78,7 +88,7 @@ def test_forest_removes_false_secrets(spark):
 def test_captures_meet_the_entries_of_their_day(spark):
     rng, start = random.Random(10), dt.date(2024, 1, 1)
     day = lambda: start + dt.timedelta(rng.randrange(500))
-    hosts = ["a.com", "b.a.com", "x.b.a.com", "c.org", "192.0.2.1"]
+    hosts = ["a.com", "b.a.com", "x.b.a.com", "c.org", "192.0.2.1", "9.8.7.6.5.4.3.a.com", "z.9.8.7.6.5.4.3.a.com"]
     entries = [(rng.choice("pq"), rng.choice(hosts), rng.choice(["add", "remove"]), day()) for _ in range(60)] + [(None, "a.com", "add", day())]
     urls = [f"https://User@{h.upper()}:80/p?q=//z.com" for h in hosts] + ["nothing", None, "//c.org./x"]
     captures = [(i, rng.choice(urls), day() if i % 20 else None, "x") for i in range(400)]
