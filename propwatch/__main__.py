@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", help="folder to write the result (and the job's own outputs) to")
     p.add_argument("--run-date", type=dt.date.fromisoformat)
     p.add_argument("--store", help="stored property table to start from: a Parquet folder, or database.table")
+    p.add_argument("--landing", help="folder of landed files, with html/ and out/ in it")
     p.add_argument("--master", default=None, help="Spark master; by default that of the launcher")
     p.add_argument("--list", action="store_true")
     a = p.parse_args(argv)
@@ -52,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["run_date"] = a.run_date
     if a.store and "store" in params:
         kwargs["store"] = a.store
+    if a.landing and "landing" in params:
+        kwargs["landing"] = a.landing
     if a.out and "out" in params:
         kwargs["out"] = f"{a.out.rstrip('/')}/work"
     result = fn(spark, a.tables, **kwargs)

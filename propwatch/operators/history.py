@@ -102,22 +102,31 @@ def delisted_listings(current: DataFrame, run_pages: DataFrame, run_ids: DataFra
     return missing.select("propertyDetails_id", "city", "radius", "search_date", "price")
 
 
-def search_inventory_daily(pages: DataFrame, rejected: DataFrame, scraped: DataFrame,
-                           store: DataFrame) -> DataFrame:
-    """Per search and crawl day: pages, rejected pages, listings, unpriced and unknown listings."""
-    keys = ["search_date", "city", "radius"]
-    p = pages.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_pages"))
-    r = rejected.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rejected"))
+def search_inventory_daily(extracted: DataFrame, store: DataFrame) -> DataFrame:
+    """Per search and crawl day: pages, rejected pages, listings, unpriced and unknown listings.
+
+    ``extracted`` holds pages with their ``ids`` and ``prices``. Every page gives one row for itself, without an
+    id, and one per listing unless it is rejected, so that a single aggregation counts pages and keeps each
+    listing's last occurrence of the day.
+    """
+    paired = F.size("ids") == F.size("prices")
+    after_page = lambda c: F.concat(F.array(F.lit(None).cast("string")),
+                                    F.when(paired, F.col(c)).otherwise(F.array().cast("array<string>")))
+    rows = extracted.select(
+        "search_date", "city", "radius", "page_no", (~paired).alias("rejected"),
+        F.posexplode(F.arrays_zip(after_page("ids").alias("id"), after_page("prices").alias("price"))).alias("pos", "p"))
+    page = F.col("id").isNull()
+    kept = (rows.select("*", "p.id", "p.price")
+            .groupBy("search_date", "id", F.when(page, F.col("city")).alias("page_city"), F.when(page, F.col("radius")).alias("page_radius"))
+            .agg(F.max(F.struct("page_no", "pos", "city", "radius", "price")).alias("last"),
+                 F.count(F.lit(1)).alias("n"), F.count_if("rejected").alias("n_rejected")))
     known = (store.where(F.col("propertyDetails_id").isNotNull())
              .select(tx.plain_integer_text(F.col("propertyDetails_id")).alias("id")).distinct()
-             .withColumn("__known", F.lit(True)))
-    s = (scraped.join(known, "id", "left").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_listings"),
-        F.count_if(F.col("last_normalized_price") == "").alias("n_unpriced"),
-        F.count_if(F.col("__known").isNull()).alias("n_unknown")))
-    out = p.join(r, keys, "left").join(s, keys, "left")
-    return out.fillna(0, ["n_rejected", "n_listings", "n_unpriced", "n_unknown"]).select(
-        *keys, "n_pages", "n_rejected", "n_listings", "n_unpriced", "n_unknown")
+             .withColumn("known", F.lit(True)))
+    return (kept.join(known, "id", "left").groupBy("search_date", "last.city", "last.radius").agg(
+        F.sum(F.when(page, F.col("n"))).alias("n_pages"), F.sum(F.when(page, F.col("n_rejected"))).alias("n_rejected"),
+        F.count("id").alias("n_listings"), F.count_if(~page & (F.col("last.price") == "")).alias("n_unpriced"),
+        F.count_if(~page & F.col("known").isNull()).alias("n_unknown")))
 
 
 def cross_search_overlap(pairs: DataFrame) -> DataFrame:

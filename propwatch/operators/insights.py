@@ -8,14 +8,13 @@ median aggregates to distinct (city, price) counts first and ranks only those.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propwatch.functions import text as tx
 from propwatch.operators.keys import latest_per_key
+from propwatch.session import shared_dir
 
 SERVING_COLUMNS = ["propertyDetails_id", "price", "living_area", "rooms", "property_type", "offer_type",
                    "city", "radius", "search_date", "locality", "latitude", "longitude", "title", "price_per_m2"]
@@ -66,7 +65,11 @@ def exact_median(df: DataFrame, group: str, value: str, accuracy: int = 10000) -
 
 
 def location_summary(current: DataFrame) -> DataFrame:
-    """Per city: priced and unpriced counts, min, exact median and max price."""
+    """Per city: priced and unpriced counts, min, exact median and max price.
+
+    The median reads its input several times, so the two columns are checkpointed first."""
+    shared_dir(current.sparkSession)
+    current = current.select("city", "price").checkpoint()
     stats = current.groupBy("city").agg(
         F.count("price").alias("n_priced"),
         F.count_if(F.col("price").isNull()).alias("n_unpriced"),
@@ -137,37 +140,30 @@ def distinct_listings_approx(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
 def price_factors_fit(spark: SparkSession, serving: DataFrame) -> DataFrame:
     """Least-squares fit of ln(price) on ln(living area), rooms and city indicators.
 
-    Spark reduces the rows to per-city sufficient statistics (sums of products); only
-    that small table, one row per city, reaches the driver, where the normal
-    equations are solved.
+    Within a city its indicator is constant, so the slopes are those of the values centred by city: two
+    equations over sums that Spark adds up. Each city's term follows from its means, one row per city.
+    The smallest city name is the baseline.
     """
     rows = serving.where((F.col("offer_type") == "buy") & (F.col("price") > 0)
                          & (F.col("living_area") > 0) & F.col("rooms").isNotNull())
-    x1, x2, y = F.log(F.col("living_area").cast("double")), F.col("rooms"), F.log(F.col("price").cast("double"))
-    stats = (rows.select("city", x1.alias("x1"), x2.alias("x2"), y.alias("y"))
-             .groupBy("city").agg(
-                 F.count(F.lit(1)).alias("n"), F.sum("x1").alias("s1"), F.sum("x2").alias("s2"),
-                 F.sum(F.col("x1") * F.col("x1")).alias("s11"), F.sum(F.col("x1") * F.col("x2")).alias("s12"),
-                 F.sum(F.col("x2") * F.col("x2")).alias("s22"), F.sum("y").alias("sy"),
-                 F.sum(F.col("x1") * F.col("y")).alias("s1y"), F.sum(F.col("x2") * F.col("y")).alias("s2y"))
-             .orderBy("city").collect())
+    x1, x2, y = F.log(F.col("living_area").cast("double")), F.col("rooms").cast("double"), F.log(F.col("price").cast("double"))
+    pairs = {"s11": ("x1", "x1"), "s12": ("x1", "x2"), "s22": ("x2", "x2"), "s1y": ("x1", "y"), "s2y": ("x2", "y")}
+    shared_dir(spark)
+    cities = (rows.select("city", x1.alias("x1"), x2.alias("x2"), y.alias("y")).groupBy("city").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in ("x1", "x2", "y")],
+        *[(F.covar_pop(a, b) * F.count(F.lit(1))).alias(name) for name, (a, b) in pairs.items()]).checkpoint())
+    total = cities.agg(F.sum("n").alias("n"), *[F.sum(name).alias(name) for name in pairs],
+                       F.min(F.struct("city", "mean_x1", "mean_x2", "mean_y")).alias("base")).first()
     schema = "term string, coefficient double, n_obs bigint"
-    if not stats:
+    if total["n"] is None:
         return spark.createDataFrame([], schema)
-    cities = [r["city"] for r in stats]
-    terms = ["intercept", "log_living_area", "rooms"] + [f"city={c}" for c in cities[1:]]
-    p = len(terms)
-    xtx, xty = np.zeros((p, p)), np.zeros(p)
-    for i, r in enumerate(stats):
-        block = np.array([[r["n"], r["s1"], r["s2"]], [r["s1"], r["s11"], r["s12"]], [r["s2"], r["s12"], r["s22"]]])
-        xtx[:3, :3] += block
-        xty[:3] += [r["sy"], r["s1y"], r["s2y"]]
-        if i > 0:
-            j = 2 + i
-            xtx[j, j] = r["n"]
-            xtx[j, :3] = xtx[:3, j] = [r["n"], r["s1"], r["s2"]]
-            xty[j] = r["sy"]
-    coef = np.linalg.lstsq(xtx, xty, rcond=None)[0]
-    n_obs = int(sum(r["n"] for r in stats))
-    out = [(t, float(c) if math.isfinite(c) else None, n_obs) for t, c in zip(terms, coef)]
-    return spark.createDataFrame(out, schema)
+    slopes = np.linalg.lstsq(np.array([[total["s11"], total["s12"]], [total["s12"], total["s22"]]]),
+                             np.array([total["s1y"], total["s2y"]]), rcond=None)[0]
+    area, rooms = map(float, slopes)
+    base = total["base"]
+    intercept = base["mean_y"] - area * base["mean_x1"] - rooms * base["mean_x2"]
+    own = F.col("mean_y") - area * F.col("mean_x1") - rooms * F.col("mean_x2")
+    others = cities.where(~F.col("city").eqNullSafe(F.lit(base["city"]))).select(
+        F.concat(F.lit("city="), "city").alias("term"), (own - intercept).alias("coefficient"), F.lit(total["n"]).alias("n_obs"))
+    common = [("intercept", intercept), ("log_living_area", area), ("rooms", rooms)]
+    return spark.createDataFrame([(*c, total["n"]) for c in common], schema).union(others)

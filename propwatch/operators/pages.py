@@ -9,6 +9,7 @@ latest price.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,11 +62,11 @@ def page_links(pages: DataFrame, key: str = "file_path") -> DataFrame:
     return links.select(key, F.posexplode("hrefs").alias("pos", "href"))
 
 
-def listing_ids(pages: DataFrame) -> DataFrame:
-    """One row per detail link of each page: (file_path, pos, id)."""
-    ids = pages.select("file_path", tx.listing_ids_from_links(
+def listing_ids(pages: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
+    """One row per detail link of each page: the page's ``keep`` columns, pos and id."""
+    ids = pages.select(*keep, tx.listing_ids_from_links(
         tx.anchor_hrefs(tx.clean_html(F.col("html")))).alias("ids"))
-    return ids.select("file_path", F.posexplode("ids").alias("pos", "id"))
+    return ids.select(*keep, F.posexplode("ids").alias("pos", "id"))
 
 
 def listing_prices(pages: DataFrame) -> DataFrame:

@@ -106,9 +106,7 @@ def price_drop_alerts(spark: SparkSession, tables: str, min_drop: float = 0.05)
 
 def days_on_market(spark: SparkSession, tables: str) -> DataFrame:
     """Sightings are the listing links of every page, rejected pages included."""
-    pages = scanned_pages(spark, tables)
-    ids = pg.listing_ids(pages).join(pages.select("file_path", "search_date", "city"), "file_path")
-    return hs.days_on_market(ids.select("id", "search_date", "city"))
+    return hs.days_on_market(pg.listing_ids(scanned_pages(spark, tables), keep=("search_date", "city")))
 
 
 def delisted_listings(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
@@ -119,8 +117,7 @@ def delisted_listings(spark: SparkSession, tables: str, run_date: dt.date = RUN_
 
 def search_inventory_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Per search and crawl day: pages, rejected pages, listings, unpriced and unknown ones."""
-    pages = scanned_pages(spark, tables)
-    return hs.search_inventory_daily(pages, pg.rejected_pages(pages), pg.scraped_from_pages(pages),
+    return hs.search_inventory_daily(pg.with_extraction(scanned_pages(spark, tables)),
                                      read_table(spark, tables, "property_store"))
 
 
