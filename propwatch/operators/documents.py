@@ -7,6 +7,7 @@ later steps never read.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 from propwatch.functions import json as js
 from propwatch.operators.keys import latest_per_key
 
+log = logging.getLogger("propwatch")
+
 BULKY_COLUMNS = (
     "propertyDetails_images",
     "propertyDetails_pdfs",
@@ -43,6 +46,31 @@ def parse_documents(df: DataFrame, body_col: str = "body",
                                   for f in schema.fields])
 
 
+PLAIN_TYPES = {("integer",): T.LongType(), ("number",): T.DoubleType(), ("integer", "number"): T.DoubleType(),
+               ("string",): T.StringType(), ("boolean",): T.BooleanType()}
+
+
+def schema_with_new_fields(raw: DataFrame, most: int = 1000) -> T.StructType:
+    """The document schema and, after its own fields, the plain ones of ``propertyDetails`` that it lacks.
+
+    A field's type follows from all values it takes. Objects, lists and fields of mixed kinds need a schema
+    written by hand; they are logged. More than ``most`` new fields are an error: then keys hold data."""
+    known = js.DOCUMENT_SCHEMA["propertyDetails"].dataType
+    details = F.try_variant_get(js.parse_object(F.col("body")), "$.propertyDetails", "map<string,variant>")
+    fields = (raw.select(F.explode(details).alias("name", "value"))
+              .where(~F.lower("name").isin([n.lower() for n in known.names]))
+              .select("name", js.kind_name(F.col("value")).alias("kind")).where("kind <> 'null'")
+              .groupBy("name").agg(F.array_sort(F.collect_set("kind")).alias("kinds")).limit(most + 1).collect())
+    if len(fields) > most:
+        raise ValueError(f"documents have more than {most} fields outside the schema")
+    kinds = {r["name"]: tuple(r["kinds"]) for r in sorted(fields)}
+    if left := [n for n, k in kinds.items() if k not in PLAIN_TYPES]:
+        log.warning("new fields that are not plain values: %s", ", ".join(left))
+    added = [T.StructField(n, PLAIN_TYPES[k]) for n, k in kinds.items() if k in PLAIN_TYPES]
+    return T.StructType([T.StructField(f.name, T.StructType(known.fields + added)) if f.name == "propertyDetails" else f
+                         for f in js.DOCUMENT_SCHEMA.fields])
+
+
 def flatten_plan(schema: T.StructType, sep: str = "_") -> list[Column]:
     """Columns that replace, again and again, the first struct column by its children
     (named ``parent + sep + child``, dots in a child name becoming ``sep``) appended

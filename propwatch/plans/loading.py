@@ -7,7 +7,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from propwatch.functions.json import DOCUMENT_SCHEMA
 from propwatch.operators import documents as dc
 from propwatch.operators import history as hs
 from propwatch.operators import merge as mg
@@ -21,12 +23,13 @@ DATABASE, TABLE = "propwatch", "property"
 
 
 def flat_raw(spark: SparkSession, tables: str, search_date: dt.date | None = None,
-             keep: tuple[str, ...] = ("doc_name", "search_date"), up_to: dt.date | None = None) -> DataFrame:
+             keep: tuple[str, ...] = ("doc_name", "search_date"), up_to: dt.date | None = None,
+             schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
     """Latest upload per doc_name, typed and flattened; optionally of one search date, or of those ``up_to`` one."""
     dates = (F.col("search_date") == F.lit(search_date) if search_date is not None
              else F.col("search_date") <= F.lit(up_to) if up_to is not None else None)
     raw = read_table(spark, tables, "raw_documents", dates)
-    return dc.flatten_structs(dc.parse_documents(dc.latest_uploads(raw), keep=keep))
+    return dc.flatten_structs(dc.parse_documents(dc.latest_uploads(raw), schema=schema, keep=keep))
 
 
 def flatten_structs(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,9 +57,10 @@ def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     return dc.schema_drift_report(read_table(spark, tables, "raw_documents"))
 
 
-def day_source(spark: SparkSession, tables: str, run_date: dt.date | None) -> DataFrame:
+def day_source(spark: SparkSession, tables: str, run_date: dt.date | None,
+               schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
     """Flattened, trimmed documents of one search date (all dates when None)."""
-    return dc.drop_bulky_columns(flat_raw(spark, tables, run_date, keep=("doc_name",)))
+    return dc.drop_bulky_columns(flat_raw(spark, tables, run_date, keep=("doc_name",), schema=schema))
 
 
 def upsert(spark: SparkSession, tables: str, run_date: dt.date = LOAD_DATE, out: str | None = None) -> DataFrame:
@@ -67,16 +71,25 @@ def upsert(spark: SparkSession, tables: str, run_date: dt.date = LOAD_DATE, out:
     return spark.read.parquet(path)
 
 
-def upsert_evolving(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Backfill from the whole raw zone with schema evolution; written and registered."""
+def upsert_evolving(spark: SparkSession, tables: str, out: str | None = None,
+                    schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
+    """Backfill from the whole raw zone with schema evolution; written and registered.
+
+    Fields of the documents outside ``schema`` are left out."""
     out = out_dir(spark, "upsert_evolving", out)
-    target, source = read_table(spark, tables, "property_store"), day_source(spark, tables, None)
+    target, source = read_table(spark, tables, "property_store"), day_source(spark, tables, None, schema)
     merged = mg.upsert_evolving(target, source)
     path = zones.write_version(merged, f"{out}/table")
     zones.register_table(spark, DATABASE, TABLE, path)
     return spark.read.parquet(path)
 
 
+def upsert_new_fields(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The same backfill with every plain field that the API has added, whether or not the schema knows it."""
+    raw = read_table(spark, tables, "raw_documents")
+    return upsert_evolving(spark, tables, out, dc.schema_with_new_fields(raw))
+
+
 def load_source(spark: SparkSession, source: DataFrame, target: DataFrame, out: str,
                 evolve: bool = True) -> str:
     """Merge a flat batch into ``target``: NULL-id rows written apart, the merged table

@@ -1,5 +1,6 @@
 """Typed parsing and flattening of detail documents, against a plain-Python version."""
 
+import datetime as dt
 import json
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import types as T
 
 from propwatch.functions import json as js
 from propwatch.operators import documents as dc
+from propwatch.plans import loading
 from tests.conftest import tables
 
 
@@ -127,3 +129,20 @@ def test_schema_drift_kinds(spark):
                    ("p/b", "boolean"): (1, d1, d1), ("p/z", "null"): (1, d1, d1), ("p/l", "array"): (1, d1, d1),
                    ("p/l/[]", "object"): (1, d1, d1), ("p/l/[]/k", "integer"): (1, d1, d1),
                    ("p/energy.label", "string"): (1, d1, d1)}
+
+
+def test_new_api_fields_reach_the_table(spark, scratch):
+    # Made-up documents for the test.
+    bodies = ['{"propertyDetails":{"id":1,"heating":"gas","fee":2,"lift":true,"odd":1,"x":{"y":1},"none":null}}',
+              '{"propertyDetails":{"id":2,"fee":2.5,"odd":"a","ID":7}}', "broken", None]
+    rows = [(f"{i}.gz", dt.date(2026, 4, 1), dt.datetime(2026, 4, 1), b) for i, b in enumerate(bodies)]
+    spark.createDataFrame(rows, "doc_name string, search_date date, uploaded_at timestamp_ntz, body string").write.parquet(
+        f"{scratch}/raw_documents.parquet")
+    store = spark.read.parquet(f"{tables('sf0.001')}/property_store.parquet")
+    store.limit(0).write.parquet(f"{scratch}/property_store.parquet")
+    table = loading.upsert_new_fields(spark, scratch)
+    new = [c for c in table.columns if c not in loading.upsert_evolving(spark, scratch).columns]
+    assert new == ["propertyDetails_fee", "propertyDetails_heating", "propertyDetails_lift"]
+    assert sorted(table.select("propertyDetails_id", *new).collect()) == [(1, 2.0, "gas", True), (2, 2.5, None, None)]
+    with pytest.raises(ValueError):
+        dc.schema_with_new_fields(spark.read.parquet(f"{scratch}/raw_documents.parquet"), most=2)
