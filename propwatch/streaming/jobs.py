@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from propwatch.operators import cdc
 from propwatch.operators import pages as pg
 from propwatch.operators import responses as rs
-from propwatch.plans.common import out_dir, path_exists
+from propwatch.plans.common import is_file, out_dir, path_exists
 from propwatch.sources.tables import read_table, table_path
 from propwatch.operators.keys import latest_per_key
 from propwatch.sources.partitions import merge_into_partitions, touched_values
@@ -23,13 +23,16 @@ from propwatch.sources.partitions import merge_into_partitions, touched_values
 def table_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A table read as a file stream, be it one file or a folder of part files (new files are new micro-batches)."""
     path = table_path(tables, name)
-    return folder_stream(spark, path, spark.read.parquet(path).schema)
+    schema = spark.read.parquet(path).schema
+    if is_file(spark, path):  # streams read folders, so a table in one file is picked out of the folder around it
+        return folder_stream(spark, tables, schema, glob=f"{name}.parquet")
+    return folder_stream(spark, path, schema)
 
 
-def folder_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
+def folder_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1, glob: str = "*") -> DataFrame:
     """Parquet files landing in ``folder`` as a stream, ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .load(folder))
+            .option("pathGlobFilter", glob).load(folder))
 
 
 def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:
