@@ -8,8 +8,10 @@ median aggregates to distinct (city, price) counts first and ranks only those.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propwatch.functions import text as tx
@@ -79,25 +81,44 @@ def location_summary(current: DataFrame) -> DataFrame:
             .select("city", "n_priced", "n_unpriced", "min_price", "median_price", "max_price"))
 
 
-def transit_proximity(flat: DataFrame) -> DataFrame:
-    """Per id, from its latest document: shortest transit time, nearest stop, stop count.
+def latest_stops(flat: DataFrame) -> DataFrame:
+    """Per id, the search city and public-transport stops of its latest document.
 
     ``flat`` needs ``search_date`` beside the flattened columns.
     """
     rows = flat.where(F.col("propertyDetails_id").isNotNull())
     one = latest_per_key(rows, ["propertyDetails_id"],
                          [F.col("search_date").desc(), F.col("doc_name").desc()])
-    stops = F.col("propertyDetails_commuteTimes_defaultPois_transportations")
+    return one.select("propertyDetails_id", F.col("propertyDetails_searchCity").alias("search_city"),
+                      F.col("propertyDetails_commuteTimes_defaultPois_transportations").alias("stops"))
+
+
+def transit_proximity(flat: DataFrame) -> DataFrame:
+    """Per id, from its latest document: shortest transit time, nearest stop, stop count."""
     nearest = F.array_min(F.transform(F.filter("stops", lambda e: e["minutes"] == F.col("min_minutes")),
                                       lambda e: e["name"]))
-    return (one.select("propertyDetails_id", F.col("propertyDetails_searchCity").alias("search_city"),
-                       stops.alias("stops"))
+    return (latest_stops(flat)
             .withColumn("min_minutes", F.array_min(F.transform("stops", lambda e: e["minutes"])))
             .withColumn("nearest_name", nearest)
             .withColumn("n_stops", F.coalesce(F.size("stops"), F.lit(0)).cast("int"))
             .select("propertyDetails_id", "search_city", "min_minutes", "nearest_name", "n_stops"))
 
 
+def transit_type_share_by_city(flat: DataFrame) -> DataFrame:
+    """Per city and kind of transport: the share of listings whose nearest stop is of that kind.
+
+    Between stops equally near, the smallest name and then the smallest kind count. Listings without a
+    nearest stop, or with one of unknown kind, count only in ``n_listings``."""
+    timed = F.filter("stops", lambda e: e["minutes"].isNotNull())
+    # Structs compare field by field with NULLs first; the flags put them last.
+    nearest = F.array_min(F.transform(timed, lambda e: F.struct(
+        e["minutes"], e["name"].isNull(), e["name"], e["transportType"].isNull(), e["transportType"].alias("type"))))
+    counts = (latest_stops(flat).groupBy("search_city", nearest["type"].alias("transit_type"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.withColumn("n_listings", F.sum("n").over(Window.partitionBy("search_city")))
+    return totals.where(F.col("transit_type").isNotNull()).withColumn("share", F.col("n") / F.col("n_listings"))
+
+
 def commute_buckets(transit: DataFrame) -> DataFrame:
     """Listings per city in fixed travel-time bands to the nearest stop."""
     m = F.col("min_minutes")
@@ -137,33 +158,73 @@ def distinct_listings_approx(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
     return pairs.groupBy("search_date", "city").agg(F.approx_count_distinct("id", rsd).alias("approx_ids"))
 
 
-def price_factors_fit(spark: SparkSession, serving: DataFrame) -> DataFrame:
-    """Least-squares fit of ln(price) on ln(living area), rooms and city indicators.
+@dataclass(frozen=True)
+class PriceModel:
+    """ln(price) = slopes times (ln(living area), rooms) plus a term for the city.
 
-    Within a city its indicator is constant, so the slopes are those of the values centred by city: two
-    equations over sums that Spark adds up. Each city's term follows from its means, one row per city.
-    The smallest city name is the baseline.
-    """
+    ``cities`` has a row per city: the count and means of its listings, from which its term follows."""
+
+    area: float
+    rooms: float
+    n_obs: int
+    cities: DataFrame
+
+    def city_term(self) -> Column:
+        return F.col("mean_y") - self.area * F.col("mean_x1") - self.rooms * F.col("mean_x2")
+
+
+def sale_listings(serving: DataFrame) -> DataFrame:
+    """The listings that a price model can use, with x1 = ln(living area), x2 = rooms and y = ln(price)."""
     rows = serving.where((F.col("offer_type") == "buy") & (F.col("price") > 0)
                          & (F.col("living_area") > 0) & F.col("rooms").isNotNull())
-    x1, x2, y = F.log(F.col("living_area").cast("double")), F.col("rooms").cast("double"), F.log(F.col("price").cast("double"))
+    return rows.withColumns({"x1": F.log(F.col("living_area").cast("double")), "x2": F.col("rooms").cast("double"),
+                             "y": F.log(F.col("price").cast("double"))})
+
+
+def fit_prices(sales: DataFrame) -> PriceModel | None:
+    """Least-squares fit over :func:`sale_listings`; None without any.
+
+    Within a city its term is constant, so the slopes are those of the values centred by city: two
+    equations over sums that Spark adds up, whatever the number of cities.
+    """
     pairs = {"s11": ("x1", "x1"), "s12": ("x1", "x2"), "s22": ("x2", "x2"), "s1y": ("x1", "y"), "s2y": ("x2", "y")}
-    shared_dir(spark)
-    cities = (rows.select("city", x1.alias("x1"), x2.alias("x2"), y.alias("y")).groupBy("city").agg(
+    shared_dir(sales.sparkSession)
+    cities = (sales.groupBy("city").agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in ("x1", "x2", "y")],
         *[(F.covar_pop(a, b) * F.count(F.lit(1))).alias(name) for name, (a, b) in pairs.items()]).checkpoint())
-    total = cities.agg(F.sum("n").alias("n"), *[F.sum(name).alias(name) for name in pairs],
-                       F.min(F.struct("city", "mean_x1", "mean_x2", "mean_y")).alias("base")).first()
-    schema = "term string, coefficient double, n_obs bigint"
+    total = cities.agg(F.sum("n").alias("n"), *[F.sum(name).alias(name) for name in pairs]).first()
     if total["n"] is None:
+        return None
+    area, rooms = np.linalg.lstsq(np.array([[total["s11"], total["s12"]], [total["s12"], total["s22"]]]),
+                                  np.array([total["s1y"], total["s2y"]]), rcond=None)[0].tolist()
+    return PriceModel(area, rooms, total["n"], cities)
+
+
+def price_factors_fit(spark: SparkSession, serving: DataFrame) -> DataFrame:
+    """The terms of the price model, with the smallest city name as the baseline."""
+    model, schema = fit_prices(sale_listings(serving)), "term string, coefficient double, n_obs bigint"
+    if model is None:
         return spark.createDataFrame([], schema)
-    slopes = np.linalg.lstsq(np.array([[total["s11"], total["s12"]], [total["s12"], total["s22"]]]),
-                             np.array([total["s1y"], total["s2y"]]), rcond=None)[0]
-    area, rooms = map(float, slopes)
-    base = total["base"]
-    intercept = base["mean_y"] - area * base["mean_x1"] - rooms * base["mean_x2"]
-    own = F.col("mean_y") - area * F.col("mean_x1") - rooms * F.col("mean_x2")
-    others = cities.where(~F.col("city").eqNullSafe(F.lit(base["city"]))).select(
-        F.concat(F.lit("city="), "city").alias("term"), (own - intercept).alias("coefficient"), F.lit(total["n"]).alias("n_obs"))
-    common = [("intercept", intercept), ("log_living_area", area), ("rooms", rooms)]
-    return spark.createDataFrame([(*c, total["n"]) for c in common], schema).union(others)
+    terms = model.cities.select("city", model.city_term().alias("own"))
+    base = terms.agg(F.min(F.struct("city", "own")).alias("b")).first()["b"]
+    others = terms.where(~F.col("city").eqNullSafe(F.lit(base["city"]))).select(
+        F.concat(F.lit("city="), "city").alias("term"), (F.col("own") - base["own"]).alias("coefficient"),
+        F.lit(model.n_obs).alias("n_obs"))
+    common = [("intercept", base["own"]), ("log_living_area", model.area), ("rooms", model.rooms)]
+    return spark.createDataFrame([(*c, model.n_obs) for c in common], schema).union(others)
+
+
+def attractive_offers(serving: DataFrame) -> DataFrame:
+    """Every listing of the price model with the price that its area, rooms and city lead one to expect.
+
+    A ``price_ratio`` below 1 means that it is cheaper than that."""
+    sales = sale_listings(serving)
+    model = fit_prices(sales)
+    if model is None:
+        expected = sales.withColumn("expected_price", F.lit(None).cast("double"))
+    else:
+        terms = model.cities.select(F.col("city").alias("known_city"), model.city_term().alias("own"))
+        expected = sales.join(terms, F.col("city").eqNullSafe(F.col("known_city"))).withColumn(
+            "expected_price", F.exp(F.col("own") + model.area * F.col("x1") + model.rooms * F.col("x2")))
+    return expected.select("propertyDetails_id", "city", "price", "expected_price",
+                           (F.col("price") / F.col("expected_price")).alias("price_ratio"))

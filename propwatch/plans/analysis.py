@@ -59,6 +59,11 @@ def commute_buckets(spark: SparkSession, tables: str) -> DataFrame:
     return ins.commute_buckets(transit(spark, tables))
 
 
+def transit_type_share_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Per city, the share of listings whose nearest stop is rail, tram, bus or boat."""
+    return ins.transit_type_share_by_city(flat_raw(spark, tables))
+
+
 def amenity_share_by_city(spark: SparkSession, tables: str) -> DataFrame:
     """Per city and amenity tag, the share of current listings that carry it."""
     return ins.amenity_share_by_city(current_rows(spark, tables))
@@ -84,6 +89,11 @@ def price_factors_fit(spark: SparkSession, tables: str) -> DataFrame:
     return ins.price_factors_fit(spark, serving(spark, tables))
 
 
+def attractive_offers(spark: SparkSession, tables: str) -> DataFrame:
+    """Asking prices of sale listings beside those that living area, rooms and city lead one to expect."""
+    return ins.attractive_offers(serving(spark, tables))
+
+
 def all_scraped(spark: SparkSession, tables: str) -> DataFrame:
     """Scraped listings of every crawl day."""
     return pg.scraped_from_pages(scanned_pages(spark, tables))

@@ -492,6 +492,22 @@ SELECT search_city, CASE WHEN min_minutes IS NULL THEN 'none' WHEN min_minutes <
 FROM ({TRANSIT_PROXIMITY}) GROUP BY ALL
 """
 
+TRANSIT_TYPE_SHARE_BY_CITY = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY search_date DESC, doc_name DESC) AS rn
+                 FROM ({RAW_FIELDS}) WHERE id IS NOT NULL) WHERE rn = 1),
+e AS (SELECT id, {_json_int('x', '$.minutes')} AS minutes, {_json_text('x', '$.name')} AS name,
+             {_json_text('x', '$.transportType')} AS kind
+      FROM (SELECT id, unnest(CAST(stops AS JSON[])) AS x FROM latest)),
+nearest AS (
+  SELECT id, kind FROM (SELECT *, row_number() OVER (
+    PARTITION BY id ORDER BY minutes, name NULLS LAST, kind NULLS LAST) AS rn FROM e WHERE minutes IS NOT NULL) WHERE rn = 1)
+SELECT c.search_city, c.kind AS transit_type, c.n, t.n_listings, c.n / t.n_listings AS share
+FROM (SELECT search_city, kind, count(*) AS n FROM latest JOIN nearest USING (id) WHERE kind IS NOT NULL GROUP BY ALL) c
+JOIN (SELECT search_city, count(*) AS n_listings FROM latest GROUP BY ALL) t
+  ON c.search_city IS NOT DISTINCT FROM t.search_city
+"""
+
 def _pd(field: str) -> str:
     return f"$.propertyDetails.{field}"
 
@@ -762,7 +778,7 @@ BY_QUERY = {
     "fetch_failure_summary": FETCH_FAILURE_SUMMARY, "run_counts": RUN_COUNTS,
     "page_vs_detail_price_gap": PAGE_VS_DETAIL_PRICE_GAP, "detail_document_scan": DETAIL_DOCUMENT_SCAN,
     "snapshot_as_of": SNAPSHOT_AS_OF, "snapshot_diff": SNAPSHOT_DIFF, "transit_proximity": TRANSIT_PROXIMITY,
-    "commute_buckets": COMMUTE_BUCKETS, "drop_bulky_columns": DROP_BULKY_COLUMNS, "upsert": UPSERT,
+    "transit_type_share_by_city": TRANSIT_TYPE_SHARE_BY_CITY, "commute_buckets": COMMUTE_BUCKETS, "drop_bulky_columns": DROP_BULKY_COLUMNS, "upsert": UPSERT,
     "upsert_evolving": UPSERT_EVOLVING, "load_day_upsert": LOAD_DAY_UPSERT, "load_day_overwrite": LOAD_DAY_OVERWRITE,
     "resume_page_download": RESUME_PAGE_DOWNLOAD, "daily_refresh": DAILY_REFRESH, "page_ingest": PAGE_SCAN,
     "listing_prices_legacy": LISTING_PRICES_LEGACY, "flatten_structs": FLATTEN_STRUCTS,

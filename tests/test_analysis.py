@@ -92,6 +92,34 @@ def test_fit_matches_numpy(spark):
     for t, w in zip(terms, want):
         assert got[t][0] == pytest.approx(w, rel=1e-6, abs=1e-8)
         assert got[t][1] == len(rows)
+    expected = dict(zip([r.propertyDetails_id for r in rows], np.exp(x @ want)))
+    offers = analysis.attractive_offers(spark, folder).collect()
+    assert sorted(r.propertyDetails_id for r in offers) == sorted(expected)
+    for r in offers:
+        assert r.expected_price == pytest.approx(expected[r.propertyDetails_id], rel=1e-6)
+        assert r.price_ratio == pytest.approx(r.price / r.expected_price)
+
+
+def test_offers_without_sales_and_without_city(spark):
+    rows = [(1, "buy", 900, 50, 2.0, None), (2, "buy", 1200, 60, 2.5, None), (3, "buy", 700, 40, 1.0, "zug"), (4, "rent", 9, 9, 1.0, "zug")]
+    df = spark.createDataFrame(rows, "propertyDetails_id bigint, offer_type string, price bigint, living_area bigint, rooms double, city string")
+    got = {r.propertyDetails_id: r.price_ratio for r in analysis.ins.attractive_offers(df).collect()}
+    assert sorted(got) == [1, 2, 3] and got[3] == pytest.approx(1)
+    assert math.log(got[1]) + math.log(got[2]) == pytest.approx(0)
+    assert analysis.ins.attractive_offers(df.where("price < 10")).collect() == []
+
+
+def test_nearest_transit_kind_with_ties_and_gaps(spark):
+    import datetime as dt
+
+    stops = {1: [(5, "b", "bus"), (5, "a", "tram"), (None, "0", "boat")], 2: [(3, None, "bus"), (3, "z", None)],
+             3: None, 4: [(2, "a", "train"), (2, "a", "bus")], 5: [(1, "a", "tram")]}
+    rows = [(i, f"{i}", dt.date(2026, 4, 1), "zug" if i < 5 else None, s) for i, s in stops.items()]
+    rows.append((1, "0", dt.date(2026, 3, 1), "bern", [(1, "a", "boat")]))
+    df = spark.createDataFrame(rows, "propertyDetails_id bigint, doc_name string, search_date date, propertyDetails_searchCity string, "
+                               "propertyDetails_commuteTimes_defaultPois_transportations array<struct<minutes:bigint,name:string,transportType:string>>")
+    got = {tuple(r) for r in analysis.ins.transit_type_share_by_city(df).collect()}
+    assert got == {("zug", "tram", 1, 4, 0.25), ("zug", "bus", 1, 4, 0.25), (None, "tram", 1, 1, 1.0)}
 
 
 def test_exact_median_with_a_hot_group_and_ties(spark):
