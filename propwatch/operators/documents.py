@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from propwatch.functions import json as js
 from propwatch.operators.keys import latest_per_key
+from propwatch.session import shared_dir
 
 log = logging.getLogger("propwatch")
 
@@ -71,6 +72,47 @@ def schema_with_new_fields(raw: DataFrame, most: int = 1000) -> T.StructType:
                          for f in js.DOCUMENT_SCHEMA.fields])
 
 
+def object_fields(document: Column, depth: int) -> Column:
+    """All fields of a parsed JSON object, unfolded through ``depth`` levels of objects: [{name, value}].
+
+    Names are the keys from the top joined with ``_``, a dot in a key becoming ``_``. Lists stay whole; JSON
+    nulls and empty objects give nothing."""
+    is_object = lambda e: js.kind_name(e["value"]) == "object"
+    unfold = lambda e: F.transform(
+        F.map_entries(F.try_variant_get(e["value"], "$", "map<string,variant>")),
+        lambda c: F.struct(F.concat_ws("_", e["name"], F.replace(c["key"], F.lit("."), F.lit("_"))).alias("name"), c["value"].alias("value")))
+    level = F.array(F.struct(F.lit(None).cast("string").alias("name"), document.alias("value")))
+    for _ in range(depth):
+        level = F.flatten(F.transform(level, lambda e: F.when(is_object(e), unfold(e)).otherwise(F.array(e))))
+    return F.filter(level, lambda e: e["name"].isNotNull() & ~js.kind_name(e["value"]).isin("null", "object"))
+
+
+def with_unknown_fields(flat: DataFrame, known: Sequence[str], body: str = "body", most: int = 2000) -> DataFrame:
+    """``flat`` with its ``body`` replaced by a VARIANT column for each field in it that is not among ``known``.
+
+    The fields are found in all documents, so one that a single document holds counts like any other.
+    Two fields of a document that come to the same name are an error, as are more than ``most`` new
+    columns: then keys hold data."""
+    shared_dir(flat.sparkSession)
+    document = F.try_parse_json(F.col(body))
+    depth = flat.where(document.isNotNull()).agg(F.max(nesting_depth(F.col(body)))).first()[0] or 0
+    names = F.transform(body, lambda e: F.lower(e["name"]))
+    all_fields = flat.withColumn(body, object_fields(document, depth)).withColumn(
+        "__twice", F.when(F.size(names) > F.size(F.array_distinct(names)), names))
+    rows = all_fields.withColumn(body, F.filter(body, lambda e: ~F.lower(e["name"]).isin([k.lower() for k in known]))).checkpoint()
+    if twice := rows.where(F.col("__twice").isNotNull()).select("doc_name", "__twice").first():
+        again = sorted({n for n in twice["__twice"] if twice["__twice"].count(n) > 1})
+        raise ValueError(f"document {twice['doc_name']} has several fields for column {', '.join(again)}")
+    found = sorted(r[0] for r in rows.select(F.explode(F.transform(body, lambda e: e["name"]))).distinct().limit(most + 1).collect())
+    if len(found) > most:
+        raise ValueError(f"documents have more than {most} fields that the table lacks")
+    if len({n.lower() for n in found}) < len(found):
+        raise ValueError("documents have fields whose names differ only in case: " + ", ".join(
+            n for n in found if [m.lower() for m in found].count(n.lower()) > 1))
+    value = F.map_from_entries(F.col(body))
+    return rows.select(*[c for c in flat.columns if c != body], *[F.try_element_at(value, F.lit(n)).alias(n) for n in found])
+
+
 def flatten_plan(schema: T.StructType, sep: str = "_") -> list[Column]:
     """Columns that replace, again and again, the first struct column by its children
     (named ``parent + sep + child``, dots in a child name becoming ``sep``) appended

@@ -90,6 +90,28 @@ def upsert_new_fields(spark: SparkSession, tables: str, out: str | None = None)
     return upsert_evolving(spark, tables, out, dc.schema_with_new_fields(raw))
 
 
+def load_new_api_fields(spark: SparkSession, tables: str, out: str | None = None, store: str | None = None) -> DataFrame:
+    """The backfill with every field that the documents hold, of any kind and at any depth.
+
+    Fields that the stored table (``store``, by default ``property_store``) lacks become VARIANT columns after
+    its own. Returns what they hold: a row (id, column, value as JSON text) per merged id and such column."""
+    out, target = out_dir(spark, "load_new_api_fields", out), stored_before(spark, tables, store)
+    raw = dc.latest_uploads(read_table(spark, tables, "raw_documents"))
+    flat = dc.drop_bulky_columns(dc.flatten_structs(dc.parse_documents(raw, keep=("doc_name", "body"))))
+    types = {f.name: f.dataType for f in (flat if target is None else target).schema.fields}
+    own = [c for c in flat.columns if c in ("doc_name", "body") or not isinstance(types.get(c, T.VariantType()), T.VariantType)]
+    source = dc.with_unknown_fields(flat.select(*own), [*own, *dc.BULKY_COLUMNS])
+    # A field that the table took up earlier with a type of its own keeps it.
+    source = source.withColumns({c: F.try_variant_get(F.col(f"`{c}`"), "$", types[c].simpleString()) for c in source.columns
+                                 if c not in own and not isinstance(types.get(c, T.VariantType()), T.VariantType)})
+    path = load_source(spark, source, source.drop("doc_name").limit(0) if target is None else target, out)
+    merged = spark.read.parquet(path)
+    new = [f.name for f in merged.schema.fields if isinstance(f.dataType, T.VariantType)]
+    values = [F.struct(F.lit(c).alias("column_name"), F.to_json(F.col(f"`{c}`")).alias("value")) for c in new]
+    values = F.array(*values) if new else F.array().cast("array<struct<column_name:string,value:string>>")
+    return merged.select("propertyDetails_id", F.inline(values)).where(F.col("value").isNotNull())
+
+
 def load_source(spark: SparkSession, source: DataFrame, target: DataFrame, out: str,
                 evolve: bool = True) -> str:
     """Merge a flat batch into ``target``: NULL-id rows written apart, the merged table
