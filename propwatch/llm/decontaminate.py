@@ -21,6 +21,7 @@ from propwatch.session import run_dir
 WINDOW = 13
 SHARD_BYTES = 1 << 21      # text in one shard; a longer document is a shard of its own
 QUERY_WORDS = 1 << 20      # benchmark words that tasks search for at once
+BLOCK = 1 << 18            # windows, and places of their rarest words, that a search handles at a time
 GAP = 64                   # places between documents; a proximity search reaches less far
 
 # Letters and digits of ASCII, and all bytes of other characters, make words; A-Z count as a-z.
@@ -93,9 +94,11 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
 
 @dataclass(frozen=True)
 class Phrases:
-    """Word windows of equal length as a matrix of hashes, with the number of each one's benchmark item."""
+    """Word windows of equal length: the hashes of their distinct ``words``, each window's words as numbers into
+    these, and the number of its benchmark item."""
 
     words: np.ndarray
+    windows: np.ndarray
     item: np.ndarray
 
 
@@ -105,40 +108,69 @@ def phrases(texts: list[str | None], window: int = WINDOW) -> list[Phrases]:
     for i, t in enumerate(texts):
         own = word_hashes(np.frombuffer((t or "").encode(), np.uint8))[0]
         if n := min(window, len(own)):
-            by_length.setdefault(n, []).append((np.lib.stride_tricks.sliding_window_view(own, n), i))
-    return [Phrases(np.concatenate([w for w, _ in x]), np.repeat([i for _, i in x], [len(w) for w, _ in x]))
-            for _, x in sorted(by_length.items())]
+            by_length.setdefault(n, []).append((own, i))
+    found = []
+    for n, own in sorted(by_length.items()):
+        words, numbers = np.unique(np.concatenate([w for w, _ in own]), return_inverse=True)
+        parts = np.split(numbers.astype(np.int32), np.cumsum([len(w) for w, _ in own])[:-1])
+        found.append(Phrases(words, np.concatenate([np.lib.stride_tricks.sliding_window_view(p, n) for p in parts]),
+                             np.repeat([i for _, i in own], [len(w) - n + 1 for w, _ in own])))
+    return found
 
 
 class Shard:
-    """A shard's posting lists, opened for searches."""
+    """A shard's posting lists, opened for searches: ``keys`` holds all places, each after the number of its word."""
 
     def __init__(self, words: bytes, counts: bytes, places: bytes):
-        self.words, self.counts = np.frombuffer(words, "<u8"), np.frombuffer(counts, "<i4")
-        self.places, self.ends = np.frombuffer(places, "<i4"), np.cumsum(self.counts, dtype=np.int64)
+        self.words, self.counts = np.frombuffer(words, "<u8"), np.frombuffer(counts, "<i4").astype(np.int64)
+        self.first = np.cumsum(self.counts) - self.counts
+        self.keys = (np.repeat(np.arange(len(self.counts)), self.counts) << 32) + np.frombuffer(places, "<i4")
 
-    def postings(self, number: int) -> np.ndarray:
-        return self.places[self.ends[number] - self.counts[number]:self.ends[number]]
-
-    def search(self, wanted: Phrases, slop: int = 0) -> Iterator[tuple[int, np.ndarray]]:
-        """(phrase, places where it starts), for phrases that occur. With ``slop``, each word may stand up
+    def search(self, wanted: Phrases, slop: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Windows that occur and the places where they start, in blocks. With ``slop``, each word may stand up
         to so many places before or after its own: a proximity match."""
         if 2 * slop + 1 >= GAP:
             raise ValueError(f"slop must be below {GAP // 2}")
         if not len(self.words):
             return
+        # Each distinct word is looked up once; only windows of which the shard has all words are searched for.
         at = np.minimum(np.searchsorted(self.words, wanted.words), len(self.words) - 1)
-        for p in np.flatnonzero((self.words[at] == wanted.words).all(axis=1)).tolist():
-            rarest = np.argsort(self.counts[at[p]], kind="stable").tolist()
-            starts = self.postings(at[p, rarest[0]]) - rarest[0]
-            for k in rarest[1:]:
-                own = self.postings(at[p, k])
-                near = np.searchsorted(own, starts + (k - slop))
-                starts = starts[(near < len(own)) & (own[np.minimum(near, len(own) - 1)] <= starts + (k + slop))]
-                if not len(starts):
-                    break
-            else:
-                yield p, starts
+        here, left = self.words[at] == wanted.words, np.arange(len(wanted.windows))
+        for k in range(wanted.windows.shape[1]):
+            left = left[here[wanted.windows[left, k]]]
+        for i in range(0, len(left), BLOCK):
+            own = left[i:i + BLOCK]
+            lists = at[wanted.windows[own]]
+            order = np.argsort(self.counts[lists], axis=1, kind="stable")
+            ends = np.cumsum(self.counts[lists[np.arange(len(own)), order[:, 0]]])
+            cuts = np.flatnonzero(np.diff(ends // BLOCK)) + 1      # blocks of windows with about as many places
+            for rows in np.split(np.arange(len(own)), cuts):
+                which, starts = self._shared(lists[rows], order[rows], slop)
+                yield own[rows[which]], starts
+
+    def _shared(self, lists: np.ndarray, order: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row and start of each match: the places of every row's rarest word, less its offset, that are also in
+        the lists of the row's other words, from the rarest on."""
+        rarest = lists[np.arange(len(lists)), order[:, 0]]
+        n = self.counts[rarest]
+        row = np.repeat(np.arange(len(lists)), n)
+        place = np.arange(len(row)) + np.repeat(self.first[rarest] - np.cumsum(n) + n, n)
+        starts = (self.keys[place] & 0xFFFFFFFF) - order[row, 0]
+        for k in order.T[1:]:
+            offset = k[row]
+            key = (lists[row, offset] << 32) + starts + offset
+            near = np.minimum(np.searchsorted(self.keys, key - slop), len(self.keys) - 1)
+            shared = (self.keys[near] >= key - slop) & (self.keys[near] <= key + slop)
+            row, starts = row[shared], starts[shared]
+        return row, starts
+
+
+def _merged(spans: np.ndarray) -> np.ndarray:
+    """Rows item, start and end of spans, in order, with those of an item that touch made one."""
+    item, start, end = spans[:, np.lexsort((spans[1], spans[0]))]
+    apart = item * (end.max(initial=0) + GAP)      # keeps the items' places apart, so that one pass will do
+    new = np.flatnonzero(np.append(True, (start + apart)[1:] > np.maximum.accumulate(end + apart)[:-1])[:len(item)])
+    return np.stack([item[new], start[new], np.maximum.reduceat(end, new) if len(new) else end])
 
 
 HITS = "shard bigint, slot int, doc_id {id}, n_words bigint, item int, spans array<struct<start:int,end:int>>"
@@ -149,7 +181,6 @@ def find_phrases(index: DataFrame, wanted: list[Phrases], slop: int = 0) -> Data
     spans of words that they cover, in order and merged."""
     id_type = index.schema["doc_ids"].dataType.elementType.simpleString()
     sent = index.sparkSession.sparkContext.broadcast(wanted)
-    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -158,26 +189,18 @@ def find_phrases(index: DataFrame, wanted: list[Phrases], slop: int = 0) -> Data
                 counts = np.frombuffer(sizes.as_py(), "<i4").astype(np.int64)
                 first = np.cumsum(counts + GAP) - counts - GAP
                 shard = Shard(*[x.as_py() for x in lists])
-                found: dict[int, list[np.ndarray]] = {}
-                for p in sent.value:
-                    for i, starts in shard.search(p, slop):
-                        found.setdefault(int(p.item[i]), []).append(np.stack([starts, starts + p.words.shape[1]]))
-                slots, items, spans = list(range(len(counts))), [None] * len(counts), [[]] * len(counts)
-                for item, parts in found.items():
-                    start, end = (x := np.concatenate(parts, axis=1))[:, np.argsort(x[0], kind="stable")]
-                    new = np.flatnonzero(np.append(True, start[1:] > np.maximum.accumulate(end)[:-1]))
-                    end = np.maximum.reduceat(end, new)
-                    doc = np.searchsorted(first, start[new], side="right") - 1
-                    for d in np.unique(doc).tolist():
-                        own = doc == d
-                        slots.append(d)
-                        items.append(item)
-                        spans.append([{"start": s, "end": e} for s, e in zip(
-                            (start[new][own] - first[d]).tolist(), (end[own] - first[d]).tolist())])
-                at = pa.array(slots, pa.int32())
+                found = [np.stack([p.item[which], starts, starts + p.windows.shape[1]])
+                         for p in sent.value for which, starts in shard.search(p, slop)]
+                item, start, end = _merged(np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1))
+                doc = np.searchsorted(first, start, side="right") - 1
+                new = np.flatnonzero((np.diff(item, prepend=-1) != 0) | (np.diff(doc, prepend=-1) != 0))
+                slots = pa.array(np.append(np.arange(len(counts)), doc[new]).astype(np.int32))
+                spans = pa.StructArray.from_arrays([pa.array((x - first[doc]).astype(np.int32)) for x in (start, end)], ["start", "end"])
+                ends = np.concatenate((np.zeros(len(counts)), new, [len(doc)])).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number.as_py()] * len(slots), pa.int64()), at, ids.values.take(at), pa.array(counts).take(at),
-                     pa.array(items, pa.int32()), pa.array(spans, span)], ["shard", "slot", "doc_id", "n_words", "item", "spans"])
+                    [pa.array([number.as_py()] * len(slots), pa.int64()), slots, ids.values.take(slots), pa.array(counts).take(slots),
+                     pa.concat_arrays([pa.nulls(len(counts), pa.int32()), pa.array(item[new].astype(np.int32))]),
+                     pa.ListArray.from_arrays(pa.array(ends), spans)], ["shard", "slot", "doc_id", "n_words", "item", "spans"])
 
     return index.mapInArrow(search, HITS.format(id=id_type))
 
