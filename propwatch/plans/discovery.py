@@ -179,21 +179,24 @@ def detail_requests(spark: SparkSession, tables: str, run_date: dt.date = RUN_DA
     return cdc.detail_requests(change_set(spark, tables, run_date), endpoint, run_date)
 
 
-def page_ingest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Load landed page files into a page table partitioned by search_date, each with its latest landing
-    (of equally late ones that with the highest page_id).
+def merge_pages(spark: SparkSession, landed: DataFrame, path: str) -> None:
+    """Merge landed page files into the page table at ``path``, partitioned by search_date, each with its latest
+    landing (of equally late ones that with the highest page_id). Only dates with new landings are rewritten."""
+    pages = pg.page_scan(landed, keep_page_id=True)
+    if path_exists(spark, path):
+        landing = ["file_path", "page_id", "landed_at"]
+        pages = pages.join(spark.read.parquet(path).select(*landing), landing, "left_anti")
+    merge_into_partitions(spark, pages, path, "search_date", ["file_path"],
+                          [F.col("landed_at").desc(), F.col("page_id").desc()])
+
 
-    A rerun into the same ``out`` rewrites only the dates that have new landings. Names that don't match the
-    page-name pattern are listed apart."""
+def page_ingest(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Load landed page files into a page table (see :func:`merge_pages`), which a rerun into the same ``out``
+    goes on with. Names that don't match the page-name pattern are listed apart."""
     out = out_dir(spark, "page_ingest", out)
     raw = read_table(spark, tables, "result_pages")
     name = F.substring_index("file_path", "/", -1)
     write_counted(raw.where(~name.rlike(tx.PAGE_FILE_NAME)).select("page_id", "file_path", "landed_at"),
                   f"{out}/skipped/{uuid.uuid4().hex}", "skipped_files")
-    pages = pg.page_scan(raw, keep_page_id=True)
-    if path_exists(spark, f"{out}/pages"):
-        landing = ["file_path", "page_id", "landed_at"]
-        pages = pages.join(spark.read.parquet(f"{out}/pages").select(*landing), landing, "left_anti")
-    merge_into_partitions(spark, pages, f"{out}/pages", "search_date", ["file_path"],
-                          [F.col("landed_at").desc(), F.col("page_id").desc()])
+    merge_pages(spark, raw, f"{out}/pages")
     return spark.read.parquet(f"{out}/pages").select(*pg.PAGE_COLUMNS)
