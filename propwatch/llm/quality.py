@@ -2,7 +2,8 @@
 
 A document is rejected when it is too short, repeats itself, or when its histogram of character
 classes or of common words lies far, by Jensen-Shannon distance, from that of every language.
-The language histograms are those of the corpus itself, taken over all its documents.
+The language histograms are those of the corpus itself, taken over all its documents. Documents in a
+language without a histogram are not judged by their distance.
 """
 
 from __future__ import annotations
@@ -10,20 +11,22 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propwatch.llm.columns import WHITE, let, words
 from propwatch.session import shared_dir
 
-# The most common words of each language.
+# The most common words of languages that need not be learned from the corpus.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an",
     "en": "the of and to in a is that for it as was with be by on not he his but at are this have from or",
     "es": "de la que el en y a los se del las un por con no una su para es al lo como más",
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se",
 }
-# Character classes besides lower-case letters and white space; what is left over is the last class.
+# Letters of scripts without case count as lower-case ones, and so do the marks that letters carry.
+LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+# Character classes besides those letters and white space; what is left over is the last class.
 # Digits are not counted: one long number would outweigh a short text.
 CLASSES = {"upper": r"\p{Lu}+", "mark": r"[.,;:!?'\"()-]+"}
 
@@ -40,6 +43,8 @@ class Limits:
     max_class_distance: float = 0.18
     min_common_words: int = 100
     max_common_distance: float = 0.3
+    learned_words: int = 25
+    min_learned_docs: int = 20
 
 
 @dataclass(frozen=True)
@@ -59,39 +64,59 @@ def class_counts(text: Column, n_space: Column) -> Column:
         return let(F.regexp_replace(rest, patterns[0], ""), lambda left: strip(
             left, patterns[1:], [*counts, F.length(rest) - F.length(left)]))
 
-    plain = rf"[\p{{Ll}}{WHITE}]+"
+    plain = rf"[{LETTERS}{WHITE}]+"
     return let(F.regexp_replace(text, plain, ""), lambda rest: let(F.regexp_replace(rest, r"\p{Nd}+", ""), lambda left: strip(
         left, list(CLASSES.values()), [F.length(text) - F.length(rest) - n_space, n_space])))
 
 
-def common_counts(tokens: Column) -> Column:
+def common_words(docs: DataFrame, limits: Limits = Limits(), text: str = "text", lang: str = "lang") -> dict[str, list[str]]:
+    """The most common words of each language: those of ``COMMON_WORDS``, and for every other language with
+    enough documents the words that make up the largest part of its documents.
+
+    Only texts in other languages are read. Each document has the same weight, so that a long or
+    repetitive one does not choose the words."""
+    known = {name: line.split() for name, line in COMMON_WORDS.items()}
+    other = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(~F.col("lang").isin(list(known)))
+    enough = [r["lang"] for r in other.groupBy("lang").count().where(F.col("count") >= limits.min_learned_docs).collect()]
+    if enough:
+        weighed = other.where(F.col("lang").isin(enough)).select("lang", words(F.col("text")).alias("w")).select(
+            "lang", (F.lit(1e9) / F.size("w")).cast("bigint").alias("weight"), F.explode("w").alias("word"))
+        ranked = weighed.where(F.col("word").rlike(f"^[{LETTERS}]+$")).groupBy("lang", "word").agg(F.sum("weight").alias("weight"))
+        first = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
+        for r in ranked.withColumn("place", first).where(F.col("place") <= limits.learned_words).orderBy("lang", "place").collect():
+            known.setdefault(r["lang"], []).append(r["word"])
+    return known
+
+
+def common_counts(tokens: Column, of_language: dict[str, list[str]]) -> Column:
     """How often each common word of any language occurs among ``tokens``: [{word, n}]."""
-    known = sorted({w for line in COMMON_WORDS.values() for w in line.split()})
+    known = sorted({w for own in of_language.values() for w in own})
     next_at = lambda c, d, i: F.when(i + 1 < F.size(d), F.array_position(c, F.get(d, i + 1))).otherwise(F.size(c) + 1)
     return let(F.sort_array(F.filter(tokens, lambda w: w.isin(known))), lambda c: let(
         F.array_distinct(c), lambda d: F.transform(d, lambda w, i: F.struct(
             w.alias("word"), (next_at(c, d, i) - F.array_position(c, w)).alias("n")))))
 
 
-def language_references(counts: DataFrame) -> dict[str, Reference]:
-    """The histograms of each language of ``COMMON_WORDS``, from the counts of all its documents that
+def language_references(counts: DataFrame, of_language: dict[str, list[str]]) -> dict[str, Reference]:
+    """The histograms of each language with common words, from the counts of all its documents that
     pass the length and repetition rules: median shares of the character classes, so that documents
     full of symbols don't shift them, and mean shares of the common words.
 
     Only these shares reach the driver: a few dozen numbers per language at any corpus size."""
-    own = counts.filter(F.col("lang").isin(list(COMMON_WORDS)) & ~F.col("base_failed"))
+    own = counts.filter(F.col("lang").isin(list(of_language)) & ~F.col("base_failed"))
     total = F.aggregate("classes", F.lit(0.0), lambda a, c: a + c)
     shares = own.groupBy("lang").agg(F.sum("n_words").alias("n_words"), *[
         F.percentile_approx(F.col("classes")[i] / total, 0.5).alias(f"c{i}") for i in range(len(CLASSES) + 3)]).collect()
     found: dict[str, dict[str, int]] = {r["lang"]: {} for r in shares}
-    for r in own.select("lang", F.explode("common").alias("c")).groupBy("lang", "c.word").agg(
+    own_words = F.concat_ws(" ", "lang", "c.word").isin([f"{name} {w}" for name, line in of_language.items() for w in line])
+    for r in own.select("lang", F.explode("common").alias("c")).where(own_words).groupBy("lang", "c.word").agg(
             F.sum("c.n").alias("n")).collect():
         found[r["lang"]][r["word"]] = r["n"]
     result = {}
     for r in sorted(shares, key=lambda r: r["lang"]):
         classes = [r[f"c{i}"] for i in range(len(CLASSES) + 3)]
         result[r["lang"]] = Reference([c / math.fsum(classes) for c in classes], {
-            w: found[r["lang"]].get(w, 0) / r["n_words"] for w in COMMON_WORDS[r["lang"]].split()})
+            w: found[r["lang"]].get(w, 0) / r["n_words"] for w in of_language[r["lang"]]})
     return result
 
 
@@ -160,7 +185,7 @@ def _repeated_words(tokens: Column, window: int) -> Column:
         F.size(F.array_distinct(k)) < F.size(k), covered(starts(k, F.size(k).cast("bigint")))).otherwise(0))).otherwise(0)
 
 
-def document_counts(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", text: str = "text",
+def document_counts(docs: DataFrame, of_language: dict[str, list[str]], limits: Limits = Limits(), id_col: str = "doc_id", text: str = "text",
                     lang: str = "lang") -> DataFrame:
     """One small row per document with all that its text is judged by, checkpointed."""
     shared_dir(docs.sparkSession)
@@ -171,7 +196,7 @@ def document_counts(docs: DataFrame, limits: Limits = Limits(), id_col: str = "d
         let(words(whole), lambda w: F.struct(
             F.size(w).cast("bigint").alias("n_words"), F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
             _repeated_words(w, limits.repeat_window).cast("bigint").alias("n_repeat_words"),
-            common_counts(w).alias("common"), let(F.length(F.array_join(w, "")), lambda n: class_counts(
+            common_counts(w, of_language).alias("common"), let(F.length(F.array_join(w, "")), lambda n: class_counts(
                 whole, F.length(whole) - n)).alias("classes"))).alias("w"),
         F.regexp_count(whole, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines")).checkpoint()
@@ -184,12 +209,16 @@ def quality_report(docs: DataFrame, references: dict[str, Reference] | None = No
                    id_col: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """One row per document with its counts, distances and verdict.
 
-    The texts are read once: their counts are checkpointed, and both ``references`` (unless given) and
-    the verdicts come from them. A null text counts as one without words; equal rows are judged alike;
-    without any language reference only the length and repetition rules judge. Other columns of
-    ``docs`` are ignored, whatever their names."""
-    counts = document_counts(docs, limits, id_col, text, lang)
-    refs = list((language_references(counts) if references is None else references).values())
+    The texts are read once, but those in languages outside ``COMMON_WORDS`` twice: their counts are
+    checkpointed, and both ``references`` (unless given) and the verdicts come from them. A null text
+    counts as one without words; equal rows are judged alike; where the language is unknown or has no
+    reference, only the length and repetition rules judge. Other columns of ``docs`` are ignored,
+    whatever their names."""
+    of_language = common_words(docs, limits, text, lang) if references is None else {
+        name: list(r.common) for name, r in references.items()}
+    counts = document_counts(docs, of_language, limits, id_col, text, lang)
+    references = language_references(counts, of_language) if references is None else references
+    refs = list(references.values())
     near = lambda one: F.array_min(F.transform(_literal(refs), one)) if refs else F.lit(0.0)
     judged = counts.withColumns({
         "class_distance": F.when(F.aggregate("classes", F.lit(0.0), lambda a, c: a + c) >= limits.min_class_chars,
@@ -198,6 +227,7 @@ def quality_report(docs: DataFrame, references: dict[str, Reference] | None = No
                                   near(lambda r: _common_distance(F.col("common"), F.col("n_words"), r)))})
     normal = ((F.coalesce("class_distance", F.lit(0.0)) <= limits.max_class_distance)
               & (F.coalesce("common_distance", F.lit(0.0)) <= limits.max_common_distance))
+    normal |= ~F.coalesce(F.col("lang").isin(list(references)), F.lit(False))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & normal).alias("kept"),
                          "class_distance", "common_distance")

@@ -1,5 +1,6 @@
 """The quality rules against a plain Python version, and their verdicts on made-up texts."""
 
+import random
 import re
 from collections import Counter
 
@@ -48,6 +49,22 @@ def test_divergence_rejects_symbols_and_word_lists(spark):
     assert got == [True] * 30 + [False] * 2
 
 
+def test_other_languages_are_judged_by_their_own_words(spark):
+    # Made-up word salads in Russian, Hindi and Greek; Greek has too few documents to learn from.
+    rng = random.Random(4)
+    salad = lambda common, rare: " ".join(rng.choice(common if rng.random() < 0.4 else rare) + ("," if i % 9 == 8 else "") for i in range(150))
+    rare = lambda letters: ["".join(rng.choices(letters, k=6)) for _ in range(3000)]
+    russian, hindi, greek = rare("абвгдежзиклмнопрст"), rare("कखगघचछजझटठडािीु"), rare("αβγδεζηθικλμ")
+    texts = [("ru", salad("и в не на что он с как это по".split(), russian)) for _ in range(30)]
+    texts += [("hi", salad("के में की है और से का को पर यह".split(), hindi)) for _ in range(30)]
+    texts += [("el", salad("και το να του η".split(), greek)), (None, salad("και το να του η".split(), greek))]
+    texts += [("en", f"{SENTENCE}Number {i} {OTHER}{i} ") for i in range(30)]
+    texts += [("ru", " ".join(w + "%%%" for w in russian[:150])), ("ru", " ".join(russian[:150]))]
+    docs = spark.createDataFrame([(i, t, name) for i, (name, t) in enumerate(texts)], "doc_id int, text string, lang string")
+    got = [r["kept"] for r in quality_report(docs).orderBy("doc_id").collect()]
+    assert got == [True] * 92 + [False] * 2
+
+
 def test_without_languages_or_rows(spark):
     one = quality_report(frame(spark, [SENTENCE, None], None)).orderBy("doc_id").collect()
     assert [r["kept"] for r in one] == [True, False]
