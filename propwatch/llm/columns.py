@@ -66,13 +66,20 @@ def between(text: Column, ranges: Column, use, block: int = 2048) -> Column:
 
 def matches(text: Column, pattern: str, context: int = 40) -> Column:
     """All matches of ``pattern``: [{start, end, value, before, after}], in characters, the end exclusive, with
-    the text between them and their neighbours on either side, up to ``context`` characters."""
+    the ``context`` characters of text on either side, other matches included."""
+    def around(piece: Column, r: Column) -> Column:
+        return let(piece, lambda p: F.struct(
+            r["start"].alias("start"), r["end"].alias("end"), r["value"].alias("value"),
+            F.substring(p, F.lit(1), (r["start"] - r["from"]).cast("int")).alias("before"),
+            F.substring(p, (r["end"] - r["from"] + 1).cast("int"), F.lit(context)).alias("after")))
+
     def located(x: Column) -> Column:
         lengths = F.transform(x["found"], lambda m, i: (F.length(m) + F.length(F.get(x["gaps"], i))).cast("bigint"))
-        return let(running(lengths, lambda a, b: a + b), lambda ends: F.transform(x["found"], lambda m, i: F.struct(
-            (F.get(ends, i) - F.length(m)).alias("start"), F.get(ends, i).alias("end"), m.alias("value"),
-            F.right(F.get(x["gaps"], i), F.lit(context)).alias("before"),
-            F.left(F.get(x["gaps"], i + 1), F.lit(context)).alias("after"))))
+        ranges = lambda ends: F.transform(x["found"], lambda m, i: let(F.get(ends, i) - F.length(m), lambda start: F.struct(
+            F.greatest(start - context, F.lit(0)).alias("from"), (F.get(ends, i) + context).alias("to"),
+            start.alias("start"), F.get(ends, i).alias("end"), m.alias("value"))))
+        searched = F.when(F.size(x["found"]) > 0, text).otherwise("")
+        return between(searched, let(running(lengths, lambda a, b: a + b), ranges), around)
 
     return let(F.struct(F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"),
                         F.split(text, pattern).alias("gaps")), located)

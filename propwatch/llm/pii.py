@@ -67,15 +67,32 @@ KINDS = (
 )
 MIN_SCORE = 0.5
 NEAR_SCORE = 0.3
+CONTEXT = 40               # characters on either side of a span, and at most between the entries of a list
+
+
+def _named(found: Column, near: Callable[[Column], Column]) -> Column:
+    """An odd number for each match that has a word nearby or continues a list of matches after one that has.
+
+    Each match with a word gives an odd number, each that starts anew an even one, both rising by place;
+    the largest so far tells which came last."""
+    apart = lambda m, i: m["start"] - F.get(found, i - 1)["end"] > CONTEXT
+    return running(F.transform(found, lambda m, i: F.when(near(m), 2 * i + 3).when(apart(m, i), 2 * i + 2).otherwise(0).cast(
+        "bigint")), lambda a, b: F.greatest(a, b))
 
 
 def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
     """All confirmed spans of one kind."""
-    scored = lambda m: F.struct(
+    near = lambda m: F.lower(F.concat_ws(" ", m["before"], m["after"])).rlike(kind.near)
+    scored = lambda m, named: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
-        m["value"].alias("value"), F.least(F.lit(1.0), kind.score + F.when(F.lower(F.concat_ws(
-            " ", m["before"], m["after"])).rlike(kind.near), NEAR_SCORE).otherwise(0.0)).alias("score"))
-    return F.when(text.rlike(kind.hint), F.filter(F.transform(matches(text, kind.pattern), scored), lambda s: (
+        m["value"].alias("value"), F.least(F.lit(1.0), kind.score + F.when(named, NEAR_SCORE).otherwise(0.0)).alias("score"))
+
+    def all_scored(found: Column) -> Column:
+        if kind.score >= MIN_SCORE:
+            return F.transform(found, lambda m: scored(m, near(m)))
+        return let(_named(found, near), lambda named: F.transform(found, lambda m, i: scored(m, F.get(named, i) % 2 == 1)))
+
+    return F.when(text.rlike(kind.hint), F.filter(let(matches(text, kind.pattern, CONTEXT), all_scored), lambda s: (
         s["score"] >= MIN_SCORE) & kind.check(s["value"]))).otherwise(F.array().cast(SPAN))
 
 

@@ -57,6 +57,12 @@ def test_checksums_and_context_decide(spark):
     assert [[s["kind"] for s in x] for x in found(spark, texts)] == [["iban"], [], ["ssn"], []]
 
 
+def test_lists_of_numbers_share_their_heading(spark):
+    numbers = [f"{100 + i}-45-{6000 + i}" for i in range(30)]
+    texts = ["SSN 123-45-6789 and 234-56-7890", "SSN:\n" + "\n".join(numbers), "SSN 123-45-6789" + " x" * 40 + " part 234-56-7890", "\n".join(numbers)]
+    assert [[s["value"] for s in x] for x in found(spark, texts)] == [["123-45-6789", "234-56-7890"], numbers, ["123-45-6789"], []]
+
+
 def test_redaction(spark):
     rows = [(1, "é🙂 mail a@b.org, then +4111 1111 1111 1111!", 0), (2, None, 0), (3, "nothing", 0), (4, "1.2.3.4", 0),
             (5, "x" * 5000 + " 1.2.3.4 " + "y" * 5000 + " 1.2.3.4", 0), (6, "+1 1.2.3.4 5678901", 0)]
