@@ -34,6 +34,27 @@ def mod_97(code: Column) -> Column:
         c.rlike("[0-9]"), (a * 10 + F.ascii(c) - 48) % 97).otherwise((a * 100 + F.ascii(c) - 55) % 97)) == 1
 
 
+# Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in groups of four, as long as their country has them, so that a word or a second number
+    after one is not taken in; those of other countries may have any length."""
+    def fixed(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    known = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    other = f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return "(?<![A-Za-z0-9])(?:" + "|".join([*(fixed(n, c) for n, c in IBAN_LENGTHS.items()), other]) + ")(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data. ``hint`` is a cheap pattern that every text with such data matches;
@@ -60,8 +81,7 @@ KINDS = (
         F.length(d).between(14, 19), luhn(d)).otherwise(False)), 0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda v: F.length(_digits(v)).between(10, 15), 0.6,
          "phone|call|mobile|tel"),
-    Kind("iban", "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         "[A-Z]{2}[0-9]{2}", lambda v: mod_97(F.replace(v, F.lit(" "), F.lit(""))), 0.8, "iban|account|bank|transfer"),
+    Kind("iban", _iban_pattern(), "[A-Z]{2}[0-9]{2}", lambda v: mod_97(F.replace(v, F.lit(" "), F.lit(""))), 0.8, "iban|account|bank|transfer"),
     Kind("ssn", "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]{2}-[0-9]",
          lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), 0.3, "social|security|ssn"),
 )

@@ -63,6 +63,12 @@ def test_lists_of_numbers_share_their_heading(spark):
     assert [[s["value"] for s in x] for x in found(spark, texts)] == [["123-45-6789", "234-56-7890"], numbers, ["123-45-6789"], []]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    texts = ["IBAN BE68 5390 0754 7034 BIC GEBABEBB", "BE68 5390 0754 7034 AT61 1904 3002 3457 3201 EUR", "NO93 8601 1117 947 NOK", "BE68539007547034"]
+    assert [[s["value"] for s in x if s["kind"] == "iban"] for x in found(spark, texts)] == [
+        ["BE68 5390 0754 7034"], ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201"], ["NO93 8601 1117 947"], ["BE68539007547034"]]
+
+
 def test_redaction(spark):
     rows = [(1, "é🙂 mail a@b.org, then +4111 1111 1111 1111!", 0), (2, None, 0), (3, "nothing", 0), (4, "1.2.3.4", 0),
             (5, "x" * 5000 + " 1.2.3.4 " + "y" * 5000 + " 1.2.3.4", 0), (6, "+1 1.2.3.4 5678901", 0)]
