@@ -1,4 +1,5 @@
-"""Secrets in documents: long tokens are candidates, and a random forest removes the false ones."""
+"""Secrets in documents: long tokens, values with a secret-like name and passwords in URLs are candidates, and a
+random forest removes the false ones."""
 
 from __future__ import annotations
 
@@ -11,19 +12,38 @@ from pyspark.sql import functions as F
 
 from propwatch.llm.columns import matches
 
-CANDIDATE = "[A-Za-z0-9+/_-]{16,}+"
 # Words that code and prose are made of; a secret contains few of them.
 DICTIONARY = ("the and for with that this from have not are was you one all can has but get set new key name type value "
               "data file path test user list text time page line code main http https www com org html json index table "
               "der die und ein ich nicht sch ung keit heit lich les des une que ment tion los las por para con ing ion est").split()
-NAMES = "token|secret|passw|pwd|api|key|auth|credential|bearer|private"
+NAMES = "token|secret|pass|pwd|api|key|auth|credential|bearer|private"
 HARMLESS = "example|sample|dummy|placeholder|test|hash|commit|checksum|digest|uuid"
+
+
+def _candidate_pattern() -> str:
+    """Long tokens, and values of any length and alphabet by what stands before them.
+
+    Most places fail at the first, short look back; only after a quote, a sign or a space is a name looked for."""
+    name = rf"(?i:{NAMES})[\w.-]{{0,40}}"
+    # A quote opens a value after a space, a sign or a string prefix; one after a word closes it.
+    quoted = [rf"(?<={q})(?<=[\s=:(,\[{{>][A-Za-z@$]{{0,2}}{q})(?<={name}[\"'`]?[^\r\n\"'`]{{0,40}}{q})(?:\\.|[^{q}\\\r\n])++(?={q})"
+              for q in "\"'`"]
+    # Without quotes a value ends at white space, at the next assignment or tag, and before closing signs.
+    end = r"[;&,]\s?[\w.-]++=|</|[\"'`;,)\]}>.]{1,6}(?:\s|$)"
+    plain = rf"(?![\"'`=>]|[A-Za-z@$]{{1,2}}[\"'`]|[A-Za-z][A-Za-z0-9+.-]*+://)(?:(?!{end})\S)++"
+    assigned = rf"(?<=[\s=:>])(?<=[=:>][ \t]{{0,4}})(?<={name}[\"'`)\]]{{0,2}}[ \t]{{0,4}}[=:>]{{1,2}}[ \t]{{0,4}}){plain}"
+    bearer = rf"(?<=[ \t])(?<=(?i:bearer)[ \t]{{1,4}}){plain}"
+    in_url = r"(?<=:)(?<=://[^\s/:@\"'`<>]{0,255}:)[^\s/\"'`<>]+(?=@)"
+    return "|".join([in_url, *quoted, assigned, bearer, "[A-Za-z0-9+/_-]{16,}+"])
+
+
+CANDIDATE = _candidate_pattern()
 MAX_FINDINGS = 20_000      # labelled findings to learn from
 MIN_PROBABILITY = 0.5
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """One row per long token in a text: doc_id, path, start, end, value and the 40 characters before and after."""
+    """One row per possible secret in a text: doc_id, path, start, end, value and the 40 characters before and after."""
     found = matches(F.coalesce(F.col(text), F.lit("")), CANDIDATE)
     return docs.select(F.col(id_col).alias("doc_id"), F.col(path).alias("path"), F.explode(found).alias("m")).select(
         "doc_id", "path", "m.*")
@@ -42,6 +62,7 @@ def _features() -> dict[str, Column]:
         "dictionary": 1 - F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / F.length(value),
         "test_path": near(F.col("path"), "test|example|sample|doc|fixture"),
         "named": near(F.col("before"), NAMES), "assigned": near(F.col("before"), "[=:]\\s*[\"']?$"),
+        "in_url": near(F.col("before"), "://[^\\s/]*:$"), "spaces": share("\\S"), "signs": share("[A-Za-z0-9\\s]"),
         "harmless": near(F.concat_ws(" ", "before", "after"), HARMLESS),
     }
 

@@ -69,6 +69,21 @@ def test_size_bounds_lose_no_template():
             assert best is None or matcher.marked.search(" ".join(own))
 
 
+def test_short_and_odd_secrets_are_candidates(spark):
+    # All passwords and keys are made up.
+    texts = {'password = "Tr0ub4dor&3"': ["Tr0ub4dor&3"], "postgres://admin:S3cr3t!pw@db/x": ["S3cr3t!pw"],
+             "API_KEY=ab3~Xy9.kk2~Qw8.zz1\nx": ["ab3~Xy9.kk2~Qw8.zz1"], '{"secret": "a b\\"c", "n": 1}': ['a b\\"c'],
+             "Server=db;Password=pä$$;Database=x": ["pä$$"], "db_pass: 'x y', then": ["x y"], "<password>p.w</password>": ["p.w"],
+             "auth_url = redis://:p@ss@host:1": ["p@ss"], "Authorization: Bearer ab.cd.ef": ["Bearer", "ab.cd.ef"],
+             'set_password("hunter2")': ["hunter2"], "See https://a.org:80/x?q=1 and 12:30.": [], "commit 0123456789abcdef0123": ["0123456789abcdef0123"],
+             "password: " + "x~" * 20000: ["x~" * 20000], "key:" + "." * 20000 + "a": ["." * 20000 + "a"]}
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    found = {i: [] for i in range(len(texts))}
+    for r in secret_scan.candidates(docs).orderBy("doc_id", "start").collect():
+        found[r["doc_id"]].append(r["value"])
+    assert list(found.values()) == list(texts.values())
+
+
 def test_forest_removes_false_secrets(spark):
     rng = random.Random(9)
     key = lambda: "".join(rng.choices("abcdef0123456789", k=40))
