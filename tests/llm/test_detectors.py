@@ -54,13 +54,30 @@ def test_wrapped_license_notices():
     assert matcher.notices("\n\n".join(wrapped)) == [] and matcher.notices("license\n" * 3000) == []
 
 
+def test_notices_as_projects_write_them():
+    matcher = licenses.Matcher(licenses.TEMPLATES, licenses.MIN_DICE)
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,"""
+    texts = {gpl: "GPL-3.0", gpl.replace("#", " *").replace("program", "package").replace("version 3", "version 2"): "GPL-2.0",
+             "Licensed under the MIT license.": "MIT", "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+             "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1", "Distributed under the GNU General Public License.": "GPL-1.0-or-later",
+             "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that "
+             "the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+             "This project is licensed under the Harbour License - see the LICENSE file for details.": None, "Licensed under the Harbour license.": None}
+    assert [{n["license"] for n in matcher.notices(t)} for t in texts] == [{name} - {None} for name in texts.values()]
+
+
 def test_size_bounds_lose_no_template():
     rng, matcher = random.Random(8), licenses.Matcher(licenses.TEMPLATES, 0.6)
     for texts in licenses.TEMPLATES.values():
         for text in texts * 5:
             own = text.split()
             for _ in range(rng.randint(0, 4)):
-                own.insert(rng.randrange(len(own)), "more") if rng.random() < 0.5 else own.pop(rng.randrange(len(own)))
+                own.insert(rng.randrange(len(own)), "more") if rng.random() < 0.5 or len(own) == 1 else own.pop(rng.randrange(len(own)))
             line = licenses.bigrams(" ".join(own))
             dice = max(2 * (line & licenses.bigrams(t)).total() / (line.total() + licenses.bigrams(t).total())
                        for all_of in licenses.TEMPLATES.values() for t in all_of)
