@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwatch.llm import decontaminate, language, licenses, packing, pii, quality, simhash, token_matrix
+from propwatch.llm import (clustering, decontaminate, language, licenses, mixing, packing, pii, quality, simhash, token_matrix,
+                           whitening)
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,3 +68,26 @@ def languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     found = language.predict(docs, language.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous")
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document a mixture of one and a half times all words takes.
+
+    Sources weigh 5, 2 and 1 in turn, by name, and none is taken more than twice."""
+    rows = mixing.measured(documents(spark, tables))
+    names = sorted(mixing.source_sizes(rows), key=lambda name: (name is None, name or ""))
+    planned = mixing.plan(rows, dict(zip(names, cycle((5, 2, 1)))), share=1.5, most=2)
+    return mixing.with_copies(rows, planned).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding with its cluster out of 40, the squared distance to its centroid and a digest of that."""
+    found = clustering.cluster(spark.read.parquet(f"{tables}/embeddings.parquet"), k=40, rounds=5, dims=64, scale=256, salt="2:")
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding on the eight leading components of all, each with variance 1. Deviations beyond 64 bits are null."""
+    found = whitening.whiten(spark.read.parquet(f"{tables}/embeddings.parquet"), components=8, scale=1024)
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
