@@ -17,6 +17,12 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """What tells a document's row from others, also where ids repeat or are null: rows with one key are copies.
+    Keys sort by id, those without one last."""
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.xxhash64(text).alias("text"))
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propwatch.llm.columns import row_key
 from propwatch.session import run_dir
 
 WINDOW = 13
@@ -250,6 +251,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without contaminated ones. Rows that share an id go if one of them is contaminated."""
-    bad = contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("bad")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad"]), "left_anti")
+    """``docs`` without contaminated ones. Rows equal in id and text stay or go together."""
+    keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")
+    bad = contamination(keyed, benchmark).where("contaminated").select(F.col("doc_id").alias("bad")).distinct()
+    return docs.join(bad, row_key(docs["doc_id"], docs["text"]) == bad["bad"], "left_anti")

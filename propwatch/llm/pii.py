@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from propwatch.llm.columns import between, let, matches, running
 
-SPAN = "array<struct<start:bigint,end:bigint,rank:int,kind:string,value:string,score:double>>"
+SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string,score:double>>"
 
 
 def _digits(value: Column) -> Column:
@@ -104,7 +104,7 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
     """All confirmed spans of one kind."""
     near = lambda m: F.lower(F.concat_ws(" ", m["before"], m["after"])).rlike(kind.near)
     scored = lambda m, named: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
+        m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind.name).alias("kind"),
         m["value"].alias("value"), F.least(F.lit(1.0), kind.score + F.when(named, NEAR_SCORE).otherwise(0.0)).alias("score"))
 
     def all_scored(found: Column) -> Column:
@@ -117,7 +117,7 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
 
 
 def find(text: Column) -> Column:
-    """Personal data in ``text`` by start: [{start, end, rank, kind, value, score}], in characters, the
+    """Personal data in ``text`` by start, then kind: [{start, rank, end, kind, value, score}], in characters, the
     end exclusive. Spans of different kinds may overlap. Null and empty texts have none."""
     whole = F.coalesce(text, F.lit(""))
     return F.array_sort(F.concat(*[_spans_of(whole, k, i) for i, k in enumerate(KINDS)]))

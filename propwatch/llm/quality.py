@@ -2,8 +2,8 @@
 
 A document is rejected when it is too short, repeats itself, or when its histogram of character
 classes or of common words lies far, by Jensen-Shannon distance, from that of every language.
-The language histograms are those of the corpus itself, taken over all its documents. Documents in a
-language without a histogram are not judged by their distance.
+The language histograms are those of the corpus itself, taken over all its documents. Documents whose
+language is unknown or has no histogram are judged by their character classes, not by their words.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propwatch.llm.columns import WHITE, let, words
+from propwatch.llm.columns import WHITE, let, row_key, words
 from propwatch.session import shared_dir
 
 # The most common words of languages that need not be learned from the corpus.
@@ -128,10 +128,9 @@ def _gap(p: Column, q: Column) -> Column:
 
 def _literal(refs: list[Reference]) -> Column:
     """The references as an array of {classes, common}."""
-    number = lambda x: f"{float(x)!r}D"
-    return F.expr("array(" + ", ".join(
-        f"named_struct('classes', array({', '.join(map(number, r.classes))}), 'common', map("
-        + ", ".join(f"'{w}', {number(q)}" for w, q in r.common.items()) + "))" for r in refs) + ")")
+    return F.array(*[F.struct(
+        F.array(*[F.lit(float(c)) for c in r.classes]).alias("classes"),
+        F.create_map(*[F.lit(x) for w, q in r.common.items() for x in (w, float(q))]).cast("map<string,double>").alias("common")) for r in refs])
 
 
 def _add(values: Column) -> Column:
@@ -192,7 +191,7 @@ def document_counts(docs: DataFrame, of_language: dict[str, list[str]], limits:
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(f"[^{WHITE}]"))
     counted = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(lang).alias("lang"),
+        F.col(id_col).alias("doc_id"), row_key(F.col(id_col), F.col(text)).alias("key"), F.col(lang).alias("lang"),
         let(words(whole), lambda w: F.struct(
             F.size(w).cast("bigint").alias("n_words"), F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
             _repeated_words(w, limits.repeat_window).cast("bigint").alias("n_repeat_words"),
@@ -202,18 +201,12 @@ def document_counts(docs: DataFrame, of_language: dict[str, list[str]], limits:
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines")).checkpoint()
     failed = (F.col("w.n_words") < limits.min_words) | (
         100 * F.col("w.n_repeat_words") > limits.max_repeat_percent * F.col("w.n_words"))
-    return counted.select("doc_id", "lang", "w.*", "n_symbols", "n_dup_lines", failed.alias("base_failed"))
+    return counted.select("doc_id", "key", "lang", "w.*", "n_symbols", "n_dup_lines", failed.alias("base_failed"))
 
 
-def quality_report(docs: DataFrame, references: dict[str, Reference] | None = None, limits: Limits = Limits(),
+def judged_documents(docs: DataFrame, references: dict[str, Reference] | None = None, limits: Limits = Limits(),
                    id_col: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """One row per document with its counts, distances and verdict.
-
-    The texts are read once, but those in languages outside ``COMMON_WORDS`` twice: their counts are
-    checkpointed, and both ``references`` (unless given) and the verdicts come from them. A null text
-    counts as one without words; equal rows are judged alike; where the language is unknown or has no
-    reference, only the length and repetition rules judge. Other columns of ``docs`` are ignored,
-    whatever their names."""
+    """The rows of :func:`quality_report` with the ``key`` of their document."""
     of_language = common_words(docs, limits, text, lang) if references is None else {
         name: list(r.common) for name, r in references.items()}
     counts = document_counts(docs, of_language, limits, id_col, text, lang)
@@ -225,15 +218,26 @@ def quality_report(docs: DataFrame, references: dict[str, Reference] | None = No
                                  near(lambda r: _class_distance(F.col("classes"), r))),
         "common_distance": F.when(F.col("n_words") >= limits.min_common_words,
                                   near(lambda r: _common_distance(F.col("common"), F.col("n_words"), r)))})
+    known = F.coalesce(F.col("lang").isin(list(references)), F.lit(False))
     normal = ((F.coalesce("class_distance", F.lit(0.0)) <= limits.max_class_distance)
-              & (F.coalesce("common_distance", F.lit(0.0)) <= limits.max_common_distance))
-    normal |= ~F.coalesce(F.col("lang").isin(list(references)), F.lit(False))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+              & (~known | (F.coalesce("common_distance", F.lit(0.0)) <= limits.max_common_distance)))
+    return judged.select("key", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & normal).alias("kept"),
                          "class_distance", "common_distance")
 
 
+def quality_report(docs: DataFrame, references: dict[str, Reference] | None = None, limits: Limits = Limits(),
+                   id_col: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """One row per document with its counts, distances and verdict.
+
+    The texts are read once, but those in languages outside ``COMMON_WORDS`` twice: their counts are
+    checkpointed, and both ``references`` (unless given) and the verdicts come from them. A null text
+    counts as one without words; equal rows are judged alike; where the language is unknown or has no
+    reference, its common words don't count. Other columns of ``docs`` are ignored, whatever their names."""
+    return judged_documents(docs, references, limits, id_col, text, lang).drop("key")
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that fail. Rows that share an id stay if one of them passes."""
-    good = quality_report(docs).where("kept").select(F.col("doc_id").alias("good")).distinct()
-    return docs.join(good, docs["doc_id"].eqNullSafe(good["good"]), "left_semi")
+    """``docs`` without those that fail. Rows equal in id and text stay if one of them passes."""
+    good = judged_documents(docs).where("kept").select("key").distinct()
+    return docs.join(good, row_key(docs["doc_id"], docs["text"]) == good["key"], "left_semi")

@@ -76,8 +76,10 @@ def fit(labelled: DataFrame, max_findings: int = MAX_FINDINGS, seed: int = 11) -
     rows = own.select(F.col("label").cast("double").alias("label"), *[c.alias(n) for n, c in _features().items()]).checkpoint()
     if rows.select("label").distinct().count() < 2:
         return None
-    return Pipeline(stages=[VectorAssembler(inputCols=list(_features()), outputCol="features"), RandomForestClassifier(
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(_features()), outputCol="features"), RandomForestClassifier(
         numTrees=20, maxDepth=6, seed=seed)]).fit(rows)
+    # A fitted stage keeps a summary of its training, and with it the session, which can't be sent to tasks; a copy doesn't.
+    return PipelineModel([stage.copy() for stage in model.stages])
 
 
 def scan(docs: DataFrame, model: PipelineModel | None, id_col: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propwatch.llm.columns import row_key, unused_name
 from propwatch.operators.graph import connected_components
 from propwatch.session import shared_dir
 
@@ -156,21 +157,25 @@ def links(distinct: DataFrame, radius: int = 3) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """(doc_id, fingerprint, component_id): documents whose fingerprints are linked, directly or through
-    others, share the smallest of their ids.
+    others, share the smallest of their ids. Rows with one id but different texts are linked by their texts alone.
 
     Texts without words, null ones included, have fingerprint 0 and are linked like any other. Repeated
     rows stay. A row without id takes its fingerprint's component, or null if no row with it has an id."""
     shared_dir(docs.sparkSession)
     own = fingerprints(docs, shingle, id_col, text).checkpoint()
-    distinct = own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).where(F.col("first").isNotNull()).checkpoint()
-    labels = connected_components(links(distinct, radius))
-    parts = distinct.join(labels, distinct["first"] == labels["node"], "left").select(
-        "fingerprint", F.coalesce("label", "first").alias("component_id"))
-    return own.join(parts, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    distinct = own.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    labels = connected_components(links(distinct.select("fingerprint", F.col("fingerprint").alias("first")), radius))
+    parts = distinct.join(labels, distinct["fingerprint"] == labels["node"], "left").select(
+        "fingerprint", "doc_id", F.coalesce("label", "fingerprint").alias("part"))
+    smallest = parts.groupBy("part").agg(F.min("doc_id").alias("component_id"))
+    return own.join(parts.join(smallest, "part").select("fingerprint", "component_id"), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` without near duplicates: of each component the document with the smallest id stays, and of
-    repeated ids one row. Rows without id can't be told apart and all stay."""
-    stay = near_duplicates(docs, shingle, radius).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(stay.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """``docs`` without near duplicates: of each component the document with the smallest id stays, one without id only
+    if all are. Where ids repeat, texts tell rows apart; of rows equal in both, one stays."""
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, row_key(F.col("doc_id"), F.col("text")))
+    stay = near_duplicates(keyed, shingle, radius, key).where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(stay, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -41,6 +41,14 @@ def test_equals_plain_python(spark, monkeypatch):
         assert got == {i: brute(t, items) for i, t in enumerate(texts)}
 
 
+def test_repeated_and_missing_ids_are_judged_by_their_texts(spark):
+    bad, good = " ".join(f"b{i}" for i in range(15)), " ".join(f"g{i}" for i in range(15))
+    rows = [(1, bad), (1, good), (None, good), (None, bad), (None, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, bad string")
+    kept = d.keep_clean(docs, spark.createDataFrame([(1, bad)], "item_id int, text string"))
+    assert kept.columns == docs.columns and {(r[0], r[1]) for r in kept.collect()} == {(1, good), (None, good), (None, None)}
+
+
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "red old boat"), (2, "red boat"), (3, "red very old and big boat")], "doc_id int, text string")
     near = lambda slop: {r["doc_id"] for r in d.find_phrases(d.build_index(docs), d.phrases(["red boat"]), slop).collect() if r["spans"]}

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from propwatch.llm import language, licenses, secret_scan, url_lists
@@ -102,6 +103,10 @@ def test_short_and_odd_secrets_are_candidates(spark):
 
 
 def test_forest_removes_false_secrets(spark):
+    # A session that has observed a query before must still be able to send the forest to its tasks.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
     rng = random.Random(9)
     key = lambda: "".join(rng.choices("abcdef0123456789", k=40))
     rows = []

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from propwatch.llm.quality import quality_report
+from propwatch.llm.quality import Reference, keep_good, quality_report
 
 SENTENCE = ("The report of the committee was sent to all members in the spring, and it was clear that the "
             "work on the bridge would go on for at least two more years. ")
@@ -65,6 +65,24 @@ def test_other_languages_are_judged_by_their_own_words(spark):
     assert got == [True] * 92 + [False] * 2
 
 
+def test_repeated_and_missing_ids_are_judged_by_their_texts(spark):
+    rows = [(1, SENTENCE + OTHER), (1, "too short"), (None, SENTENCE), (None, "short too"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "x") for i, t in rows], "doc_id bigint, text string, lang string, key string")
+    assert {(r["doc_id"], r["text"]) for r in keep_good(docs).collect()} == {rows[0], rows[2]}
+
+
+def test_texts_without_a_language_are_judged_by_their_characters(spark):
+    normal = [(i, f"{SENTENCE}Number {i} {OTHER}{i} ", "en") for i in range(30)]
+    odd = [(30, " ".join(w + "%%%" for w in (SENTENCE + OTHER).split()), None), (31, SENTENCE + OTHER, None)]
+    docs = spark.createDataFrame(normal + odd, "doc_id int, text string, lang string")
+    assert [r["kept"] for r in quality_report(docs).orderBy("doc_id").collect()] == [True] * 30 + [False, True]
+
+
+def test_given_references_may_hold_any_word(spark):
+    refs = {"en": Reference([0.8, 0.16, 0.02, 0.02, 0.0], {"don't": 0.01, "the": 0.06, 'a"\\': 0.01})}
+    assert [r["kept"] for r in quality_report(frame(spark, [SENTENCE + OTHER]), refs).collect()] == [True]
+
+
 def test_without_languages_or_rows(spark):
     one = quality_report(frame(spark, [SENTENCE, None], None)).orderBy("doc_id").collect()
     assert [r["kept"] for r in one] == [True, False]

@@ -79,5 +79,14 @@ def test_tree_follows_only_edges_within_the_radius():
     assert found == set(zip(*map(np.ndarray.tolist, np.nonzero(far <= 20))))
 
 
+def test_repeated_and_missing_ids_lose_no_text(spark):
+    a, b, c = ("the sea is wide and deep today " * 3, "a train leaves for the north at nine", "nobody wrote this line before me")
+    rows = [(5, a, "x"), (5, b, "x"), (7, b, "x"), (None, b, "x"), (None, c, "x"), (None, c, "x"), (5, a, "x"), (9, None, "x"), (None, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, key string")
+    kept = simhash.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, a, "x"), (5, b, "x"), (None, c, "x"), (9, None, "x")], key=str)
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
