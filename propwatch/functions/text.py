@@ -21,8 +21,8 @@ HTML_NOISE = r"(?is)<!--.*?-->|<(script|style)(?:\s[^>]*)?>.*?</\1\s*>"
 # The href value of an anchor start tag: double-quoted, single-quoted or bare. Other attributes are taken
 # whole, so that an href or a '>' inside their quotes doesn't count; a value that is cut off has no end quote
 # and doesn't count either.
-ANCHOR_HREF = (r"""(?is)<a(?:\s+(?!href\s*=)[^\s=>]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?)*+"""
-               r"""\s+href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*)""")
+ANCHOR_HREF = (r"""(?is)<a(?=\s)(?:\s*(?!href\s*=)[^\s=>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?(?:(?=\s)|(?<=["'])))*+"""
+               r"""\s*href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*)""")
 # The content of an h3 element, up to the next closing tag.
 H3_CONTENT = r"(?is)<h3(?:\s[^>]*)?>(.*?)</h3>"
 # Any markup tag, removed from heading text.

@@ -75,9 +75,11 @@ def test_exactly_one_object(spark):
 
 def test_links_with_odd_attributes(spark):
     pages = ['<a title="see href=/en/d/9" href="/en/d/5">', '<a title="a > b" href="/en/d/6">', '<a href="/en/d/flat/3000123',
-             "<a class=x href='/en/d/7' id=y>", "<a href=/en/d/8>", "<abbr href='/en/d/1'>"]
+             "<a class=x href='/en/d/7' id=y>", "<a href=/en/d/8>", "<abbr href='/en/d/1'>",
+             '<a class="x"href="/en/d/10">', "<a id='a'class='b' title=\"c\"href='/en/d/11'>", '<a data-href="/en/d/12" xhref="/en/d/13">', "<a disabled href=/en/d/14 >"]
     rows = spark.createDataFrame(list(enumerate(pages)), "i int, h string").select("i", tx.anchor_hrefs(F.col("h")))
-    assert [r[1] for r in sorted(rows.collect())] == [["/en/d/5"], ["/en/d/6"], [], ["/en/d/7"], ["/en/d/8"], []]
+    assert [r[1] for r in sorted(rows.collect())] == [["/en/d/5"], ["/en/d/6"], [], ["/en/d/7"], ["/en/d/8"], [],
+                                                ["/en/d/10"], ["/en/d/11"], [], ["/en/d/14"]]
 
 
 def test_relisting_prices(spark):
