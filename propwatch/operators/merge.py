@@ -98,7 +98,8 @@ def evolved_columns(target: T.StructType, source: T.StructType,
     return out + sorted(added, key=lambda c: rank.get(c[0], len(rank)))
 
 
-def _aligned(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
+def aligned(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
+    """``df`` with exactly these columns and types; those it lacks are NULL."""
     present = set(df.columns)
     return df.select(*[(F.col(f"`{n}`").try_cast(t) if n in present else F.lit(None).cast(t)).alias(n)
                        for n, t in columns])
@@ -111,12 +112,12 @@ def upsert_evolving(target: DataFrame, source: DataFrame, key: str = KEY,
     types become double, a column one side lacks is NULL in that side's rows."""
     kept, _ = split_source(source, key, order, materialize)
     cols = evolved_columns(target.schema, source.schema)
-    return _aligned(_replace_matches(target, kept, key), cols).unionByName(_aligned(kept, cols))
+    return aligned(_replace_matches(target, kept, key), cols).unionByName(aligned(kept, cols))
 
 
 def overwrite(target: DataFrame, source: DataFrame) -> DataFrame:
     """Rows of ``source`` only, in the union of both schemas (old columns first)."""
-    return _aligned(source, evolved_columns(target.schema, source.schema))
+    return aligned(source, evolved_columns(target.schema, source.schema))
 
 
 STORE_RENAMES = [

@@ -4,6 +4,7 @@ snapshots rebuilt from the dated raw zone and audits of the stored table."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from propwatch.operators import history as hs
 from propwatch.operators import merge as mg
 from propwatch.plans import details, discovery
 from propwatch.plans.common import log, mark_stage, out_dir, stage_folder, write_counted
-from propwatch.sources import zones
+from propwatch.sources import buckets, zones
 from propwatch.sources.tables import read_table, read_table_or_none, table_path
 
 LOAD_DATE = dt.date(2026, 4, 12)
@@ -161,47 +162,71 @@ def stored_before(spark: SparkSession, tables: str, store: str | None) -> DataFr
     return read_table_or_none(spark, store or table_path(tables, "property_store"))
 
 
-def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discovery.RUN_DATE,
-                  out: str | None = None, store: str | None = None) -> DataFrame:
-    """The whole day: change set and requests, documents into raw and staging, merge.
-
-    ``store`` is the table that the day before left behind, as a Parquet folder or a catalog table
-    (``database.table``); by default it is the ``property_store`` among ``tables``. Without a stored table
-    every listing is new, and the day's documents make the first one.
+def land_day(spark: SparkSession, tables: str, run_date: dt.date, out: str, stored: DataFrame | None) -> tuple[str, str]:
+    """Change set and requests of a day, then its documents in the raw zone and in staging.
 
-    Each stage writes into its own attempt folder under ``out`` and is marked done
-    afterwards; a rerun skips completed stages and starts an interrupted one afresh
-    in a new folder, so a restart resumes without duplicating or deleting anything.
-    """
-    out = out_dir(spark, "daily_refresh", out)
-    raw_path, stored = f"{out}/raw", stored_before(spark, tables, store)
-    detect, done = stage_folder(spark, out, "detect")
+    Returns the folders of both stages. The raw zone ``out/raw`` lasts from day to day; all else is a day's own.
+    Completed stages are skipped."""
+    detect, done = stage_folder(spark, out, f"{run_date}/detect")
     if not done:
         discovery.write_change_detection(spark, tables, run_date, detect, stored)
-        mark_stage(spark, out, "detect", detect)
-    land, done = stage_folder(spark, out, "land")
+        mark_stage(spark, out, f"{run_date}/detect", detect)
+    land, done = stage_folder(spark, out, f"{run_date}/land")
     if not done:
         changes = spark.read.parquet(f"{detect}/changes")
         checked = details.checked_once(spark, tables, run_date, land)
         attached = details.rs.attach_details(changes, checked, run_date)
         details.land_documents(spark, details.rs.detail_documents(attached, run_date), checked, run_date,
-                               raw_path, f"{land}/staging", land)
-        mark_stage(spark, out, "land", land)
-    load, done = stage_folder(spark, out, "load")
+                               f"{out}/raw", f"{land}/staging", land)
+        mark_stage(spark, out, f"{run_date}/land", land)
+    return detect, land
+
+
+def staged_source(spark: SparkSession, land: str, load: str) -> DataFrame:
+    """The staged documents of a day, flattened and written once."""
+    staged = zones.read_zone(spark, f"{land}/staging")
+    source = dc.drop_bulky_columns(dc.flatten_structs(dc.parse_documents(staged, body_col="document")))
+    write_counted(source, f"{load}/flattened", "rows_flattened")
+    return spark.read.parquet(f"{load}/flattened")
+
+
+def write_run_counts(spark: SparkSession, detect: str, land: str, load: str) -> None:
+    """The counts of a day's stages."""
+    rd = spark.read.parquet
+    counts = details.counts_by_stage(
+        rd(f"{detect}/pages"), rd(f"{detect}/rejected_pages"), rd(f"{detect}/listings"), rd(f"{detect}/changes"),
+        rd(f"{land}/checked"), rd(f"{land}/documents"))
+    write_counted(counts, f"{load}/run_counts", "run_counts")
+
+
+def refreshed_table(spark: SparkSession, tables: str, run_date: dt.date, out: str, store: str | None) -> str:
+    """Do the work of :func:`daily_refresh`; returns the folder of the merged table."""
+    stored = stored_before(spark, tables, store)
+    detect, land = land_day(spark, tables, run_date, out, stored)
+    load, done = stage_folder(spark, out, f"{run_date}/load")
     if not done:
-        staged = zones.read_zone(spark, f"{land}/staging")
-        source = dc.drop_bulky_columns(dc.flatten_structs(dc.parse_documents(staged, body_col="document")))
-        write_counted(source, f"{load}/flattened", "rows_flattened")
-        source = spark.read.parquet(f"{load}/flattened")
+        source = staged_source(spark, land, load)
         path = load_source(spark, source, source.drop("doc_name").limit(0) if stored is None else stored, load)
         spark.createDataFrame([(path,)], "value string").coalesce(1).write.text(f"{load}/table_path")
-        rd = spark.read.parquet
-        counts = details.counts_by_stage(
-            rd(f"{detect}/pages"), rd(f"{detect}/rejected_pages"), rd(f"{detect}/listings"), rd(f"{detect}/changes"),
-            rd(f"{land}/checked"), rd(f"{land}/documents"))
-        write_counted(counts, f"{load}/run_counts", "run_counts")
-        mark_stage(spark, out, "load", load)
-    return spark.read.parquet(spark.read.text(f"{load}/table_path").first()[0])
+        write_run_counts(spark, detect, land, load)
+        mark_stage(spark, out, f"{run_date}/load", load)
+    return spark.read.text(f"{load}/table_path").first()[0]
+
+
+def daily_refresh(spark: SparkSession, tables: str, run_date: dt.date = discovery.RUN_DATE,
+                  out: str | None = None, store: str | None = None) -> DataFrame:
+    """The whole day: change set and requests, documents into raw and staging, merge.
+
+    ``store`` is the table that the day before left behind, as a Parquet folder or a catalog table
+    (``database.table``); by default it is the ``property_store`` among ``tables``. Without a stored table
+    every listing is new, and the day's documents make the first one.
+
+    Several days can share ``out``: the raw zone in it lasts, and each day has stages of its own. Each
+    stage writes into its own attempt folder and is marked done afterwards; a rerun skips completed stages
+    and starts an interrupted one afresh in a new folder, so a restart resumes without duplicating or
+    deleting anything.
+    """
+    return spark.read.parquet(refreshed_table(spark, tables, run_date, out_dir(spark, "daily_refresh", out), store))
 
 
 def catch_up_refresh(spark: SparkSession, tables: str,
@@ -209,12 +234,49 @@ def catch_up_refresh(spark: SparkSession, tables: str,
                      out: str | None = None, store: str | None = None) -> DataFrame:
     """The daily refresh for several missed days in order, each on the table the day before left behind.
 
-    A rerun into the same ``out`` goes on with the first day that is not complete."""
-    out, table = out_dir(spark, "catch_up_refresh", out), None
+    All days go to one raw zone, each as its own partition. A rerun into the same ``out`` goes on with the first
+    day that is not complete."""
+    out = out_dir(spark, "catch_up_refresh", out)
     for day in sorted(run_dates):
-        table = daily_refresh(spark, tables, day, f"{out}/{day:%Y-%m-%d}", store)
-        store = table.inputFiles()[0].rsplit("/", 1)[0]
-    return table
+        store = refreshed_table(spark, tables, day, out, store)
+    return spark.read.parquet(store)
+
+
+def incremental_refresh(spark: SparkSession, tables: str,
+                        run_dates: tuple[dt.date, ...] = (dt.date(2026, 4, 13), dt.date(2026, 4, 14)),
+                        out: str | None = None, store: str | None = None, n_buckets: int = 64) -> DataFrame:
+    """The daily refresh on one stored table that lasts, at a cost that follows the changes of each day.
+
+    The table lies in ``out`` in hash buckets (see :mod:`propwatch.sources.buckets`), of which a day writes only those
+    with a merged listing. It starts from ``store`` (by default ``property_store``) when it is first made. Dates that are
+    merged already are skipped, and a stopped run goes on with the first that isn't. Returns what was merged: run
+    date, id, the number of rows replaced, and price."""
+    out = out_dir(spark, "incremental_refresh", out)
+    table, stored = f"{out}/store", None
+    if buckets.latest(spark, table) is None:
+        stored = stored_before(spark, tables, store)
+        columns = mg.evolved_columns(T.StructType() if stored is None else stored.schema, flat_schema(spark))
+        first = spark.createDataFrame([], T.StructType()) if stored is None else stored
+        buckets.create(spark, table, mg.aligned(first, columns), n_buckets)
+    for day in sorted(run_dates):
+        now = buckets.latest(spark, table)
+        if str(day) not in now.merges:
+            detect, land = land_day(spark, tables, day, out, buckets.read(spark, now))
+            load, _ = stage_folder(spark, out, f"{day}/load")
+            buckets.merge(spark, table, staged_source(spark, land, load), str(day))
+            write_run_counts(spark, detect, land, load)
+            buckets.register(spark, table, DATABASE, f"{TABLE}_by_bucket")
+    merges = buckets.latest(spark, table).merges
+    logs = [spark.read.parquet(merges[str(day)]).select(
+        F.lit(day).alias("run_date"), mg.KEY, "n_removed", F.col("propertyDetails_normalizedPrice").alias("normalized_price"))
+        for day in sorted(run_dates)]
+    return reduce(DataFrame.unionByName, logs)
+
+
+def flat_schema(spark: SparkSession) -> T.StructType:
+    """Columns and types of flattened documents without the bulky ones."""
+    empty = spark.createDataFrame([], "doc_name string, body string")
+    return dc.drop_bulky_columns(dc.flatten_structs(dc.parse_documents(empty))).schema
 
 
 def snapshot_as_of(spark: SparkSession, tables: str, as_of: dt.date = dt.date(2026, 4, 8)) -> DataFrame:

@@ -21,7 +21,7 @@ SMALL = tables("sf0.001")
 def test_second_day_keeps_the_first(spark, scratch):
     table = loading.catch_up_refresh(spark, SMALL, out=scratch)
     by_date = {r[0]: r[1] for r in table.groupBy("propertyDetails_searchDate").count().collect()}
-    first = loading.daily_refresh(spark, SMALL, dt.date(2026, 4, 13), f"{scratch}/2026-04-13")
+    first = loading.daily_refresh(spark, SMALL, dt.date(2026, 4, 13), scratch)
     before = read_table(spark, SMALL, "property_store").where("propertyDetails_searchDate = '260413'").count()
     assert by_date["260413"] > before and by_date["260414"] > 0
     assert table.columns == first.columns and table.columns[-2:] == ["propertyDetails_floorLevel", "propertyDetails_energy_label"]
