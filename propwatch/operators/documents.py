@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propwatch.functions import json as js
+from propwatch.operators import leaves
 from propwatch.operators.keys import latest_per_key
-from propwatch.session import shared_dir
 
 log = logging.getLogger("propwatch")
 
@@ -72,19 +72,9 @@ def schema_with_new_fields(raw: DataFrame, most: int = 1000) -> T.StructType:
                          for f in js.DOCUMENT_SCHEMA.fields])
 
 
-def object_fields(document: Column, depth: int) -> Column:
-    """All fields of a parsed JSON object, unfolded through ``depth`` levels of objects: [{name, value}].
-
-    Names are the keys from the top joined with ``_``, a dot in a key becoming ``_``. Lists stay whole; JSON
-    nulls and empty objects give nothing."""
-    is_object = lambda e: js.kind_name(e["value"]) == "object"
-    unfold = lambda e: F.transform(
-        F.map_entries(F.try_variant_get(e["value"], "$", "map<string,variant>")),
-        lambda c: F.struct(F.concat_ws("_", e["name"], F.replace(c["key"], F.lit("."), F.lit("_"))).alias("name"), c["value"].alias("value")))
-    level = F.array(F.struct(F.lit(None).cast("string").alias("name"), document.alias("value")))
-    for _ in range(depth):
-        level = F.flatten(F.transform(level, lambda e: F.when(is_object(e), unfold(e)).otherwise(F.array(e))))
-    return F.filter(level, lambda e: e["name"].isNotNull() & ~js.kind_name(e["value"]).isin("null", "object"))
+def column_name(parent: Column, key: Column) -> Column:
+    """The keys from the top joined with ``_``, a dot in a key becoming ``_``."""
+    return F.concat_ws("_", F.nullif(parent, F.lit("")), F.replace(key, F.lit("."), F.lit("_")))
 
 
 def with_unknown_fields(flat: DataFrame, known: Sequence[str], body: str = "body", most: int = 2000) -> DataFrame:
@@ -93,12 +83,10 @@ def with_unknown_fields(flat: DataFrame, known: Sequence[str], body: str = "body
     The fields are found in all documents, so one that a single document holds counts like any other.
     Two fields of a document that come to the same name are an error, as are more than ``most`` new
     columns: then keys hold data."""
-    shared_dir(flat.sparkSession)
-    document = F.try_parse_json(F.col(body))
-    depth = flat.where(document.isNotNull()).agg(F.max(nesting_depth(F.col(body)))).first()[0] or 0
+    all_fields = leaves.unfolded(flat.withColumn(body, F.try_parse_json(F.col(body))), body, column_name).withColumn(
+        body, F.filter(body, lambda e: (e["name"] != "") & ~js.kind_name(e["value"]).isin("null", "object")))
     names = F.transform(body, lambda e: F.lower(e["name"]))
-    all_fields = flat.withColumn(body, object_fields(document, depth)).withColumn(
-        "__twice", F.when(F.size(names) > F.size(F.array_distinct(names)), names))
+    all_fields = all_fields.withColumn("__twice", F.when(F.size(names) > F.size(F.array_distinct(names)), names))
     rows = all_fields.withColumn(body, F.filter(body, lambda e: ~F.lower(e["name"]).isin([k.lower() for k in known]))).checkpoint()
     if twice := rows.where(F.col("__twice").isNotNull()).select("doc_name", "__twice").first():
         again = sorted({n for n in twice["__twice"] if twice["__twice"].count(n) > 1})
@@ -145,9 +133,13 @@ def drop_bulky_columns(df: DataFrame, names: Sequence[str] = BULKY_COLUMNS) -> D
     return df.drop(*names)
 
 
-def flat_documents(raw: DataFrame) -> DataFrame:
-    """Raw uploads -> latest per name -> typed -> flattened (with doc_name first)."""
-    return flatten_structs(parse_documents(latest_uploads(raw)))
+def flat_documents(raw: DataFrame, schema: T.StructType = js.DOCUMENT_SCHEMA, keep: Sequence[str] = ("doc_name",)) -> DataFrame:
+    """Typed and flattened documents, of each name the latest upload.
+
+    Fields are read before the latest is chosen: only those that a query uses are shuffled then, not whole bodies."""
+    uploads = parse_documents(raw, schema=schema, keep=("doc_name", "uploaded_at", *[c for c in keep if c not in ("doc_name", "uploaded_at")]))
+    flat = latest_per_key(flatten_structs(uploads), ["doc_name"], [F.col("uploaded_at").desc()])
+    return flat.select(*keep, *[f"`{c}`" for c in flat.columns if c not in uploads.columns])
 
 
 def flatten_explode(flat: DataFrame, array_col: str = TRANSIT_COLUMN) -> DataFrame:
@@ -174,62 +166,18 @@ def detail_document_scan(raw: DataFrame) -> DataFrame:
         F.when(F.col("__v").isNotNull(), js.is_object(F.col("__v"), "$.viewData")).alias("has_view"))
 
 
-def _children(v: Column, kind: Column) -> Column:
-    """(key, value) entries of an object, or (NULL, element) entries of an array."""
-    entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
-    elems = F.transform(F.try_variant_get(v, "$", "array<variant>"),
-                        lambda e: F.struct(F.lit(None).cast("string").alias("key"), e.alias("value")))
-    return F.when(kind == "object", entries).when(kind == "array", elems)
-
-
-def nesting_depth(body: Column) -> Column:
-    """How deep the objects and lists of a JSON text are nested."""
-    marks = F.regexp_replace(F.regexp_replace(body, r'"(?:[^"\\]|\\.)*+"', ""), r"[^\[\]{}]+", "")
-    return F.aggregate(
-        F.array_remove(F.split(marks, ""), ""), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
-        lambda a, c: F.struct((a["now"] + F.when(c.isin("[", "{"), 1).otherwise(-1)).alias("now"),
-                              F.when(c.isin("[", "{"), F.greatest(a["most"], a["now"] + 1)).otherwise(a["most"]).alias("most")),
-        lambda a: a["most"])
-
-
-def json_paths(raw: DataFrame) -> DataFrame:
-    """(upload key, search_date, path, kind) for every value of every JSON-object body.
-
-    One aggregate gives the deepest nesting of any document, whatever kinds a path takes in the
-    others; then each document's levels are built in one projection with array functions and
-    exploded once.
-    """
-    base = (raw.select("doc_name", "uploaded_at", "search_date", js.parse_object(F.col("body")).alias("v"))
-            .where(F.col("v").isNotNull())
-            .select(F.concat_ws("|", "doc_name", F.col("uploaded_at").cast("string")).alias("doc_key"),
-                    "search_date", "v"))
-    depth = raw.where(js.parse_object(F.col("body")).isNotNull()).agg(F.max(nesting_depth(F.col("body")))).first()[0] or 0
-
-    def expand(level: Column) -> Column:
-        containers = F.filter(level, lambda e: e["kind"].isin("object", "array"))
-        return F.flatten(F.transform(containers, lambda e: F.transform(
-            _children(e["v"], e["kind"]),
-            lambda c: F.struct(
-                F.when(e["kind"] == "object", F.concat(e["path"], F.lit("/"), c["key"]))
-                 .otherwise(F.concat(e["path"], F.lit("/[]"))).alias("path"),
-                js.kind_name(c["value"]).alias("kind"), c["value"].alias("v")))))
-
-    df = base.withColumn("l0", F.array(F.struct(F.lit("").alias("path"), F.lit("object").alias("kind"),
-                                                F.col("v").alias("v"))))
-    for d in range(1, depth + 1):
-        df = df.withColumn(f"l{d}", expand(F.col(f"l{d - 1}")))
-    levels = [F.transform(f"l{d}", lambda e: F.struct(e["path"].alias("path"), e["kind"].alias("kind")))
-              for d in range(1, depth + 1)]
-    if not levels:
-        return df.select("doc_key", "search_date", F.lit(None).cast("string").alias("path"),
-                         F.lit(None).cast("string").alias("kind")).where(F.lit(False))
-    e = df.select("doc_key", "search_date", F.explode(F.concat(*levels)).alias("e"))
-    return e.select("doc_key", "search_date", F.expr("substring(e.path, 2)").alias("path"), F.col("e.kind").alias("kind"))
+def drift_path(parent: Column, key: Column) -> Column:
+    """The keys from the top joined with ``/``, the elements of a list all being ``[]``."""
+    return F.concat_ws("/", F.nullif(parent, F.lit("")), F.coalesce(key, F.lit("[]")))
 
 
 def schema_drift_report(raw: DataFrame) -> DataFrame:
-    """Per (path, kind): uploads showing it and the first and last search_date."""
-    seen = json_paths(raw).distinct()
-    return (seen.groupBy("path", "kind")
-            .agg(F.count(F.lit(1)).alias("n_docs"),
-                 F.min("search_date").alias("first_date"), F.max("search_date").alias("last_date")))
+    """Per (path, kind): uploads showing it and the first and last search_date.
+
+    Each upload names a path and kind once, so that one aggregation, partial in every task, counts them."""
+    parsed = raw.select("search_date", js.parse_object(F.col("body")).alias("v"))
+    seen = leaves.unfolded(parsed, "v", drift_path, lists=True, inner=True, keep=leaves.kind)
+    kinds = F.array_distinct(F.transform(F.filter("v", lambda e: e["name"] != ""), lambda e: F.struct(
+        e["name"].alias("path"), e["value"].alias("kind"))))
+    return (seen.select("search_date", F.inline(kinds)).groupBy("path", "kind")
+            .agg(F.count(F.lit(1)).alias("n_docs"), F.min("search_date").alias("first_date"), F.max("search_date").alias("last_date")))

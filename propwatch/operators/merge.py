@@ -115,6 +115,17 @@ def upsert_evolving(target: DataFrame, source: DataFrame, key: str = KEY,
     return aligned(_replace_matches(target, kept, key), cols).unionByName(aligned(kept, cols))
 
 
+def unmerged(target: DataFrame, source: DataFrame, key: str = KEY, date: str = "propertyDetails_searchDate") -> DataFrame:
+    """Source rows that never reached ``target``, with ``kind`` and ``stored_date``.
+
+    Of each key the row counts that a merge would keep. It is 'missing' if the target lacks the key, and 'stale' if it is
+    later than all rows that the target has of it; dates are yyMMdd text."""
+    kept, _ = split_source(source, key)
+    stored = target.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(date).alias("stored_date"), F.lit(True).alias("__stored"))
+    kind = F.when(F.col("__stored").isNull(), "missing").when(F.col(date) > F.col("stored_date"), "stale")
+    return kept.join(stored, key, "left").withColumn("kind", kind).where(F.col("kind").isNotNull()).drop("__stored")
+
+
 def overwrite(target: DataFrame, source: DataFrame) -> DataFrame:
     """Rows of ``source`` only, in the union of both schemas (old columns first)."""
     return aligned(source, evolved_columns(target.schema, source.schema))

@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from propwatch.functions import text as tx
 from propwatch.operators.keys import latest_per_key
 
+EXTRACTED = ["hrefs", "headings", "ids", "prices"]
 PAGE_COLUMNS = ["file_path", "search_date", "city", "radius", "page_no", "html", "landed_at"]
 
 
-def page_scan(result_pages: DataFrame, keep_page_id: bool = False) -> DataFrame:
+def page_scan(result_pages: DataFrame, keep_page_id: bool = False, extract: bool = False) -> DataFrame:
     """Landed page files with the search context read from their names.
 
     Keeps names matching the page-name pattern and, per ``file_path``, the latest
-    landing (highest ``landed_at``, then highest ``page_id``).
+    landing (highest ``landed_at``, then highest ``page_id``). With ``extract``, links and headings (see
+    :func:`with_extraction`) take the place of the HTML before the latest is chosen, so that no HTML is shuffled.
     """
     name = tx.file_name(F.col("file_path"))
     parsed = (result_pages
@@ -35,8 +37,10 @@ def page_scan(result_pages: DataFrame, keep_page_id: bool = False) -> DataFrame:
               .withColumn("radius", F.regexp_extract("__name", tx.PAGE_FILE_NAME, 3))
               .withColumn("page_no", F.regexp_extract("__name", tx.PAGE_FILE_NAME, 4).try_cast("int"))
               .where(F.col("search_date").isNotNull() & F.col("page_no").isNotNull()))
+    parsed = with_extraction(parsed).drop("html") if extract else parsed
     latest = latest_per_key(parsed, ["file_path"], [F.col("landed_at").desc(), F.col("page_id").desc()])
-    return latest.select(*PAGE_COLUMNS, *(["page_id"] if keep_page_id else []))
+    columns = [*PAGE_COLUMNS, *(["page_id"] if keep_page_id else []), *EXTRACTED]
+    return latest.select(*[c for c in columns if c in latest.columns])
 
 
 def with_extraction(pages: DataFrame, html_col: str = "html", price_mode: str = "clean") -> DataFrame:
@@ -44,9 +48,11 @@ def with_extraction(pages: DataFrame, html_col: str = "html", price_mode: str =
 
     The HTML is cleaned once; everything else derives from the cleaned text.
     ``price_mode='legacy'`` reads prices with the original slicing rule instead of
-    the number after the currency.
+    the number after the currency. Pages that have been through here already only get their prices anew.
     """
     price_of = {"clean": tx.heading_price, "legacy": tx.heading_price_legacy}[price_mode]
+    if "headings" in pages.columns:
+        return pages if price_mode == "clean" else pages.withColumn("prices", F.transform("headings", price_of))
     cleaned = pages.withColumn("__clean", tx.clean_html(F.col(html_col)))
     out = (cleaned
            .withColumn("hrefs", tx.anchor_hrefs(F.col("__clean")))
@@ -58,21 +64,17 @@ def with_extraction(pages: DataFrame, html_col: str = "html", price_mode: str =
 
 def page_links(pages: DataFrame, key: str = "file_path") -> DataFrame:
     """One row per anchor href of each page, with its 0-based position."""
-    links = pages.select(key, tx.anchor_hrefs(tx.clean_html(F.col("html"))).alias("hrefs"))
-    return links.select(key, F.posexplode("hrefs").alias("pos", "href"))
+    return with_extraction(pages).select(key, F.posexplode("hrefs").alias("pos", "href"))
 
 
 def listing_ids(pages: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
     """One row per detail link of each page: the page's ``keep`` columns, pos and id."""
-    ids = pages.select(*keep, tx.listing_ids_from_links(
-        tx.anchor_hrefs(tx.clean_html(F.col("html")))).alias("ids"))
-    return ids.select(*keep, F.posexplode("ids").alias("pos", "id"))
+    return with_extraction(pages).select(*keep, F.posexplode("ids").alias("pos", "id"))
 
 
 def listing_prices(pages: DataFrame) -> DataFrame:
     """One row per price heading of each page: (file_path, pos, heading, price)."""
-    h = pages.select("file_path", tx.price_headings(tx.clean_html(F.col("html"))).alias("headings"))
-    return (h.select("file_path", F.posexplode("headings").alias("pos", "heading"))
+    return (with_extraction(pages).select("file_path", F.posexplode("headings").alias("pos", "heading"))
              .withColumn("price", tx.heading_price(F.col("heading"))))
 
 
@@ -142,10 +144,9 @@ def last_page_number(pages: DataFrame) -> DataFrame:
 
     Numbers beyond an integer are no page numbers and are skipped.
     """
-    hrefs = tx.anchor_hrefs(tx.clean_html(F.col("html")))
-    nums = F.transform(F.filter(hrefs, lambda h: h.rlike(tx.PAGINATION_NUMBER)),
+    nums = F.transform(F.filter("hrefs", lambda h: h.rlike(tx.PAGINATION_NUMBER)),
                        lambda h: F.regexp_extract(h, tx.PAGINATION_NUMBER, 1).try_cast("int"))
-    per_page = pages.select("search_date", "city", "radius", F.array_max(nums).alias("m"))
+    per_page = with_extraction(pages).select("search_date", "city", "radius", F.array_max(nums).alias("m"))
     return (per_page.groupBy("search_date", "city", "radius")
             .agg(F.coalesce(F.max("m"), F.lit(1)).cast("int").alias("last_page")))
 

@@ -12,7 +12,7 @@ from propwatch.operators import insights as ins
 from propwatch.operators import merge as mg
 from propwatch.operators import pages as pg
 from propwatch.plans.common import out_dir, write_counted
-from propwatch.plans.discovery import RUN_DATE, scanned_pages
+from propwatch.plans.discovery import RUN_DATE, extracted_pages
 from propwatch.plans.loading import flat_raw
 from propwatch.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def price_per_area_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def distinct_listings_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate distinct listings shown per search city and crawl day."""
-    return ins.distinct_listings_approx(pg.pair_ids_prices(scanned_pages(spark, tables)))
+    return ins.distinct_listings_approx(pg.pair_ids_prices(extracted_pages(spark, tables)))
 
 
 def price_factors_fit(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,7 +96,7 @@ def attractive_offers(spark: SparkSession, tables: str) -> DataFrame:
 
 def all_scraped(spark: SparkSession, tables: str) -> DataFrame:
     """Scraped listings of every crawl day."""
-    return pg.scraped_from_pages(scanned_pages(spark, tables))
+    return pg.scraped_from_pages(extracted_pages(spark, tables))
 
 
 def price_change_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -116,24 +116,24 @@ def price_drop_alerts(spark: SparkSession, tables: str, min_drop: float = 0.05)
 
 def days_on_market(spark: SparkSession, tables: str) -> DataFrame:
     """Sightings are the listing links of every page, rejected pages included."""
-    return hs.days_on_market(pg.listing_ids(scanned_pages(spark, tables), keep=("search_date", "city")))
+    return hs.days_on_market(pg.listing_ids(extracted_pages(spark, tables), keep=("search_date", "city")))
 
 
 def delisted_listings(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Stored listings that their search no longer shows on the run date."""
-    pages = scanned_pages(spark, tables, run_date)
+    pages = extracted_pages(spark, tables, run_date)
     return hs.delisted_listings(current_rows(spark, tables), pages, pg.listing_ids(pages))
 
 
 def search_inventory_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Per search and crawl day: pages, rejected pages, listings, unpriced and unknown ones."""
-    return hs.search_inventory_daily(pg.with_extraction(scanned_pages(spark, tables)),
+    return hs.search_inventory_daily(extracted_pages(spark, tables),
                                      read_table(spark, tables, "property_store"))
 
 
 def cross_search_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Listings that several searches show on the same day."""
-    return hs.cross_search_overlap(pg.pair_ids_prices(scanned_pages(spark, tables)))
+    return hs.cross_search_overlap(pg.pair_ids_prices(extracted_pages(spark, tables)))
 
 
 def relisting_groups(spark: SparkSession, tables: str) -> DataFrame:

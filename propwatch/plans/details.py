@@ -14,7 +14,7 @@ from propwatch.operators import documents as docs_op
 from propwatch.operators import pages as pg
 from propwatch.operators import responses as rs
 from propwatch.plans.common import log, out_dir, path_exists, write_counted
-from propwatch.plans.discovery import RUN_DATE, change_set, scanned_pages
+from propwatch.plans.discovery import RUN_DATE, change_set, extracted_pages, stored_table
 from propwatch.sources import zones
 from propwatch.sources.tables import read_table
 
@@ -99,9 +99,9 @@ def run_counts(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -
 
     The day's pages are extracted once and checkpointed; every stage derives from that.
     """
-    extracted = pg.with_extraction(scanned_pages(spark, tables, run_date)).drop("html").checkpoint()
+    extracted = extracted_pages(spark, tables, run_date).checkpoint()
     listings = pg.scraped_listings(pg.latest_price_per_id(pg.pairs_of(extracted)))
-    changes = cdc.new_or_changed(listings, read_table(spark, tables, "property_store")).checkpoint()
+    changes = cdc.new_or_changed(listings, stored_table(spark, tables)).checkpoint()
     checked = outcomes_checked(spark, tables, run_date).checkpoint()
     return counts_by_stage(extracted, pg.rejects_of(extracted), listings, changes,
                            checked.where(F.col("run_date") == F.lit(run_date)),

@@ -24,17 +24,22 @@ def stored_table(spark: SparkSession, tables: str) -> DataFrame | None:
     return read_table_or_none(spark, table_path(tables, "property_store"))
 
 
-def scanned_pages(spark: SparkSession, tables: str, run_date: dt.date | None = None) -> DataFrame:
+def scanned_pages(spark: SparkSession, tables: str, run_date: dt.date | None = None, extract: bool = False) -> DataFrame:
     """page_scan of the result_pages table, optionally only one search date."""
     raw = read_table(spark, tables, "result_pages")
     if run_date is not None:
         # The date lives only in the file name: filter on the name before the per-file dedup.
         raw = raw.where(F.col("file_path").contains(f"/{run_date:%y%m%d}_real_estate_data_")
                         | F.col("file_path").startswith(f"{run_date:%y%m%d}_real_estate_data_"))
-    scanned = pg.page_scan(raw)
+    scanned = pg.page_scan(raw, extract=extract)
     return scanned if run_date is None else scanned.where(F.col("search_date") == F.lit(run_date))
 
 
+def extracted_pages(spark: SparkSession, tables: str, run_date: dt.date | None = None) -> DataFrame:
+    """The same pages with their links, ids, headings and prices instead of the HTML."""
+    return scanned_pages(spark, tables, run_date, extract=True)
+
+
 def page_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Landed page files with the search context read from their names, latest landing per file."""
     return scanned_pages(spark, tables)
@@ -42,7 +47,7 @@ def page_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def page_links(spark: SparkSession, tables: str) -> DataFrame:
     """Link targets of every landed result page in document order."""
-    return pg.page_links(scanned_pages(spark, tables))
+    return pg.page_links(extracted_pages(spark, tables))
 
 
 def web_page_links(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,53 +57,53 @@ def web_page_links(spark: SparkSession, tables: str) -> DataFrame:
 
 def listing_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Listing ids of each page's detail links."""
-    return pg.listing_ids(scanned_pages(spark, tables))
+    return pg.listing_ids(extracted_pages(spark, tables))
 
 
 def listing_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Asking prices of each page's price headings."""
-    return pg.listing_prices(scanned_pages(spark, tables))
+    return pg.listing_prices(extracted_pages(spark, tables))
 
 
 def listing_prices_legacy(spark: SparkSession, tables: str) -> DataFrame:
     """Price headings read with the original slicing rule beside the current one."""
-    return pg.listing_prices_legacy(scanned_pages(spark, tables))
+    return pg.listing_prices_legacy(extracted_pages(spark, tables))
 
 
 def pair_ids_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Each page's n-th id paired with its n-th price, where the counts agree."""
-    return pg.pair_ids_prices(scanned_pages(spark, tables))
+    return pg.pair_ids_prices(extracted_pages(spark, tables))
 
 
 def rejected_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Pages whose id and price counts differ."""
-    return pg.rejected_pages(scanned_pages(spark, tables))
+    return pg.rejected_pages(extracted_pages(spark, tables))
 
 
 def latest_price_per_id(spark: SparkSession, tables: str) -> DataFrame:
     """One price per listing and crawl day: the latest occurrence."""
-    return pg.latest_price_per_id(pg.pair_ids_prices(scanned_pages(spark, tables)))
+    return pg.latest_price_per_id(pg.pair_ids_prices(extracted_pages(spark, tables)))
 
 
 def scraped_listings(spark: SparkSession, tables: str) -> DataFrame:
     """The five-field listing rows with fingerprints, for every crawl day."""
-    return pg.scraped_from_pages(scanned_pages(spark, tables))
+    return pg.scraped_from_pages(extracted_pages(spark, tables))
 
 
 def last_page_number(spark: SparkSession, tables: str) -> DataFrame:
     """Each search's last result page per crawl day."""
-    return pg.last_page_number(scanned_pages(spark, tables))
+    return pg.last_page_number(extracted_pages(spark, tables))
 
 
 def search_page_urls(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The result-page addresses to download for each configured search."""
-    last = pg.last_page_number(scanned_pages(spark, tables, run_date))
+    last = pg.last_page_number(extracted_pages(spark, tables, run_date))
     return pg.search_page_urls(read_table(spark, tables, "searches"), last, run_date)
 
 
 def resume_page_download(spark: SparkSession, tables: str) -> DataFrame:
     """Pages each searched day still lacks, to restart an interrupted crawl."""
-    pages = scanned_pages(spark, tables)
+    pages = extracted_pages(spark, tables)
     return pg.resume_page_download(pages, read_table(spark, tables, "searches"), pg.last_page_number(pages))
 
 
@@ -114,7 +119,7 @@ def stored_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 
 def scraped_on(spark: SparkSession, tables: str, run_date: dt.date) -> DataFrame:
     """Scraped listings of one crawl day."""
-    return pg.scraped_from_pages(scanned_pages(spark, tables, run_date))
+    return pg.scraped_from_pages(extracted_pages(spark, tables, run_date))
 
 
 def stored_for_scraped(spark: SparkSession, tables: str, run_date: dt.date = RUN_DATE) -> DataFrame:
@@ -144,8 +149,8 @@ def write_change_detection(spark: SparkSession, tables: str, run_date: dt.date,
     Pages are extracted once and checkpointed, so the three outputs share one scan.
     Returns the written paths.
     """
-    pages = scanned_pages(spark, tables, run_date)
-    extracted = pg.with_extraction(pages).drop("html").checkpoint()
+    pages = extracted_pages(spark, tables, run_date)
+    extracted = pages.checkpoint()
     paths = {k: f"{out}/{k}" for k in ("pages", "rejected_pages", "listings", "changes", "detail_requests")}
     write_counted(extracted.select("file_path", "search_date", "city", "radius", "page_no"), paths["pages"], "pages")
     write_counted(pg.rejects_of(extracted), paths["rejected_pages"], "rejected_pages")

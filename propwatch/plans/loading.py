@@ -4,6 +4,7 @@ snapshots rebuilt from the dated raw zone and audits of the stored table."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,12 @@ DATABASE, TABLE = "propwatch", "property"
 
 def flat_raw(spark: SparkSession, tables: str, search_date: dt.date | None = None,
              keep: tuple[str, ...] = ("doc_name", "search_date"), up_to: dt.date | None = None,
-             schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
-    """Latest upload per doc_name, typed and flattened; optionally of one search date, or of those ``up_to`` one."""
-    dates = (F.col("search_date") == F.lit(search_date) if search_date is not None
-             else F.col("search_date") <= F.lit(up_to) if up_to is not None else None)
-    raw = read_table(spark, tables, "raw_documents", dates)
-    return dc.flatten_structs(dc.parse_documents(dc.latest_uploads(raw), schema=schema, keep=keep))
+             schema: T.StructType = DOCUMENT_SCHEMA, dates: list[dt.date] | None = None) -> DataFrame:
+    """Latest upload per doc_name, typed and flattened; optionally of one search date, some ``dates``, or those ``up_to`` one."""
+    wanted = (F.col("search_date") == F.lit(search_date) if search_date is not None
+              else F.col("search_date").isin(dates) if dates is not None
+              else F.col("search_date") <= F.lit(up_to) if up_to is not None else None)
+    return dc.flat_documents(read_table(spark, tables, "raw_documents", wanted), schema, keep)
 
 
 def flatten_structs(spark: SparkSession, tables: str) -> DataFrame:
@@ -242,6 +243,33 @@ def catch_up_refresh(spark: SparkSession, tables: str,
     return spark.read.parquet(store)
 
 
+def bucket_store(spark: SparkSession, tables: str, out: str, store: str | None = None, n_buckets: int = 64) -> str:
+    """The folder of the bucketed property table in ``out``, made from ``store`` (see :func:`stored_before`) if it isn't there."""
+    path = f"{out}/store"
+    if buckets.latest(spark, path) is None:
+        stored = stored_before(spark, tables, store)
+        stored = spark.createDataFrame([], T.StructType()) if stored is None else stored
+        # With the columns and types of today's documents, later merges needn't write the whole table for them.
+        buckets.create(spark, path, mg.aligned(stored, mg.evolved_columns(stored.schema, flat_schema(spark))), n_buckets)
+    return path
+
+
+def repair_stored_table(spark: SparkSession, tables: str, out: str | None = None, store: str | None = None) -> DataFrame:
+    """Listings whose latest raw document never reached the stored table, which this job merges into it.
+
+    The table lies in ``out`` in hash buckets, as in :func:`incremental_refresh`, so that a run after a daily one repairs
+    the table that it left. Only the listed documents are merged; a second run finds nothing."""
+    out = out_dir(spark, "repair_stored_table", out)
+    path, run = bucket_store(spark, tables, out, store), f"{out}/repairs/{uuid.uuid4().hex}"
+    left = mg.unmerged(buckets.read(spark, buckets.latest(spark, path)), day_source(spark, tables, None))
+    write_counted(left, run, "documents_to_repair")
+    left = spark.read.parquet(run)
+    if not left.isEmpty():
+        buckets.merge(spark, path, left.drop("kind", "stored_date"), run)
+        buckets.register(spark, path, DATABASE, f"{TABLE}_by_bucket")
+    return left.select(mg.KEY, "kind", "stored_date", F.col("propertyDetails_searchDate").alias("document_date"), "doc_name")
+
+
 def incremental_refresh(spark: SparkSession, tables: str,
                         run_dates: tuple[dt.date, ...] = (dt.date(2026, 4, 13), dt.date(2026, 4, 14)),
                         out: str | None = None, store: str | None = None, n_buckets: int = 64) -> DataFrame:
@@ -252,12 +280,7 @@ def incremental_refresh(spark: SparkSession, tables: str,
     merged already are skipped, and a stopped run goes on with the first that isn't. Returns what was merged: run
     date, id, the number of rows replaced, and price."""
     out = out_dir(spark, "incremental_refresh", out)
-    table, stored = f"{out}/store", None
-    if buckets.latest(spark, table) is None:
-        stored = stored_before(spark, tables, store)
-        columns = mg.evolved_columns(T.StructType() if stored is None else stored.schema, flat_schema(spark))
-        first = spark.createDataFrame([], T.StructType()) if stored is None else stored
-        buckets.create(spark, table, mg.aligned(first, columns), n_buckets)
+    table = bucket_store(spark, tables, out, store, n_buckets)
     for day in sorted(run_dates):
         now = buckets.latest(spark, table)
         if str(day) not in now.merges:

@@ -15,6 +15,7 @@ from propwatch.operators import cdc
 from propwatch.operators import pages as pg
 from propwatch.operators import responses as rs
 from propwatch.plans.common import is_file, out_dir, path_exists
+from propwatch.plans.discovery import stored_table
 from propwatch.sources.tables import read_table, table_path
 from propwatch.operators.keys import latest_per_key
 from propwatch.sources.partitions import merge_into_partitions, touched_values
@@ -139,7 +140,7 @@ def final_page_changes(spark: SparkSession, out: str) -> DataFrame:
 def streaming_page_changes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """New and re-priced listings per search date, detected as page files land."""
     out = out_dir(spark, "streaming_page_changes", out)
-    store = read_table(spark, tables, "property_store")
+    store = stored_table(spark, tables)
     run_to_end(table_stream(spark, tables, "result_pages"), page_changes_sink(spark, store, out),
                f"{out}/checkpoint")
     if not path_exists(spark, f"{out}/touched"):

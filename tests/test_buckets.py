@@ -87,3 +87,16 @@ def test_days_on_one_lasting_table(spark, scratch):
 def test_first_day_without_a_table(spark, scratch):
     log = loading.incremental_refresh(spark, tables("sf0.001"), (discovery.RUN_DATE,), scratch, f"{scratch}/none")
     assert log.count() == buckets.read(spark, buckets.latest(spark, f"{scratch}/store")).count() > 0 and {r["n_removed"] for r in log.collect()} == {0}
+
+
+def test_repair_merges_only_what_is_missing(spark, scratch):
+    small = tables("sf0.001")
+    before = spark.read.parquet(f"{small}/property_store.parquet")
+    listed = {r["propertyDetails_id"]: r for r in loading.repair_stored_table(spark, small, scratch).collect()}
+    assert {r["kind"] for r in listed.values()} <= {"missing", "stale"} and listed
+    after = buckets.read(spark, buckets.latest(spark, f"{scratch}/store")).select(*before.columns)
+    others = lambda df: rows(df.where(~F.coalesce(F.col(mg.KEY).isin(list(listed)), F.lit(False))).drop("propertyDetails_livingArea"))
+    assert others(after) == others(before)
+    assert {r[0]: r[1] for r in after.where(F.col(mg.KEY).isin(list(listed))).select(mg.KEY, "propertyDetails_searchDate").collect()} == {
+        i: r["document_date"] for i, r in listed.items()}
+    assert loading.repair_stored_table(spark, small, scratch).collect() == []

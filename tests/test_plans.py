@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,16 @@ def test_results_do_not_depend_on_partitioning(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+@pytest.mark.parametrize("job, text", [(discovery.scraped_listings, "html"), (discovery.change_set, "html"), (analysis.days_on_market, "html"),
+                                       (loading.snapshot_as_of, "body"), (analysis.transit_proximity, "body")])
+def test_no_exchange_carries_whole_texts(spark, scratch, job, text):
+    # Tables in several files, so that the reader needn't deal them out.
+    for name in ("result_pages", "raw_documents", "property_store"):
+        spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet").repartition(8).write.parquet(f"{scratch}/{name}.parquet")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        job(spark, scratch).explain("formatted")
+    exchanges = [part for part in buf.getvalue().split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+    assert exchanges and not [e for e in exchanges if re.search(rf"\b{text}#", e)]
