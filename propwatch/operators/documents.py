@@ -177,7 +177,9 @@ def schema_drift_report(raw: DataFrame) -> DataFrame:
     Each upload names a path and kind once, so that one aggregation, partial in every task, counts them."""
     parsed = raw.select("search_date", js.parse_object(F.col("body")).alias("v"))
     seen = leaves.unfolded(parsed, "v", drift_path, lists=True, inner=True, keep=leaves.kind)
-    kinds = F.array_distinct(F.transform(F.filter("v", lambda e: e["name"] != ""), lambda e: F.struct(
-        e["name"].alias("path"), e["value"].alias("kind"))))
-    return (seen.select("search_date", F.inline(kinds)).groupBy("path", "kind")
-            .agg(F.count(F.lit(1)).alias("n_docs"), F.min("search_date").alias("first_date"), F.max("search_date").alias("last_date")))
+    # Texts are told apart by hashing, structs one by one.
+    kinds = F.array_distinct(F.transform(F.filter("v", lambda e: e["name"] != ""), lambda e: F.concat(e["value"], F.lit(":"), e["name"])))
+    each = seen.select("search_date", F.explode(kinds).alias("k")).groupBy("k").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.min("search_date").alias("first_date"), F.max("search_date").alias("last_date"))
+    kind = F.substring_index("k", ":", 1)
+    return each.select(F.col("k").substr(F.length(kind) + 2, F.length("k")).alias("path"), kind.alias("kind"), "n_docs", "first_date", "last_date")
