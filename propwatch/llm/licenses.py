@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "you may not use this file except in compliance with the License."],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "BSD-2-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
                   "Licensed under CC BY 4.0."],
     "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -52,6 +52,24 @@ NAMES = {
 }
 
 
+# Titles and first sentences of licence texts.
+OPENINGS = {
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", "Apache License Version 2.0, January 2004"],
+    "BSD-2-Clause": ["BSD 2-Clause License"], "BSD-3-Clause": ["BSD 3-Clause License"], "ISC": ["ISC License"], "MIT": ["MIT License", "The MIT License (MIT)"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007",
+                "The GNU General Public License is a free, copyleft license for software and other kinds of works."],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007",
+                 "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General "
+                 "Public License, supplemented by the additional permissions listed below."],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"],
+}
+# Licences that begin like another one and differ in what follows.
+LONGER = {"BSD-2-Clause": "BSD-3-Clause"}
+
+
 def _gnu(what: str, name: str, version: str) -> list[str]:
     """The first paragraph of a GNU file header, for any later version and for one version only."""
     start = f"This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} "
@@ -93,12 +111,13 @@ PARAGRAPHS = {
 }
 SHORT = ("Licensed under the {}", "Released under the {}", "Distributed under the {}", "Licensed under {}",
          "This project is licensed under the {}", "This software is licensed under the {}", "License: {}")
-TEMPLATES = {name: [*NOTICES.get(name, []), *PARAGRAPHS.get(name, []), *(form.format(n) for n in NAMES.get(name, []) for form in SHORT),
+TEMPLATES = {name: [*NOTICES.get(name, []), *PARAGRAPHS.get(name, []), *OPENINGS.get(name, []), *(form.format(n) for n in NAMES.get(name, []) for form in SHORT),
                     *(f"SPDX-License-Identifier: {name}{end}" for end in (("", "-only", "-or-later") if name.split("-")[0].endswith("GPL") else ("",)))]
-             for name in sorted({*NOTICES, *PARAGRAPHS, *NAMES})}
+             for name in sorted({*NOTICES, *PARAGRAPHS, *OPENINGS, *NAMES})}
 MIN_DICE = 0.8
 
 _WORD = re.compile(r"[^\W_]+")
+_SPDX = re.compile(r"(SPDX-License-Identifier:)\s*([\w.+() -]+)")
 
 
 def bigrams(text: str) -> Counter:
@@ -140,9 +159,11 @@ class Matcher:
         """The closest template's licence and its Dice coefficient; of equals the first by name."""
         own, shared = bigrams(line), Counter()
         total = own.total()
+        least, most = (total * s for s in (self.min_dice / (2 - self.min_dice), (2 - self.min_dice) / self.min_dice))
         for pair, n in own.items() if total <= self.longest else ():
             for i, m in self.holders.get(pair, ()):
-                shared[i] += min(n, m)
+                if least - 1e-9 <= self.templates[i][1] <= most + 1e-9:
+                    shared[i] += min(n, m)
         found = [(2 * n / (total + self.templates[i][1]), self.templates[i][0]) for i, n in shared.items()]
         dice, name = min(found, key=lambda x: (-x[0], x[1]), default=(0, ""))
         return (name, dice) if dice >= self.min_dice and found else None
@@ -190,7 +211,9 @@ class Matcher:
         for i in marked:
             parts = [lines[i]] if self.size(lines[i]) < self.longest else []
             sentences = re.split(r"(?<=[.:;])\s+(?=[A-Z])", lines[i])
-            parts += sentences + [re.split(r"\s[-\u2013\u2014(]|[,;] see ", x, maxsplit=1)[0] for x in sentences]
+            parts += sentences + [re.split(r"\s[-\u2013\u2014(]|[,;] (?:see|which) ", x, maxsplit=1)[0] for x in sentences]
+            if spdx := _SPDX.search(lines[i]):
+                parts += [f"{spdx[1]} {name}" for name in re.split(r"\s+(?:OR|AND|WITH)\s+|[\s()]+", spdx[2]) if name]
             for name, dice in sorted(filter(None, map(self.best, dict.fromkeys(parts)))):
                 found[i, name] = dice
         taken, counts = {i for i, _ in found}, self.line_counts(lines)
@@ -201,7 +224,17 @@ class Matcher:
                 dice, first, end, name = min(wrapped)
                 found[first, name] = -dice
                 taken |= set(range(first, end))
-        return [{"line": i, "license": name, "dice": dice} for (i, name), dice in sorted(found.items())]
+        return self.told_apart([{"line": i, "license": name, "dice": dice} for (i, name), dice in sorted(found.items())])
+
+    def told_apart(self, notices: list[dict]) -> list[dict]:
+        """Notices of a licence count for a longer one that begins alike, if that one's own words come next."""
+        after: dict = {}
+        for n in reversed(notices):
+            longer = LONGER.get(n["license"])
+            if longer and after.get("license") == longer:
+                n["license"] = longer
+            after = n
+        return notices
 
 
 def scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE, id_col: str = "doc_id",

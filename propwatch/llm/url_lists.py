@@ -11,7 +11,7 @@ MAX_HOST = 253     # characters of the longest host name that DNS allows
 def host(url: Column) -> Column:
     """The host of a URL in lower case, without user, port and final dot; null if it has none or one that is
     too long for a host."""
-    name = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:@\s]+)", 1)
+    name = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[0-9a-f:.]+\]|[^/?#:@\s]+)", 1)
     name = F.rtrim(name, F.lit("."))
     return F.when(F.length(name).between(1, MAX_HOST), name)
 
@@ -41,10 +41,13 @@ def judge(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url:
     labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
     asked = days.select("host", "fetched_on", F.explode(above).alias("domain"), F.trunc("fetched_on", "month").alias("month"))
-    last = F.lit(captures.agg(F.max(F.col(fetched).cast("date"))).first()[0]).cast("date")
+    first, last = (F.lit(d).cast("date") for d in captures.agg(*[f(F.col(fetched).cast("date")) for f in (F.min, F.max)]).first())
     end = F.least(F.coalesce(F.date_sub("valid_to", 1), last), last)     # an open interval lasts to the last capture
-    by_month = intervals(entries).withColumn("end", end).where("valid_from <= end").withColumn("month", F.explode(F.sequence(
-        F.trunc("valid_from", "month"), F.trunc("end", "month"), F.expr("interval 1 month"))))
+    by_month = intervals(entries).withColumn("end", end).where((F.col("valid_from") <= F.col("end")) & (F.col("end") >= first)).withColumn("month", F.explode(F.sequence(
+        F.trunc(F.greatest("valid_from", first), "month"), F.trunc("end", "month"), F.expr("interval 1 month"))))
+    # All captures of a month share few top-level domains; these are asked for only if a list names them.
+    top = ~F.col("domain").contains(".")
+    asked = asked.where(~top).unionByName(asked.where(top).join(by_month.where(top).select("domain").distinct(), "domain", "left_semi"))
     hits = (asked.join(by_month, ["domain", "month"]).where("fetched_on between valid_from and end")
             .groupBy("host", "fetched_on").agg(F.array_sort(F.collect_set("list")).alias("lists")))
     none = F.array().cast("array<string>")

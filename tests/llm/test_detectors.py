@@ -72,6 +72,33 @@ def test_notices_as_projects_write_them():
     assert [{n["license"] for n in matcher.notices(t)} for t in texts] == [{name} - {None} for name in texts.values()]
 
 
+def test_licences_that_begin_alike_and_openings():
+    matcher = licenses.Matcher(licenses.TEMPLATES, licenses.MIN_DICE)
+    found = lambda text: {n["license"] for n in matcher.notices(text)}
+    two = """Copyright (c) 2020, A. Person
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice."""
+    third = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+    assert found(two) == {"BSD-2-Clause"} and found(two + "\n" + third) == {"BSD-3-Clause"}
+    assert found("// SPDX-License-Identifier: MIT OR Apache-2.0") == found("/* SPDX-License-Identifier: (MIT OR Apache-2.0) */") == {"MIT", "Apache-2.0"}
+    assert found("MIT License\n\nCopyright (c) 2020") == {"MIT"}
+    assert found("      Apache License\n   Version 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS") == {"Apache-2.0"}
+    assert found("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n") == {"LGPL-3.0"}
+    assert found("This work is licensed under a Creative Commons Attribution 4.0 International License, which permits use and sharing.") == {"CC-BY-4.0"}
+
+
+def test_empty_tables(spark):
+    none = spark.createDataFrame([], "doc_id int, text string, page_id int, url string, fetched_at date, list string, domain string, action string, since date")
+    assert licenses.scan(none).collect() == [] and url_lists.judge(none, none).collect() == []
+    one = spark.createDataFrame([(1, "http://a.com", dt.date(2024, 1, 1))], "page_id int, url string, fetched_at date")
+    assert [r["blocked"] for r in url_lists.judge(one, none).collect()] == [False]
+
+
 def test_size_bounds_lose_no_template():
     rng, matcher = random.Random(8), licenses.Matcher(licenses.TEMPLATES, 0.6)
     for texts in licenses.TEMPLATES.values():
@@ -125,7 +152,7 @@ def test_forest_removes_false_secrets(spark):
 def test_captures_meet_the_entries_of_their_day(spark):
     rng, start = random.Random(10), dt.date(2024, 1, 1)
     day = lambda: start + dt.timedelta(rng.randrange(500))
-    hosts = ["a.com", "b.a.com", "x.b.a.com", "c.org", "192.0.2.1", "9.8.7.6.5.4.3.a.com", "z.9.8.7.6.5.4.3.a.com"]
+    hosts = ["a.com", "b.a.com", "x.b.a.com", "c.org", "192.0.2.1", "[2001:db8::1]", "org", "9.8.7.6.5.4.3.a.com", "z.9.8.7.6.5.4.3.a.com"]
     entries = [(rng.choice("pq"), rng.choice(hosts), rng.choice(["add", "remove"]), day()) for _ in range(60)] + [(None, "a.com", "add", day())]
     urls = [f"https://User@{h.upper()}:80/p?q=//z.com" for h in hosts] + ["nothing", None, "//c.org./x"]
     captures = [(i, rng.choice(urls), day() if i % 20 else None, "x") for i in range(400)]
@@ -139,7 +166,7 @@ def test_captures_meet_the_entries_of_their_day(spark):
         return bool(own) and all(added for d, added in own if d == last)
 
     for i, url, on, _ in captures:
-        name = (url or "").split("//")[1].split("/")[0].split("@")[-1].split(":")[0].lower().rstrip(".") if "//" in (url or "") else None
+        name = (url or "").split("//")[1].split("/")[0].split("@")[-1].removesuffix(":80").lower().rstrip(".") if "//" in (url or "") else None
         above = [h for h in hosts if name and (name == h or name.endswith("." + h))]
         assert got[i]["host"] == name
         assert got[i]["lists"] == [n for n in "pq" if on and any(active(n, h, on) for h in above)]
