@@ -176,6 +176,8 @@ def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` without near duplicates: of each component the document with the smallest id stays, one without id only
     if all are. Where ids repeat, texts tell rows apart; of rows equal in both, one stays."""
     key = unused_name(docs, "key")
-    keyed = docs.withColumn(key, row_key(F.col("doc_id"), F.col("text")))
+    own = row_key(F.col("doc_id"), F.col("text"))
+    # With the very type that fingerprints come back with, joining and dropping repeated rows share one shuffle.
+    keyed = docs.withColumn(key, own.cast(docs.select(own.alias("k")).schema["k"].dataType.simpleString()))
     stay = near_duplicates(keyed, shingle, radius, key).where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
     return keyed.join(stay, key, "left_semi").dropDuplicates([key]).drop(key)
