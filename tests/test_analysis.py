@@ -69,7 +69,7 @@ def test_quantiles_and_median(spark):
 
 def test_distinct_estimate_within_five_percent(spark):
     folder = tables("sf0.01")
-    exact = {(r.search_date, r.city): r.n for r in analysis.pg.pair_ids_prices(analysis.scanned_pages(spark, folder))
+    exact = {(r.search_date, r.city): r.n for r in analysis.pg.pair_ids_prices(analysis.extracted_pages(spark, folder))
              .groupBy("search_date", "city").agg(F.count_distinct("id").alias("n")).collect()}
     for r in analysis.distinct_listings_approx(spark, folder).collect():
         e = exact[(r.search_date, r.city)]

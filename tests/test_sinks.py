@@ -54,13 +54,13 @@ def test_page_ingest_is_restartable(spark, scratch):
 def test_daily_refresh_resumes_without_duplicates(spark, scratch):
     folder = tables("sf0.001")
     once = loading.daily_refresh(spark, folder, out=scratch)
-    assert all(stage_folder(spark, scratch, s)[1] for s in ("detect", "land", "load"))
+    assert all(stage_folder(spark, scratch, f"2026-04-14/{s}")[1] for s in ("detect", "land", "load"))
     # A stage interrupted before its marker is redone in a fresh attempt folder.
-    interrupted = f"{scratch}/load/attempt-interrupted/flattened"
+    interrupted = f"{scratch}/2026-04-14/load/attempt-interrupted/flattened"
     spark.createDataFrame([(1,)], "x int").write.parquet(interrupted)
     twice = loading.daily_refresh(spark, folder, out=scratch)
     assert once.count() == twice.count()
-    land, _ = stage_folder(spark, scratch, "land")
+    land, _ = stage_folder(spark, scratch, "2026-04-14/land")
     changed = spark.read.parquet(f"{land}/documents").select("id").distinct()
     stamped = twice.where(F.col("propertyDetails_searchDate") == "260414").select(
         F.col("propertyDetails_id").cast("string").alias("id"))
@@ -83,8 +83,8 @@ def test_a_day_without_pages_changes_nothing(spark, scratch):
     quiet = dt.date(2026, 4, 1)
     table = loading.daily_refresh(spark, folder, run_date=quiet, out=scratch)
     store = spark.read.parquet(f"{folder}/property_store.parquet")
-    detect, _ = stage_folder(spark, scratch, "detect")
-    load, _ = stage_folder(spark, scratch, "load")
+    detect, _ = stage_folder(spark, scratch, f"{quiet}/detect")
+    load, _ = stage_folder(spark, scratch, f"{quiet}/load")
     assert spark.read.parquet(f"{detect}/changes").count() == 0
     assert table.count() == store.count()
     counts = {r.stage: r.n for r in spark.read.parquet(f"{load}/run_counts").collect()}
