@@ -72,3 +72,22 @@ def test_relisted_properties(spark):
         assert r["earlier_id"] < a and r["text_similarity"] == pytest.approx(alike(a, r["earlier_id"]))
         assert r["same_place"] == (a // 10 == r["earlier_id"] // 10 and (a // 10) % 3 == 0) and (r["same_place"] or r["text_similarity"] >= 0.7)
     assert relisted.relisted_properties(latest.limit(0)).collect() == []
+
+
+def test_relistings_among_descriptions_of_one_template(spark):
+    rng = random.Random(6)
+    words = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    template = words(70)
+    texts = [template + words(40) for _ in range(400)]
+    for text in texts[:120]:
+        again = list(text)
+        again[rng.randrange(75, 105)] = "new"
+        texts.append(again)
+    runs = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    alike = {a for a in range(len(texts)) for b in range(a) if len(runs[a] & runs[b]) >= 0.7 * len(runs[a] | runs[b])}
+    latest = spark.createDataFrame(
+        [(i, "buy", " ".join(t), None, None, None, None) for i, t in enumerate(texts)],
+        "propertyDetails_id long, propertyDetails_offerType string, propertyDetails_description string, propertyDetails_address_street string, "
+        "propertyDetails_address_postalCode string, propertyDetails_livingArea double, propertyDetails_numberOfRooms double")
+    got = {r["propertyDetails_id"] for r in relisted.relisted_properties(latest).collect()}
+    assert alike == set(range(400, 520)) and got <= alike and len(got) >= 0.9 * len(alike)
