@@ -110,7 +110,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text:
     """(doc_id, lang_pred, score, runner_up, ambiguous) for every row.
 
     A text that is null or has no letters is ``und`` with score 0, as is every text if nothing was learned.
-    Between equal scores the first language in alphabetical order is taken."""
+    Between equal scores the first language in alphabetical order is taken. Repeated rows stay, with equal answers."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,7 +71,8 @@ def sequences(docs: DataFrame, tokenizer_path: str, length: int = 2048, id_col:
     position of each id in its segment, starting anew with each, and where the segments come from.
 
     Documents end with id 0; only those longer than a sequence are cut, and the cuts lose nothing: the
-    segments of a document, ordered by start, give all its ids. A null text is an empty one."""
+    segments of a document, ordered by start, give all its ids. A null text is an empty one; repeated rows are
+    packed as often as they occur; an empty table gives no sequences."""
     def packed(block: list[tuple[object, bytes]], id_type: pa.DataType) -> pa.RecordBatch:
         parts = [(d, k // 4, ids[k:k + 4 * length]) for d, ids in block for k in range(0, len(ids), 4 * length)]
         rows = []

@@ -1,6 +1,7 @@
 """Languages, licences, secrets and URL lists. Texts, tokens, hosts and list entries are made up for the tests."""
 
 import datetime as dt
+import math
 import os
 import random
 
@@ -30,6 +31,18 @@ def test_odd_language_rows(spark):
     assert language.predict(docs.limit(0), one).collect() == [] and {r["lang_pred"] for r in language.predict(docs, one).collect()} == {"en", "und"}
 
 
+def test_decoding_weighs_every_bit_by_its_loss():
+    rng = np.random.default_rng(3)
+    code, trust = language.codewords(6), rng.random((6, language.codewords(6).shape[1]))
+    model = language.LanguageModel(list("abcdef"), code, rng.normal(0, 3, (language.BUCKETS, code.shape[1])), trust)
+    for text in (b"the cat", b"der Hund", "où est-il".encode()):
+        counts = language.gram_counts(text)
+        margins = [sum(n * w for n, w in zip(counts.tolist(), column) if n) / counts.sum() ** 0.5 for column in model.weights.T.tolist()]
+        loss = [sum(t * math.log1p(math.exp(-c * m)) for t, c, m in zip(trust[k], code[k].tolist(), margins)) for k in range(6)]
+        share = [math.exp(-x) / sum(math.exp(-y) for y in loss) for x in loss]
+        assert np.allclose(model.scores(counts), share)
+
+
 def test_codewords_differ():
     for n in (2, 3, 5, 6, 40):
         code = language.codewords(n)

@@ -75,6 +75,14 @@ def test_matrix_gives_back_all_ids(spark):
     assert {d: sum((x for _, x in sorted(own)), []) for d, own in found.items()} == {i: [*ids(t), 0] for i, t in enumerate(TEXTS)}
 
 
+def test_matrix_of_repeated_rows_and_of_none(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id int, text string").coalesce(1)
+    segments = [(s["doc_id"], s["length"]) for r in token_matrix.sequences(docs, PATH, 64).collect() for s in r["segments"]]
+    n = len(ids("a b")) + 1
+    assert sorted(segments, key=str) == [(1, n), (1, n), (None, 1)]
+    assert token_matrix.sequences(docs.limit(0), PATH, 64).collect() == []
+
+
 def test_segment_tree_finds_the_tightest_bin():
     rng = random.Random(6)
     sizes = [rng.randint(1, 100) for _ in range(500)]
