@@ -30,7 +30,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The sequence and place of every document's token pieces."""
+    """Every document's token pieces: their ids, and the sequence and place that they take."""
     return packing.pack(packing.token_pieces(docs, word_tokenizer()))
 
 

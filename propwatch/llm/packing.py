@@ -22,30 +22,34 @@ from propwatch.session import shared_dir
 CAPACITY = 2048
 END = bytes(4)          # id 0 ends every document
 NEARLY_FULL = 0.998     # share of the capacity from which a sequence is done
-GROUP = 1 << 17         # items that one task packs at a time
+GROUP = 1 << 17         # items that one task packs at a time,
+GROUP_BYTES = 1 << 26   # fewer if they take more memory than this
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, id_col: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): every document's ids with the end id, cut only where they
-    exceed the capacity. A null text counts as an empty one: its only id is the end id."""
+    """(doc_id, piece, start, length, ids_crc32, ids): every document's ids with the end id, cut only where they
+    exceed the capacity. ``ids`` holds them as little-endian unsigned 32-bit numbers. A null text counts as an
+    empty one: its only id is the end id."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(tokenizer_path).encode
         for b in batches:
-            rows = []
+            rows, cut_ids = [], []
             for i, t in enumerate(b.column(1)):
                 ids = encode(t.as_py()) + END
                 step = 4 * capacity
-                rows += [(i, k // step, k // 4, min(step, len(ids) - k) // 4, zlib.crc32(ids[k:k + step]))
-                         for k in range(0, len(ids), step)]
+                own = [ids[k:k + step] for k in range(0, len(ids), step)]
+                rows += [(i, n, n * capacity, len(piece) // 4, zlib.crc32(piece)) for n, piece in enumerate(own)]
+                cut_ids += own
             row, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays(
-                [b.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                [b.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc)),
+                 pa.array(cut_ids, pa.binary())],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text).cast("binary")).mapInArrow(
-        cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+        cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -88,13 +92,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Pieces of equal length are interchangeable, so ties may fall either way between runs; repeated
     rows are packed one by one."""
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
+        held, n, size = [], 0, 0
         for b in batches:
             held.append(b)
-            n += b.num_rows
-            if n >= GROUP:
+            n, size = n + b.num_rows, size + b.nbytes
+            if n >= GROUP or size >= GROUP_BYTES:
                 yield _merged(pa.Table.from_batches(held), capacity)
-                held, n = [], 0
+                held, n, size = [], 0, 0
         if n:
             yield _merged(pa.Table.from_batches(held), capacity)
 

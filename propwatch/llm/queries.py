@@ -49,7 +49,7 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
     """The sequence and place of every document's token pieces."""
-    return packing.pack(packing.token_pieces(documents(spark, tables), tokenizer or word_tokenizer()))
+    return packing.pack(packing.token_pieces(documents(spark, tables), tokenizer or word_tokenizer()).drop("ids"))
 
 
 def token_sequences(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:

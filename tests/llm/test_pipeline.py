@@ -2,8 +2,12 @@
 
 import os
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from propwatch.llm import quality
+from propwatch.llm.queries import word_tokenizer
 
 
 def test_stages_on_odd_rows(spark):
@@ -19,6 +23,14 @@ def test_stages_on_odd_rows(spark):
             assert {r["doc_id"] for r in docs.select("doc_id").collect()} == kept
     last = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
     assert last.where("piece = 0").count() == before
+    # The packed ids are those of the documents as the stages before left them.
+    packed, whole = {}, Tokenizer.from_file(word_tokenizer())
+    for r in last.orderBy("piece").collect():
+        packed[r["doc_id"]] = packed.get(r["doc_id"], b"") + r["ids"]
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert len(texts) == before
+    for d, text in texts.items():
+        assert np.frombuffer(packed[d], "<u4").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 0]
 
 
 def test_whole_run(spark):
