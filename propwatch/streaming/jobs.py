@@ -16,18 +16,25 @@ from propwatch.operators import pages as pg
 from propwatch.operators import responses as rs
 from propwatch.plans.common import is_file, out_dir, path_exists
 from propwatch.plans.discovery import stored_table
-from propwatch.sources.tables import read_table, table_path
+from propwatch.sources.tables import spread, table_path
 from propwatch.operators.keys import latest_per_key
 from propwatch.sources.partitions import merge_into_partitions, touched_values
 
 
+BACKLOG_BATCHES = 4
+
+
 def table_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A table read as a file stream, be it one file or a folder of part files (new files are new micro-batches)."""
+    """A table read as a file stream, be it one file or a folder of part files.
+
+    The files that are there come in at most ``BACKLOG_BATCHES`` micro-batches: each may touch all dates, whose
+    state is then written anew, so that a batch for each file would cost the square of a long backlog."""
     path = table_path(tables, name)
-    schema = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
+    schema = table.schema
     if is_file(spark, path):  # streams read folders, so a table in one file is picked out of the folder around it
         return folder_stream(spark, tables, schema, glob=f"{name}.parquet")
-    return folder_stream(spark, path, schema)
+    return folder_stream(spark, path, schema, files_per_batch=max(-(-len(table.inputFiles()) // BACKLOG_BATCHES), 1))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1, glob: str = "*") -> DataFrame:

@@ -81,3 +81,21 @@ def test_raw_latest_over_batches(spark, scratch):
     got = spark.read.parquet(f"{out}/raw").select("doc_name", "search_date", "uploaded_at", "body")
     want = documents.latest_uploads(raw)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_backlog_of_many_files_comes_in_few_batches(spark, scratch):
+    small = tables("sf0.001")
+    for name in ("result_pages", "raw_documents"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(11).write.parquet(f"{scratch}/t/{name}.parquet")
+    spark.read.parquet(f"{small}/property_store.parquet").write.parquet(f"{scratch}/t/property_store.parquet")
+    batches = lambda out: len([n for n in os.listdir(f"{out}/checkpoint/commits") if n.isdigit()])
+    same = lambda a, b: a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    got = st.streaming_page_changes(spark, f"{scratch}/t", f"{scratch}/pages")
+    pages = discovery.pg.page_scan(spark.read.parquet(f"{small}/result_pages.parquet"))
+    assert same(got, st._changes_with_date(discovery.pg.scraped_from_pages(pages), discovery.stored_table(spark, small)))
+    assert 1 < batches(f"{scratch}/pages") <= st.BACKLOG_BATCHES
+
+    got = st.streaming_raw_latest(spark, f"{scratch}/t", f"{scratch}/raw")
+    assert same(got, documents.latest_uploads(spark.read.parquet(f"{small}/raw_documents.parquet")))
+    assert 1 < batches(f"{scratch}/raw") <= st.BACKLOG_BATCHES
