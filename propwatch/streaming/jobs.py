@@ -58,35 +58,27 @@ def page_changes_sink(spark: SparkSession, store: DataFrame | None, out: str,
                       lateness: dt.timedelta = dt.timedelta(days=2)):
     """foreachBatch sink for landed result pages.
 
-    Each batch extracts only its own pages: their (id, price) pairs are written as
-    state partitioned by search date and batch (a replayed batch overwrites its own
-    partitions), and the current landing per file is merged into a small landings
-    table.  The change set of every date the batch touched is then recomputed from
-    the pairs of the current landings, never from HTML again.
+    Each batch extracts only its own pages.  Their ids and prices, without the HTML, are
+    merged into a table of the current landing per file, partitioned by search date (a
+    replayed batch changes nothing).  The change set of every date the batch touched is
+    then recomputed from that table.
 
     A date is complete once pages have landed ``lateness`` past the end of that day;
     its change set is then (re)written to ``final``.  A page landing even later for
     a final date rewrites that date's final change set.
     """
-    landings_path, pairs_path = f"{out}/landings", f"{out}/pairs"
+    landings_path = f"{out}/landings"
     changes_path, touched_path = f"{out}/changes", f"{out}/touched"
     final_path, progress_path = f"{out}/final", f"{out}/progress"
-    landing_key = ["file_path", "landed_at", "page_id"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        landed = pg.page_scan(batch, keep_page_id=True).checkpoint()
-        dates = merge_into_partitions(spark, landed.select(*landing_key, "search_date"), landings_path,
-                                      "search_date", ["file_path"],
+        landed = pg.page_scan(spread(batch), keep_page_id=True, extract=True).drop("hrefs", "headings").checkpoint()
+        dates = merge_into_partitions(spark, landed, landings_path, "search_date", ["file_path"],
                                       [F.col("landed_at").desc(), F.col("page_id").desc()])
         if not dates:
             return
-        pairs = pg.pairs_of(pg.with_extraction(landed)).join(landed.select(*landing_key), "file_path")
-        (pairs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("search_date", "batch_id").parquet(pairs_path))
-        current = spark.read.parquet(landings_path).where(F.col("search_date").isin(dates)).select(*landing_key)
-        day_pairs = (spark.read.parquet(pairs_path).where(F.col("search_date").isin(dates))
-                     .join(current, landing_key, "left_semi"))
-        scraped = pg.scraped_listings(pg.latest_price_per_id(day_pairs))
+        current = spark.read.parquet(landings_path).where(F.col("search_date").isin(dates))
+        scraped = pg.scraped_listings(pg.latest_price_per_id(pg.pairs_of(current)))
         changes = _changes_with_date(scraped, store).withColumn("batch_id", F.lit(batch_id))
         (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(changes_path))
