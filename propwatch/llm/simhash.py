@@ -25,6 +25,7 @@ from propwatch.session import shared_dir
 SEED = 42
 BITS = 64
 TREE_SIZE = 4096       # a larger shard is dealt out over several trees
+PART_SIZE = 4096       # documents for each partition of different fingerprints
 SHARD_SIZE = 64        # more blocks are compared when shards would be larger than this on average
 
 
@@ -163,7 +164,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col:
     rows stay. A row without id takes its fingerprint's component, or null if no row with it has an id."""
     shared_dir(docs.sparkSession)
     own = fingerprints(docs, shingle, id_col, text).checkpoint()
-    distinct = own.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    distinct = own.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).coalesce(
+        max(1, -(-own.count() // PART_SIZE))).checkpoint()
     labels = connected_components(links(distinct.select("fingerprint", F.col("fingerprint").alias("first")), radius))
     parts = distinct.join(labels, distinct["fingerprint"] == labels["node"], "left").select(
         "fingerprint", "doc_id", F.coalesce("label", "fingerprint").alias("part"))

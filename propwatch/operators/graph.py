@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from propwatch.session import shared_dir
 
+PART_LINKS = 1 << 17    # links that one task follows at a time
+
 
 def star_edges(memberships: DataFrame, node: str, via: str) -> DataFrame:
     """Edges (src, dst) linking each node to the smallest node sharing ``via`` with it."""
@@ -27,23 +29,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round replaces the links of every node to larger nodes, then those to smaller ones, by
     links to the smallest node it knows.  The number of links never grows, distances shrink
     by a constant factor, and the rounds end when every node hangs on the smallest of its component.
-    Links are checkpointed every round, so that no round recomputes an earlier one.
+    Links are checkpointed every round, so that no round recomputes an earlier one. Their number, not that of the
+    shuffle partitions, decides how many tasks and files a round has: few links would else be spread over
+    thousands of tiny ones.
     """
     shared_dir(edges.sparkSession)
     links = (edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label"))
              .where((F.col("src") != F.col("dst"))).distinct().checkpoint())
-    before = None
+    parts, before = max(1, -(-links.count() // PART_LINKS)), None
+    links = links.coalesce(parts)
     while True:
-        both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
+        both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label"))).coalesce(parts)
         least = both.groupBy("node").agg(F.min("label").alias("low"))
         larger = (both.join(least, "node").where(F.col("label") > F.col("node"))
                   .select(F.col("label").alias("node"), F.least("low", "node").alias("label")).distinct())
         least = larger.groupBy("node").agg(F.min("label").alias("low"))
         smaller = (larger.join(least, "node").where(F.col("label") != F.col("low"))
                    .select(F.col("label").alias("node"), F.col("low").alias("label"))
-                   .unionByName(least.withColumnRenamed("low", "label")).distinct())
+                   .unionByName(least.withColumnRenamed("low", "label")).coalesce(parts).distinct().coalesce(parts))
         seen = Observation()
-        links = smaller.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "label")).alias("sum")).checkpoint()
+        links = smaller.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "label")).alias("sum")).checkpoint().coalesce(parts)
         if seen.get == before:
             return links.unionByName(links.select(F.col("label").alias("node"), "label").distinct())
         before = seen.get

@@ -2,6 +2,7 @@
 Pages and documents written here are made up for the tests."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -58,6 +59,22 @@ def test_long_chain_is_one_group(spark):
     assert [tuple(r) for r in graph.connected_components(edges).groupBy("label").count().collect()] == [(0, 1001)]
 
 
+def test_few_links_take_few_files_each_round(spark):
+    written = lambda: sum(1 for _ in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("part-*"))
+    conf = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        before, edges = written(), spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+        labels = graph.connected_components(edges)
+        assert written() - before < 2 * 40      # the first links, as they come, then one file a round
+        assert {tuple(r) for r in labels.collect()} == {(i, 0) for i in range(301)}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
 def test_drift_report_goes_below_conflicts(spark):
     bodies = ['{"p":{"a":{"b":{"c":1}}}}', r'{"p":"x{[\"{"}', '{"a>b":[{"n":12345678901234567890}]}']
     raw = spark.createDataFrame([(f"d{i}", dt.date(2026, 4, 1), dt.datetime(2026, 4, 1), b) for i, b in enumerate(bodies)],
