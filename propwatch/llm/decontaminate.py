@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propwatch.llm.columns import row_key
+from propwatch.llm.workers import frugal
 from propwatch.session import run_dir
 
 WINDOW = 13
 SHARD_BYTES = 1 << 21      # text in one shard; a longer document is a shard of its own
 QUERY_WORDS = 1 << 20      # benchmark words that tasks search for at once
 BLOCK = 1 << 18            # windows, and places of their rarest words, that a search handles at a time
+HASH_BYTES = 1 << 17       # text whose words are hashed at a time
 GAP = 64                   # places between documents; a proximity search reaches less far
 
 # Letters and digits of ASCII, and all bytes of other characters, make words; A-Z count as a-z.
@@ -38,13 +40,18 @@ def word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64), starts
-    lengths = ends - starts
+    cuts = np.flatnonzero(np.diff(starts // HASH_BYTES)) + 1
+    return np.concatenate([_hashed(text[s[0]:e[-1]], e - s) for s, e in zip(np.split(starts, cuts), np.split(ends, cuts))]), starts
+
+
+def _hashed(text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hashes of the words in ``text``, given their lengths. Takes some 50 bytes of memory for each of its bytes."""
     first = np.cumsum(lengths) - lengths
-    chars = _LOWER[text[inside[1:-1]]].astype(np.uint64) + np.uint64(1)
+    chars = _LOWER[text[_IN_WORD[text]]].astype(np.uint64) + np.uint64(1)
     place = np.arange(len(chars)) - np.repeat(first, lengths)
     # Each character is mixed with its place before adding, then the sum is mixed with the length.
     sums = np.add.reduceat(_mix(chars + (place.astype(np.uint64) << np.uint64(9))), first)
-    return _mix(sums ^ lengths.astype(np.uint64)), starts
+    return _mix(sums ^ lengths.astype(np.uint64))
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -90,7 +97,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
                     ("words", pa.binary()), ("counts", pa.binary()), ("places", pa.binary())]))
                 start, number = stop, number + 1
 
-    return docs.select(F.col(id_col), F.col(text).cast("binary")).mapInArrow(index, INDEX.format(id=id_type))
+    return docs.select(F.col(id_col), F.col(text).cast("binary")).mapInArrow(frugal(index), INDEX.format(id=id_type))
 
 
 @dataclass(frozen=True)
@@ -203,7 +210,7 @@ def find_phrases(index: DataFrame, wanted: list[Phrases], slop: int = 0) -> Data
                      pa.concat_arrays([pa.nulls(len(counts), pa.int32()), pa.array(item[new].astype(np.int32))]),
                      pa.ListArray.from_arrays(pa.array(ends), spans)], ["shard", "slot", "doc_id", "n_words", "item", "spans"])
 
-    return index.mapInArrow(search, HITS.format(id=id_type))
+    return index.mapInArrow(frugal(search), HITS.format(id=id_type))
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list]:
@@ -233,7 +240,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
     found = None
     for rows in _blocks(benchmark, item_id, item_text):
         hits = find_phrases(index, phrases([r["text"] for r in rows], window))
-        listed = docs.sparkSession.createDataFrame([(i, r["id"]) for i, r in enumerate(rows)], "item int, item_id string")
+        listed = docs.sparkSession.createDataFrame(pa.table({
+            "item": pa.array(range(len(rows)), pa.int32()), "item_id": pa.array([r["id"] for r in rows], pa.string())}))
         hits = hits.join(F.broadcast(listed), "item", "left").drop("item")
         found = hits if found is None else found.unionByName(hits)
     if found is None:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propwatch.llm.tokens import tokenizer
+from propwatch.llm.workers import frugal
 from propwatch.session import shared_dir
 
 CAPACITY = 2048
@@ -24,6 +25,7 @@ END = bytes(4)          # id 0 ends every document
 NEARLY_FULL = 0.998     # share of the capacity from which a sequence is done
 GROUP = 1 << 17         # items that one task packs at a time,
 GROUP_BYTES = 1 << 26   # fewer if they take more memory than this
+BATCH_BYTES = 1 << 22   # results that a task gathers before it hands them on
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, id_col: str = "doc_id",
@@ -34,22 +36,26 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(tokenizer_path).encode
         for b in batches:
-            rows, cut_ids = [], []
+            rows, cut_ids, size = [], [], 0
             for i, t in enumerate(b.column(1)):
                 ids = encode(t.as_py()) + END
                 step = 4 * capacity
                 own = [ids[k:k + step] for k in range(0, len(ids), step)]
                 rows += [(i, n, n * capacity, len(piece) // 4, zlib.crc32(piece)) for n, piece in enumerate(own)]
                 cut_ids += own
-            row, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc)),
-                 pa.array(cut_ids, pa.binary())],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                size += len(ids)
+                if size < BATCH_BYTES and i + 1 < b.num_rows:
+                    continue
+                row, piece, start, length, crc = np.array(rows, np.int64).T
+                yield pa.RecordBatch.from_arrays(
+                    [b.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc)),
+                     pa.array(cut_ids, pa.binary())],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                rows, cut_ids, size = [], [], 0
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text).cast("binary")).mapInArrow(
-        cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
+        frugal(cut), f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -73,17 +79,21 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _merged(bins: pa.Table, capacity: int) -> pa.RecordBatch:
-    """Bins {used, pieces} packed into fewer ones."""
+def _merged(bins: pa.Table, capacity: int) -> Iterator[pa.RecordBatch]:
+    """Bins {used, pieces} packed into fewer ones, in batches of about ``BATCH_BYTES``."""
     used, pieces = bins.column("used").to_numpy(), bins.column("pieces").combine_chunks()
     to = best_fit(used, capacity)
     order = np.argsort(to, kind="stable")
-    pieces = pieces.take(pa.array(order))
     cuts = np.append(np.flatnonzero(np.diff(to[order], prepend=-1)), len(order))
-    ends = np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False)))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.add.reduceat(used[order], cuts[:-1])), pa.ListArray.from_arrays(pa.array(ends[cuts].astype(np.int32)), pieces.flatten())],
-        ["used", "pieces"])
+    sums = np.add.reduceat(used[order], cuts[:-1])
+    step = max(1, BATCH_BYTES * len(sums) // bins.nbytes)
+    for i in range(0, len(sums), step):
+        own = cuts[i:i + step + 1]
+        taken = pieces.take(pa.array(order[own[0]:own[-1]]))
+        ends = np.append(0, np.cumsum(pc.list_value_length(taken).to_numpy(zero_copy_only=False)))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(sums[i:i + step]), pa.ListArray.from_arrays(pa.array(ends[own - own[0]].astype(np.int32)), taken.flatten())],
+            ["used", "pieces"])
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -97,16 +107,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             held.append(b)
             n, size = n + b.num_rows, size + b.nbytes
             if n >= GROUP or size >= GROUP_BYTES:
-                yield _merged(pa.Table.from_batches(held), capacity)
+                yield from _merged(pa.Table.from_batches(held), capacity)
                 held, n, size = [], 0, 0
         if n:
-            yield _merged(pa.Table.from_batches(held), capacity)
+            yield from _merged(pa.Table.from_batches(held), capacity)
 
     shared_dir(pieces.sparkSession)
     bins = pieces.select(F.col("length").alias("used"), F.array(F.struct(*pieces.columns)).alias("pieces"))
     full, done, before = F.col("used") >= NEARLY_FULL * capacity, [], None
     while True:
-        bins = bins.mapInArrow(local, bins.schema).checkpoint()
+        bins = bins.mapInArrow(frugal(local), bins.schema).checkpoint()
         left = bins.where(~full).count()
         if before == 1 or left == 0 or (before and left > 0.98 * count):
             break

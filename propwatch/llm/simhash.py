@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propwatch.llm.columns import row_key, unused_name
+from propwatch.llm.workers import frugal
 from propwatch.operators.graph import connected_components
 from propwatch.session import shared_dir
 
@@ -54,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    return own.mapInArrow(of, f"doc_id {docs.schema[id_col].dataType.simpleString()}, fingerprint bigint")
+    return own.mapInArrow(frugal(of), f"doc_id {docs.schema[id_col].dataType.simpleString()}, fingerprint bigint")
 
 
 class BKTree:
@@ -152,7 +153,7 @@ def links(distinct: DataFrame, radius: int = 3) -> DataFrame:
 
     kind = distinct.schema["first"].dataType.simpleString()
     return dealt.repartition("shard", "tree").sortWithinPartitions("shard", "tree").mapInArrow(
-        by_tree, f"src {kind}, dst {kind}")
+        frugal(by_tree), f"src {kind}, dst {kind}")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id",
